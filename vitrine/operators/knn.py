@@ -128,7 +128,8 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int = 3,
     for _ in range(max_rounds):
         probes = pending
         for c, n in zip(ccols, ncols, strict=True):
-            probes = probes.withColumn(n, F.col(c) + F.explode(F.sequence(F.lit(-radius), F.lit(radius))))
+            probes = (probes.withColumn("_step", F.explode(F.sequence(F.lit(-radius), F.lit(radius))))
+                      .withColumn(n, F.col(c) + F.col("_step")).drop("_step"))
         d2 = _sum([(F.col(q) - F.col(t)) ** 2 for q, t in zip(qcols, tcols, strict=True)])
         candidates = probes.join(cells, ncols).select(*qcols, *ccols, "vizinho", "_label", d2.alias("_d2"))
         by_point = Window.partitionBy(*qcols)

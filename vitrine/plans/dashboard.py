@@ -193,13 +193,12 @@ def dashboard_stores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filters_page(rows: DataFrame, selection: dict = SELECTION) -> dict[str, DataFrame]:
-    """Headline cards, detail table and the rows to export for a selection.
-
-    ``rows`` must carry ``row_id`` for the detail table.
-    """
+    """Headline cards, the rows to export and, when ``rows`` carry ``row_id``, the detail table."""
     selected = selected_rows(rows, selection)
-    return {
+    page = {
         "cards": reports.selection_cards(rows, filters.selection_predicate(**selection)),
-        "detail": reports.detail_table(selected),
         "export": selected.drop("row_id"),
     }
+    if "row_id" in rows.columns:
+        page["detail"] = reports.detail_table(selected)
+    return page
