@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import filters, metrics, reports
 from vitrine.operators.reports import brl_column
-from vitrine.plans.sales import dashboard_rows, treated_sales
+from vitrine.plans.sales import DASHBOARD_SQL, NUMBERED_SQL, dashboard_rows, treated_sales
 
 # Overview page: product table from this date, in this category.
 OVERVIEW_START = "2024-07-01"
@@ -202,3 +202,229 @@ def filters_page(rows: DataFrame, selection: dict = SELECTION) -> dict[str, Data
     if "row_id" in rows.columns:
         page["detail"] = reports.detail_table(selected)
     return page
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over views
+# named as the tables.  Money sums are exact sums of cents, as in the jobs.
+
+
+def _money_sum_sql(expr: str) -> str:
+    return f"CAST(coalesce(sum(CAST(round_even(({expr}) * 100, 0) AS HUGEINT)), 0) AS DOUBLE) / 100"
+
+
+_D = DASHBOARD_SQL
+
+STORE_SCORECARD_SQL = _D + f""",
+per_store AS (
+    SELECT loja, count(total_venda) AS vendas, {_money_sum_sql('total_venda')} AS faturamento,
+           {_money_sum_sql('custo_venda')} AS custo, {_money_sum_sql('lucro_venda')} AS lucro
+    FROM dashboard GROUP BY loja
+)
+SELECT CAST(row_number() OVER (ORDER BY lucro DESC NULLS LAST, loja) AS INTEGER) AS posicao,
+       loja, vendas, faturamento, custo, lucro, lucro / nullif(faturamento, 0) * 100 AS margem_pct
+FROM per_store"""
+
+KPI_TOTALS_SQL = _D + f"""
+SELECT {_money_sum_sql('lucro_venda')} AS lucro_total, {_money_sum_sql('total_venda')} AS faturamento_total,
+       count(*) AS vendas
+FROM dashboard"""
+
+KPI_MARGIN_SQL = _D + f"""
+SELECT {_money_sum_sql('lucro_venda')} / nullif({_money_sum_sql('total_venda')}, 0) * 100 AS margem_pct
+FROM dashboard"""
+
+_YEARS_SQL = f"""{_money_sum_sql('CASE WHEN year(data_venda) = 2023 THEN lucro_venda END')} AS lucro_base,
+       {_money_sum_sql('CASE WHEN year(data_venda) = 2024 THEN lucro_venda END')} AS lucro_atual"""
+_CHANGE_SQL = ("CASE WHEN lucro_base = 0 THEN 0e0 "
+               "ELSE (lucro_atual - lucro_base) / lucro_base * 100 END AS variacao_pct")
+
+KPI_YOY_PROFIT_SQL = _D + f""",
+years AS (SELECT {_YEARS_SQL} FROM dashboard)
+SELECT lucro_base, lucro_atual, {_CHANGE_SQL} FROM years"""
+
+YOY_PROFIT_BY_STORE_SQL = _D + f""",
+years AS (SELECT loja, {_YEARS_SQL} FROM dashboard GROUP BY loja)
+SELECT loja, lucro_base, lucro_atual, {_CHANGE_SQL} FROM years"""
+
+MONTHLY_REVENUE_SQL = _D + f""",
+per_month AS (
+    SELECT last_day(data_venda) AS mes, {_money_sum_sql('total_venda')} AS faturamento
+    FROM dashboard WHERE data_venda IS NOT NULL GROUP BY 1
+),
+calendar AS (
+    SELECT last_day(CAST(m AS DATE)) AS mes
+    FROM (SELECT min(mes) AS lo, max(mes) AS hi FROM per_month) b,
+         generate_series(date_trunc('month', b.lo), date_trunc('month', b.hi), INTERVAL 1 MONTH) g(m)
+    WHERE b.lo IS NOT NULL
+)
+SELECT c.mes, coalesce(p.faturamento, 0e0) AS faturamento
+FROM calendar c LEFT JOIN per_month p USING (mes)"""
+
+MONTHLY_REVENUE_BY_STORE_SQL = _D + f""",
+per_cell AS (
+    SELECT loja, last_day(data_venda) AS mes, {_money_sum_sql('total_venda')} AS faturamento
+    FROM dashboard WHERE data_venda IS NOT NULL GROUP BY 1, 2
+),
+span AS (SELECT min(data_venda) AS lo, max(data_venda) AS hi FROM dashboard),
+calendar AS (
+    SELECT s.loja, last_day(CAST(m AS DATE)) AS mes
+    FROM (SELECT DISTINCT loja FROM dashboard) s, span b,
+         generate_series(date_trunc('month', b.lo), date_trunc('month', b.hi), INTERVAL 1 MONTH) g(m)
+    WHERE b.lo IS NOT NULL
+)
+SELECT c.loja, c.mes, coalesce(p.faturamento, 0e0) AS faturamento
+FROM calendar c LEFT JOIN per_cell p USING (loja, mes)"""
+
+REVENUE_BY_PRODUCT_SQL = _D + f""",
+per_product AS (SELECT produto, {_money_sum_sql('total_venda')} AS faturamento FROM dashboard GROUP BY produto)
+SELECT CAST(row_number() OVER (ORDER BY faturamento DESC NULLS LAST, produto) AS INTEGER) AS posicao,
+       produto, faturamento
+FROM per_product"""
+
+TOP_PRODUCTS_GROSS_SQL = "SELECT * FROM (" + REVENUE_BY_PRODUCT_SQL + ") WHERE posicao <= 8"
+
+TOP_PRODUCTS_NET_SQL = NUMBERED_SQL + f""",
+per_product AS (
+    SELECT produto, {_money_sum_sql('faturamento')} AS faturamento
+    FROM numbered WHERE produto IS NOT NULL GROUP BY produto
+),
+ranked AS (
+    SELECT CAST(row_number() OVER (ORDER BY faturamento DESC NULLS LAST, produto) AS INTEGER) AS posicao,
+           produto, faturamento
+    FROM per_product
+)
+SELECT * FROM ranked WHERE posicao <= 8"""
+
+PROFIT_BY_STORE_SQL = NUMBERED_SQL + f""",
+per_store AS (
+    SELECT loja, {_money_sum_sql('lucro_venda')} AS lucro FROM numbered WHERE loja IS NOT NULL GROUP BY loja
+)
+SELECT CAST(row_number() OVER (ORDER BY lucro DESC NULLS LAST, loja) AS INTEGER) AS posicao, loja, lucro
+FROM per_store"""
+
+PAYMENT_COUNTS_SQL = NUMBERED_SQL + """,
+per_method AS (
+    SELECT forma_pagamento, count(*) AS quantidade
+    FROM numbered WHERE forma_pagamento IS NOT NULL GROUP BY forma_pagamento
+)
+SELECT CAST(row_number() OVER (ORDER BY quantidade DESC, forma_pagamento) AS INTEGER) AS posicao,
+       forma_pagamento, quantidade
+FROM per_method"""
+
+PAYMENT_COUNT_SHARE_SQL = "SELECT *, quantidade / sum(quantidade) OVER () * 100 AS percentual FROM (" \
+    + PAYMENT_COUNTS_SQL + ")"
+
+PAYMENT_REVENUE_SHARE_SQL = _D + f""",
+per_method AS (
+    SELECT forma_pagamento, {_money_sum_sql('total_venda')} AS faturamento FROM dashboard GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY faturamento DESC NULLS LAST, forma_pagamento) AS INTEGER) AS posicao,
+       forma_pagamento, faturamento, faturamento / nullif(sum(faturamento) OVER (), 0) * 100 AS percentual
+FROM per_method"""
+
+CATEGORY_COST_PROFIT_SQL = _D + f""",
+per_category AS (
+    SELECT categoria, {_money_sum_sql('total_venda')} AS faturamento,
+           {_money_sum_sql('custo_venda')} AS custo, {_money_sum_sql('lucro_venda')} AS lucro
+    FROM dashboard GROUP BY categoria
+)
+SELECT CAST(row_number() OVER (ORDER BY faturamento DESC NULLS LAST, categoria) AS INTEGER) AS posicao,
+       categoria, faturamento, custo, lucro, lucro / nullif(faturamento, 0) * 100 AS margem_pct
+FROM per_category"""
+
+REGION_STORE_RANKING_SQL = _D + f""",
+cells AS (
+    SELECT regiao, loja, {_money_sum_sql('total_venda')} AS faturamento, {_money_sum_sql('lucro_venda')} AS lucro
+    FROM dashboard GROUP BY regiao, loja
+)
+SELECT regiao, loja, faturamento, lucro,
+       CAST(row_number() OVER (PARTITION BY regiao ORDER BY lucro DESC NULLS LAST, loja) AS INTEGER) AS posicao
+FROM cells"""
+
+COLUMN_BOUNDS_SQL = NUMBERED_SQL + """
+SELECT CAST(min(data_venda) AS DATE) AS data_min, CAST(max(data_venda) AS DATE) AS data_max,
+       max(total_venda) AS total_max
+FROM numbered"""
+
+DISTINCT_SORTED_DIMENSIONS_SQL = _D + """,
+pairs AS (
+    SELECT DISTINCT 'categoria' AS dimensao, categoria AS valor FROM dashboard
+    UNION SELECT DISTINCT 'loja', loja FROM dashboard
+    UNION SELECT DISTINCT 'regiao', regiao FROM dashboard
+)
+SELECT dimensao, valor,
+       CAST(row_number() OVER (PARTITION BY dimensao ORDER BY valor COLLATE "binary") AS INTEGER) AS posicao
+FROM pairs"""
+
+_START_CATEGORY_WHERE = """data_venda >= TIMESTAMP '2024-07-01 00:00:00'
+      AND data_venda <= (SELECT CAST(CAST(max(data_venda) AS DATE) AS TIMESTAMP) FROM dashboard)
+      AND categoria = 'Eletrônicos'"""
+
+PRODUCT_SUMMARY_SQL = _D + f""",
+per_product AS (
+    SELECT produto, CAST(coalesce(sum(quantidade), 0) AS BIGINT) AS quantidade,
+           {_money_sum_sql('total_venda')} AS faturamento, {_money_sum_sql('lucro_venda')} AS lucro
+    FROM dashboard WHERE {_START_CATEGORY_WHERE} GROUP BY produto
+)
+SELECT CAST(row_number() OVER (ORDER BY faturamento DESC NULLS LAST, produto) AS INTEGER) AS posicao,
+       produto, quantidade, faturamento, lucro
+FROM per_product"""
+
+FILTER_OPTIONAL_EQUALS_SQL = _D + "\nSELECT row_id, categoria FROM dashboard WHERE categoria = 'Eletrônicos'"
+
+FILTER_DATE_RANGE_SQL = _D + """
+SELECT row_id, data_venda FROM dashboard
+WHERE data_venda BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-06-30 00:00:00'"""
+
+FILTER_START_CATEGORY_SQL = _D + f"""
+SELECT row_id, data_venda, categoria FROM dashboard WHERE {_START_CATEGORY_WHERE}"""
+
+_SELECTION_WHERE = """categoria = 'Móveis' AND loja = 'Loja Sul' AND regiao = 'Sudeste'
+      AND data_venda BETWEEN TIMESTAMP '2023-11-01 00:00:00' AND TIMESTAMP '2024-02-29 00:00:00'"""
+
+FILTER_MULTI_SQL = _D + f"""
+SELECT row_id, data_venda, loja, categoria, regiao FROM dashboard WHERE {_SELECTION_WHERE}"""
+
+SELECTION_METRICS_SQL = _D + f"""
+SELECT count(*) AS registros, {_money_sum_sql('total_venda')} AS faturamento,
+       {_money_sum_sql('lucro_venda')} AS lucro,
+       {_money_sum_sql('total_venda')} / nullif(count(total_venda), 0) AS ticket_medio
+FROM dashboard WHERE {_SELECTION_WHERE}"""
+
+SELECTION_VS_TOTAL_SQL = _D + f"""
+SELECT count(*) FILTER (WHERE {_SELECTION_WHERE}) AS selecionadas, count(*) AS total FROM dashboard"""
+
+PROFIT_BY_STORE_REPORT_SQL = """
+SELECT posicao, loja,
+       'R$ ' || translate(format('{:,.2f}', lucro), ',.', '.,') AS lucro_fmt
+FROM (""" + PROFIT_BY_STORE_SQL + ")"
+
+TOP_PRODUCTS_NET_REPORT_SQL = """
+SELECT posicao, produto,
+       'R$ ' || translate(format('{:,.2f}', faturamento), ',.', '.,') AS faturamento_fmt
+FROM (""" + TOP_PRODUCTS_NET_SQL + ")"
+
+PRODUCT_SUMMARY_REPORT_SQL = """
+SELECT posicao, produto, quantidade, 'R$ ' || format('{:,.0f}', faturamento) AS faturamento,
+       'R$ ' || format('{:,.0f}', lucro) AS lucro
+FROM (""" + PRODUCT_SUMMARY_SQL + ")"
+
+MONTHLY_REVENUE_REPORT_SQL = """
+SELECT mes, faturamento, strftime(mes, '%b/%Y') AS rotulo, strftime(mes, '%b/%y') AS rotulo_curto,
+       'R$ ' || format('{:,.0f}', faturamento) AS faturamento_fmt
+FROM (""" + MONTHLY_REVENUE_SQL + ")"
+
+REPORT_DETAIL_SQL = _D + f"""
+SELECT row_id, strftime(data_venda, '%d/%m/%Y') AS data_venda, cliente, loja, produto, categoria,
+       quantidade, 'R$ ' || format('{{:,.2f}}', preco_unitario) AS preco_unitario,
+       'R$ ' || format('{{:,.2f}}', total_venda) AS total_venda,
+       'R$ ' || format('{{:,.2f}}', custo_venda) AS custo_venda,
+       'R$ ' || format('{{:,.2f}}', lucro_venda) AS lucro_venda,
+       forma_pagamento, cidade, estado, regiao
+FROM dashboard WHERE {_SELECTION_WHERE}"""
+
+DASHBOARD_STORES_JOB_SQL = """
+SELECT posicao, loja, vendas, 'R$ ' || format('{:,.0f}', faturamento) AS faturamento,
+       'R$ ' || format('{:,.0f}', custo) AS custo, 'R$ ' || format('{:,.0f}', lucro) AS lucro,
+       format('{:.1f}', margem_pct) || '%' AS margem
+FROM (""" + STORE_SCORECARD_SQL + ")"

@@ -108,3 +108,133 @@ def title_case_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five dashboard dimensions of each treated row, trimmed, missing as 'nan'."""
     return dashboard_rows(spark, data_dir, with_row_id=True).select("row_id", *DASHBOARD_DIMENSIONS)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over views
+# named as the tables.  Tests compare each job with its statement.
+
+# Characters with the Unicode White_Space property, as a regular-expression class.
+_WHITE_SPACE_SQL = (
+    "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+    "\\x{202F}\\x{205F}\\x{3000}]"
+)
+
+# Raw rows with NaN read as NULL and the derived measures.
+DERIVED_ROWS_SQL = """
+raw_rows AS (
+    SELECT venda_id, data_venda AS data_texto, cliente, loja, produto, categoria, quantidade,
+           CASE WHEN isnan(preco_unitario) THEN NULL ELSE preco_unitario END AS preco_unitario,
+           CASE WHEN isnan(custo_unitario) THEN NULL ELSE custo_unitario END AS custo_unitario,
+           forma_pagamento, cidade, estado, regiao AS regiao_bruta, carregado_em
+    FROM vendas_brutas
+),
+rated AS (
+    SELECT *,
+           preco_unitario * quantidade AS total_venda,
+           CASE WHEN categoria = 'Acessórios' THEN 10e-2
+                WHEN categoria = 'Eletrônicos' THEN 75e-3 ELSE 5e-2 END AS imposto_porcentagem,
+           CASE WHEN forma_pagamento IN ('Crédito', 'Débito') THEN 5e-2
+                WHEN forma_pagamento = 'Boleto' THEN 25e-3
+                WHEN forma_pagamento = 'Pix' THEN 0e0 END AS taxa_pagamento_porcentagem,
+           quantidade * custo_unitario AS custo_produtos
+    FROM raw_rows
+),
+paid AS (
+    SELECT *,
+           round_even(total_venda * imposto_porcentagem * 100, 0) / 100 AS imposto_pago,
+           round_even(total_venda * taxa_pagamento_porcentagem * 100, 0) / 100 AS taxa_pagamento_pago
+    FROM rated
+),
+derived AS (
+    SELECT *,
+           custo_produtos + imposto_pago + taxa_pagamento_pago AS custo_venda,
+           total_venda - (custo_produtos + imposto_pago + taxa_pagamento_pago) AS lucro_venda,
+           round_even((total_venda - imposto_pago) * 100, 0) / 100 AS faturamento
+    FROM paid
+)"""
+
+PARSED_DATE_SQL = """CASE
+        WHEN regexp_full_match(data_texto, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN try_strptime(data_texto, '%Y-%m-%d')
+        WHEN regexp_full_match(data_texto, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(data_texto, '%Y-%m-%d %H:%M:%S')
+    END"""
+
+TITLE_CASE_SQL = ("array_to_string(list_transform(regexp_extract_all(regiao_bruta, '\\p{L}+|\\P{L}+'), "
+                  "lambda t: upper(t[1]) || lower(t[2:])), '')")
+
+# The treated table (without row_id), as a common table expression named treated.
+TREATED_SQL = "WITH" + DERIVED_ROWS_SQL + f""",
+treated AS (
+    SELECT venda_id, {PARSED_DATE_SQL} AS data_venda, cliente, loja, produto, categoria,
+           quantidade, preco_unitario, custo_unitario, forma_pagamento, cidade, estado,
+           {TITLE_CASE_SQL} AS regiao, carregado_em, total_venda, imposto_porcentagem,
+           imposto_pago, taxa_pagamento_porcentagem, taxa_pagamento_pago, custo_produtos,
+           custo_venda, lucro_venda, faturamento
+    FROM derived
+)"""
+
+
+def strip_sql(column: str) -> str:
+    return f"coalesce(regexp_replace({column}, '^{_WHITE_SPACE_SQL}+|{_WHITE_SPACE_SQL}+$', '', 'g'), 'nan')"
+
+
+# Treated rows numbered by venda_id, and dashboard rows (trimmed dimensions).
+NUMBERED_SQL = TREATED_SQL + """,
+numbered AS (
+    SELECT row_number() OVER (ORDER BY venda_id, cliente, produto, carregado_em) - 1 AS row_id, *
+    FROM treated
+)"""
+
+DASHBOARD_SQL = NUMBERED_SQL + f""",
+dashboard AS (
+    SELECT * REPLACE ({strip_sql('loja')} AS loja, {strip_sql('categoria')} AS categoria,
+                      {strip_sql('forma_pagamento')} AS forma_pagamento,
+                      {strip_sql('regiao')} AS regiao, {strip_sql('produto')} AS produto)
+    FROM numbered
+)"""
+
+SALES_ETL_JOB_SQL = NUMBERED_SQL + "\nSELECT * FROM numbered"
+
+LINE_TOTAL_SQL = "WITH" + DERIVED_ROWS_SQL + \
+    "\nSELECT venda_id, quantidade, preco_unitario, total_venda FROM derived"
+
+TAX_BY_CATEGORY_SQL = "WITH" + DERIVED_ROWS_SQL + """
+SELECT venda_id, categoria, total_venda, imposto_porcentagem, imposto_pago FROM derived"""
+
+FEE_BY_PAYMENT_SQL = "WITH" + DERIVED_ROWS_SQL + """
+SELECT venda_id, forma_pagamento, total_venda, taxa_pagamento_porcentagem, taxa_pagamento_pago
+FROM derived"""
+
+FEE_WITH_DEFAULT_RATE_SQL = "WITH" + DERIVED_ROWS_SQL + """,
+defaulted AS (
+    SELECT venda_id, forma_pagamento, total_venda, custo_produtos, imposto_pago,
+           coalesce(taxa_pagamento_porcentagem, 0e0) AS taxa_pagamento_porcentagem
+    FROM derived
+)
+SELECT venda_id, forma_pagamento, taxa_pagamento_porcentagem,
+       round_even(total_venda * taxa_pagamento_porcentagem * 100, 0) / 100 AS taxa_pagamento_pago,
+       total_venda - (custo_produtos + imposto_pago
+                      + round_even(total_venda * taxa_pagamento_porcentagem * 100, 0) / 100) AS lucro_venda
+FROM defaulted"""
+
+GOODS_COST_SQL = "WITH" + DERIVED_ROWS_SQL + "\nSELECT venda_id, custo_produtos FROM derived"
+
+SALE_COST_SQL = "WITH" + DERIVED_ROWS_SQL + "\nSELECT venda_id, custo_venda FROM derived"
+
+SALE_PROFIT_SQL = "WITH" + DERIVED_ROWS_SQL + \
+    "\nSELECT venda_id, total_venda, custo_venda, lucro_venda FROM derived"
+
+NET_REVENUE_SQL = "WITH" + DERIVED_ROWS_SQL + "\nSELECT venda_id, faturamento FROM derived"
+
+PARSE_DATES_LENIENT_SQL = f"""
+SELECT venda_id, data_venda AS data_venda_texto,
+       {PARSED_DATE_SQL.replace('data_texto', 'data_venda')} AS data_venda
+FROM vendas_brutas"""
+
+TITLE_CASE_REGION_SQL = f"""
+SELECT venda_id, regiao AS regiao_bruta, {TITLE_CASE_SQL.replace('regiao_bruta', 'regiao')} AS regiao
+FROM vendas_brutas"""
+
+STRIP_DIMENSIONS_SQL = DASHBOARD_SQL + """
+SELECT row_id, loja, categoria, forma_pagamento, regiao, produto FROM dashboard"""
