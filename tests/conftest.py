@@ -62,6 +62,8 @@ def _normal(value):
         return value.date().isoformat() if value.time() == dt.time() else value.isoformat(sep=" ")
     if isinstance(value, dt.date):
         return value.isoformat()
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0):
+        return tuple(_normal(v) for v in list(value))
     if hasattr(value, "item"):
         return _normal(value.item())
     return value

@@ -7,6 +7,9 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir, duckdb_result
 from vitrine.plans import dashboard as d
 from vitrine.plans import sales as s
+from vitrine.plans import beach as b
+from vitrine.plans import profile as p
+from vitrine.plans import sheet as sh
 
 CASES = [
     (s.sales_etl_job, s.SALES_ETL_JOB_SQL),
@@ -62,3 +65,34 @@ def test_job_equals_reference_sql(spark, data_root, folder, job, sql):
     got = job(spark, path).toPandas()
     expected = duckdb_result(path, sql)
     assert_same_rows(got, expected)
+
+
+MORE_CASES = [
+    (sh.revenue_by_store_sheet, sh.REVENUE_BY_STORE_SHEET_SQL),
+    (sh.store_share, sh.STORE_SHARE_SQL),
+    (sh.distinct_first_seen, sh.DISTINCT_FIRST_SEEN_SQL),
+    (sh.sheet_store_rows, sh.SHEET_STORE_ROWS_SQL),
+    (sh.store_total_having, sh.STORE_TOTAL_HAVING_SQL),
+    (sh.sheet_sales_max, sh.SHEET_SALES_MAX_SQL),
+    (sh.store_sheet_job, sh.STORE_SHEET_JOB_SQL),
+    (b.train_test_split, b.TRAIN_TEST_SPLIT_SQL),
+    (b.feature_label_table, b.FEATURE_LABEL_TABLE_SQL),
+    (b.knn_neighbors, b.KNN_NEIGHBORS_SQL),
+    (b.knn_predict, b.KNN_PREDICT_SQL),
+    (b.knn_accuracy, b.KNN_ACCURACY_SQL),
+    (b.beach_knn_job, b.BEACH_KNN_JOB_SQL),
+    (b.knn_score_new, b.KNN_SCORE_NEW_SQL),
+    (p.preview_head, p.PREVIEW_HEAD_SQL),
+    (p.duplicate_row_count, p.DUPLICATE_ROW_COUNT_SQL),
+    (p.sales_profile_job, p.SALES_PROFILE_JOB_SQL),
+    (p.describe_numeric, p.DESCRIBE_NUMERIC_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(("job", "sql"), MORE_CASES, ids=[job.__name__ for job, _ in MORE_CASES])
+def test_more_jobs_equal_reference_sql(spark, data_root, folder, job, sql):
+    path = data_dir(data_root, folder)
+    got = job(spark, path).toPandas()
+    expected = duckdb_result(path, sql)
+    assert_same_rows(got, expected)

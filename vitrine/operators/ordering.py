@@ -7,16 +7,16 @@ steps instead:
 1. One aggregate over the sort key gives the row count and a grid of
    approximate quantiles.  Quantiles become range bounds, so every bucket
    holds about the same number of rows.  A key so frequent that it fills
-   several grid cells is a *hot key*: its rows are split further by the
-   scan partition they come from.
+   several grid cells is a *hot key*.
 2. Exact copies are pre-aggregated into one row with a weight, so a hot
-   group of copies costs one row in the shuffle, not millions.
+   group of copies costs one row in the shuffle, not millions; the weight
+   of a hot key is then cut into fixed-size chunks, each its own part.
 3. The weight per (bucket, part) is summed into a table with at most a few
    thousand rows, whose running totals are broadcast as offsets; a window
    partitioned by (bucket, part) adds the running weight inside each bucket.
 
 Copies are then expanded again with ``explode(sequence(...))``; a hot group
-of copies expands in as many tasks as it was split into.
+of copies expands in as many tasks as it has chunks.
 """
 
 from __future__ import annotations
@@ -46,18 +46,22 @@ def bucket_index(key: Column, bounds: Sequence) -> Column:
 
 def with_start_positions(df: DataFrame, part_cols: Sequence[str], order_cols: Sequence[Column],
                          weight_col: str, start_col: str = "_start",
-                         totals: DataFrame | None = None) -> DataFrame:
+                         totals: DataFrame | None = None,
+                         group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``start_col``: the total weight of all rows before each row.
 
     Rows are ordered by ``part_cols`` first (whole parts in ascending order),
-    then by ``order_cols`` inside a part.  ``totals`` may give the weight of
-    each part (columns ``part_cols`` and ``_t``) when it is cheaper to compute
-    from another source; the part table is small by construction (one row
-    per range bucket) and is broadcast.
+    then by ``order_cols`` inside a part.  With ``group_cols`` (a prefix of
+    ``part_cols``) positions restart at 0 in every group.  ``totals`` may give
+    the weight of each part (columns ``part_cols`` and ``_t``) when it is
+    cheaper to compute from another source; the part table is small by
+    construction (one row per range bucket) and is broadcast.
     """
     if totals is None:
         totals = df.groupBy(*part_cols).agg(F.sum(weight_col).alias("_t"))
-    before = Window.orderBy(*part_cols).rowsBetween(Window.unboundedPreceding, -1)
+    inner = [c for c in part_cols if c not in group_cols]
+    before = (Window.partitionBy(*group_cols).orderBy(*inner)
+              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*part_cols,
                             F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
     inside = (Window.partitionBy(*part_cols).orderBy(*order_cols)
@@ -103,47 +107,45 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
     Ties on it are ordered by ``tie_cols`` when given, else by a hash of the
     other columns and then the columns themselves, so identical rows (copies)
     take adjacent numbers and the result does not depend on the input's
-    partitioning.  Only rows of a hot key are split by their scan
-    partition; for such a key, rows that are not copies of each other may
-    interleave (the numbering stays exact and unique).
+    partitioning.
+
+    Copies are counted, not carried: each distinct row travels once with its
+    count.  The copy count of a hot key is cut into chunks of
+    ``rows_per_bucket`` rows, each chunk in a part of its own, so the copies
+    are expanded by many tasks.  Everything is derived from row contents, so
+    any recomputation after a lost executor gives the same numbers.  Under a
+    hot key, rows that are not copies of each other may interleave; the
+    numbering stays exact and unique.
     """
     cols = df.columns
     others = [c for c in cols if c != order_col]
     key = F.col(order_col)
     bounds, hot = plan_ranges(df, order_col, rows_per_bucket, max_buckets, accuracy)
 
-    salt = F.lit(0)
-    sub = F.lit(0)
+    grouped = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
+               .withColumn("_b", bucket_index(key, bounds)))
     if hot:
-        scan_parts = max(1, df.rdd.getNumPartitions())
-        salt = F.when(key.isin(list(hot)), F.spark_partition_id()).otherwise(F.lit(0))
-        for value, parts in hot.items():
-            piece = F.least(F.lit(parts - 1), F.floor(F.col("_salt") * parts / scan_parts))
-            sub = F.when(key == F.lit(value), piece).otherwise(sub)
-        # Rows after a hot key inside its bucket come after all of its parts.
-        for value, parts in hot.items():
-            hot_bucket = bucket_index(F.lit(value), bounds)
-            sub = F.when((key != F.lit(value)) & (F.col("_b") == hot_bucket), F.lit(parts)).otherwise(sub)
-
-    salted = df.withColumn("_salt", salt)
-    staged_parts = (F.col("_b"), F.col("_s"))
-
-    # Weight of each (bucket, part) straight from the key column of the input.
-    totals = (
-        salted.select(order_col, "_salt")
-        .withColumn("_b", bucket_index(key, bounds)).withColumn("_s", sub)
-        .groupBy(*staged_parts).agg(F.count(F.lit(1)).alias("_t"))
-    )
-    grouped = (
-        salted.groupBy(*cols, "_salt").agg(F.count(F.lit(1)).alias("_w"))
-        .withColumn("_b", bucket_index(key, bounds)).withColumn("_s", sub)
-    )
+        is_hot = key.isin(list(hot))
+        chunks = F.when(is_hot, F.ceil(F.col("_w") / F.lit(rows_per_bucket))).otherwise(F.lit(1))
+        hot_buckets = sorted({len([b for b in bounds if b <= value]) for value in hot})
+        after_hot = F.lit(2 ** 31 - 1)
+        grouped = (
+            grouped.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), chunks.cast("long") - 1)))
+            .withColumn("_w", F.when(is_hot, F.least(F.lit(rows_per_bucket).cast("long"),
+                                                      F.col("_w") - F.col("_c") * rows_per_bucket))
+                        .otherwise(F.col("_w")))
+            .withColumn("_s", F.when(is_hot, F.col("_c"))
+                        .when(F.col("_b").isin(hot_buckets), after_hot).otherwise(F.lit(0)).cast("long"))
+        )
+    else:
+        grouped = grouped.withColumn("_c", F.lit(0).cast("long")).withColumn("_s", F.lit(0).cast("long"))
+
     if tie_cols is not None:
-        order = [key, *[F.col(c) for c in tie_cols], F.col("_salt")]
+        order = [key, *[F.col(c) for c in tie_cols], F.col("_c")]
     else:
         order = [key, F.xxhash64(*[F.col(c) for c in others]) if others else F.lit(0),
-                 *[F.col(c) for c in others], F.col("_salt")]
-    positioned = with_start_positions(grouped, ["_b", "_s"], order, "_w", totals=totals)
+                 *[F.col(c) for c in others], F.col("_c")]
+    positioned = with_start_positions(grouped, ["_b", "_s"], order, "_w")
     return (
         positioned
         .select(F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_w") - 1))

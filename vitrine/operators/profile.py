@@ -130,7 +130,8 @@ def describe_exact(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASU
         bucket = F.when(F.col("medida") == F.lit(medida), bucket_index(F.col("v"), bs)).otherwise(bucket)
     distinct_values = (values.groupBy("medida", "v").agg(F.count(F.lit(1)).alias("_w"))
                        .withColumn("_b", bucket))
-    positioned = with_start_positions(distinct_values, ["medida", "_b"], [F.col("v")], "_w")
+    positioned = with_start_positions(distinct_values, ["medida", "_b"], [F.col("v")], "_w",
+                                      group_cols=["medida"])
     wanted = spark.createDataFrame(ranks, T.StructType([
         T.StructField("medida", T.StringType()), T.StructField("p", T.DoubleType()),
         T.StructField("r_lo", T.LongType()), T.StructField("r_hi", T.LongType()),

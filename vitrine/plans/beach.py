@@ -81,3 +81,64 @@ def knn_score_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """As knn_score_new, but each point stops at the first grid ring with k candidates."""
     return _score(spark, data_dir, exact=False)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.  The
+# neighbour search here is a brute-force comparison of every test row with
+# every training row, which is fine for a check on small tables.
+
+SPLIT_SQL = """
+WITH ordered AS (
+    SELECT *, row_number() OVER (ORDER BY md5('42:' || CAST(medicao_id AS VARCHAR)), medicao_id) AS pos,
+           count(*) OVER () AS n
+    FROM clima_praia
+)
+SELECT *, CASE WHEN pos <= (3 * n + 9) // 10 THEN 'teste' ELSE 'treino' END AS conjunto FROM ordered"""
+
+TRAIN_TEST_SPLIT_SQL = "SELECT medicao_id, conjunto FROM (" + SPLIT_SQL + ")"
+
+FEATURE_LABEL_TABLE_SQL = """
+SELECT medicao_id, [CAST(temperatura AS DOUBLE), CAST(umidade AS DOUBLE)] AS features, alvo FROM clima_praia"""
+
+_NEIGHBOURS_SQL = "WITH split AS (" + SPLIT_SQL + """),
+train AS (SELECT * FROM split WHERE conjunto = 'treino'),
+pairs AS (
+    SELECT q.{qid} AS qid, t.medicao_id AS vizinho, t.alvo,
+           (CAST(q.temperatura AS DOUBLE) - t.temperatura) ** 2
+           + (CAST(q.umidade AS DOUBLE) - t.umidade) ** 2 AS d2
+    FROM {queries} q, train t
+),
+near AS (
+    SELECT *, row_number() OVER (PARTITION BY qid ORDER BY d2, vizinho) AS ordem FROM pairs
+    QUALIFY ordem <= 3
+),
+votes AS (
+    SELECT qid, alvo, count(*) AS c FROM near GROUP BY qid, alvo
+),
+predicted AS (
+    SELECT qid, arg_min(alvo, [-c, alvo]) AS previsao FROM votes GROUP BY qid
+)"""
+
+KNN_NEIGHBORS_SQL = _NEIGHBOURS_SQL.format(qid="medicao_id", queries="(SELECT * FROM split WHERE conjunto = 'teste')") + """
+SELECT qid AS medicao_id, CAST(ordem AS INTEGER) AS ordem, vizinho, sqrt(d2) AS distancia, alvo FROM near"""
+
+KNN_PREDICT_SQL = _NEIGHBOURS_SQL.format(qid="medicao_id", queries="(SELECT * FROM split WHERE conjunto = 'teste')") + """
+SELECT s.medicao_id, s.alvo, CAST(p.previsao AS INTEGER) AS previsao
+FROM split s JOIN predicted p ON s.medicao_id = p.qid"""
+
+KNN_ACCURACY_SQL = "WITH p AS (" + KNN_PREDICT_SQL + """)
+SELECT avg(CASE WHEN previsao = alvo THEN 1e0 ELSE 0e0 END) AS acuracia,
+       format('{:.2f}', avg(CASE WHEN previsao = alvo THEN 1e0 ELSE 0e0 END) * 100) || '%' AS acuracia_pct_fmt
+FROM p"""
+
+BEACH_KNN_JOB_SQL = "WITH p AS (" + KNN_PREDICT_SQL + """)
+SELECT (SELECT count(*) FROM clima_praia) - count(*) AS treino, count(*) AS teste,
+       count(*) FILTER (WHERE previsao = alvo) AS acertos,
+       avg(CASE WHEN previsao = alvo THEN 1e0 ELSE 0e0 END) AS acuracia,
+       format('{:.2f}', avg(CASE WHEN previsao = alvo THEN 1e0 ELSE 0e0 END) * 100) || '%' AS acuracia_fmt
+FROM p"""
+
+KNN_SCORE_NEW_SQL = _NEIGHBOURS_SQL.format(qid="consulta_id", queries="clima_consulta") + """
+SELECT qid AS consulta_id, CAST(previsao AS INTEGER) AS previsao,
+       CASE WHEN previsao = 1 THEN 'Vai à praia 🏖️' ELSE 'Não vai à praia 🏠' END AS decisao
+FROM predicted"""

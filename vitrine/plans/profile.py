@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import profile
-from vitrine.plans.sales import treated_sales
+from vitrine.plans.sales import TREATED_SQL, treated_sales
+from vitrine.schema import DESCRIBED_MEASURES
 from vitrine.sources.tables import read_raw_sales
 
 
@@ -39,3 +40,34 @@ def sales_profile(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def sales_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the raw table: type and non-null count, with the row count."""
     return profile.column_profile(read_raw_sales(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+PREVIEW_HEAD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY venda_id) AS INTEGER) AS posicao, *
+FROM vendas_brutas ORDER BY venda_id LIMIT 10"""
+
+DUPLICATE_ROW_COUNT_SQL = """
+SELECT CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM vendas_brutas)) AS BIGINT) AS duplicadas,
+       count(*) AS linhas
+FROM vendas_brutas"""
+
+_PROFILE_COLUMNS = [("venda_id", "bigint"), ("data_venda", "string"), ("cliente", "string"),
+                    ("loja", "string"), ("produto", "string"), ("categoria", "string"),
+                    ("quantidade", "bigint"), ("preco_unitario", "double"), ("custo_unitario", "double"),
+                    ("forma_pagamento", "string"), ("cidade", "string"), ("estado", "string"),
+                    ("regiao", "string"), ("carregado_em", "timestamp_ntz")]
+
+SALES_PROFILE_JOB_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS coluna, CAST({i + 1} AS INTEGER) AS posicao, '{kind}' AS tipo, "
+    f"count({name}) AS nao_nulos, count(*) AS linhas FROM vendas_brutas"
+    for i, (name, kind) in enumerate(_PROFILE_COLUMNS))
+
+DESCRIBE_NUMERIC_SQL = TREATED_SQL + ",\nvals AS (\n" + "\n    UNION ALL\n".join(
+    f"    SELECT '{m}' AS medida, {m} AS v FROM treated" for m in DESCRIBED_MEASURES) + """
+)
+SELECT medida, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max
+FROM vals GROUP BY medida"""

@@ -49,3 +49,41 @@ def store_sheet_page(spark: SparkSession, data_dir: str, loja: str = CHOSEN_STOR
 def store_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One store's share of the sheet's sales and the formatted overall total."""
     return store_sheet_page(spark, data_dir)["summary"]
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+REVENUE_BY_STORE_SHEET_SQL = """
+SELECT lojas, CAST(coalesce(sum(vendas), 0) AS BIGINT) AS faturamento_total
+FROM vendas_loja_mes WHERE lojas IS NOT NULL GROUP BY lojas"""
+
+STORE_SHARE_SQL = """
+WITH per_store AS (SELECT lojas, coalesce(sum(vendas), 0) AS v FROM vendas_loja_mes GROUP BY lojas)
+SELECT lojas, v / nullif(sum(v) OVER (), 0) * 100 AS participacao_pct
+FROM per_store QUALIFY lojas IS NOT NULL"""
+
+DISTINCT_FIRST_SEEN_SQL = """
+WITH firsts AS (SELECT lojas, min(registro) AS primeiro_registro FROM vendas_loja_mes GROUP BY lojas)
+SELECT CAST(row_number() OVER (ORDER BY primeiro_registro) AS INTEGER) AS posicao, lojas, primeiro_registro
+FROM firsts"""
+
+SHEET_STORE_ROWS_SQL = """
+SELECT registro, meses, vendas, lojas FROM vendas_loja_mes WHERE lojas = 'Loja C'"""
+
+STORE_TOTAL_HAVING_SQL = """
+SELECT lojas, CAST(coalesce(sum(vendas), 0) AS BIGINT) AS faturamento_total
+FROM vendas_loja_mes WHERE lojas IS NOT NULL GROUP BY lojas HAVING lojas = 'Loja A'"""
+
+SHEET_SALES_MAX_SQL = """
+SELECT max(vendas) AS vendas_max, max(vendas) + 500 AS limite FROM vendas_loja_mes"""
+
+STORE_SHEET_JOB_SQL = """
+WITH totals AS (
+    SELECT CAST(coalesce(sum(vendas) FILTER (WHERE lojas = 'Loja C'), 0) AS BIGINT) AS vendas_loja,
+           CAST(coalesce(sum(vendas), 0) AS BIGINT) AS vendas_total
+    FROM vendas_loja_mes
+)
+SELECT 'Loja C' AS loja, vendas_loja, vendas_total,
+       format('{:.1f}', vendas_loja / nullif(vendas_total, 0) * 100) || '%' AS participacao,
+       'R$ ' || format('{:,.2f}', CAST(vendas_total AS DOUBLE)) AS total_fmt
+FROM totals"""
