@@ -34,7 +34,6 @@ _DIALECT = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -43,11 +42,13 @@ _DIALECT = {
 
 
 def csv_writer(df: DataFrame):
-    return df.write.options(**_DIALECT)
+    """Writer of the dialect; an empty string is written as an empty field, like NULL."""
+    return df.write.format("csv").options(**_DIALECT).option("emptyValue", "")
 
 
 def csv_reader(spark: SparkSession, schema: T.StructType):
-    return (spark.read.schema(schema).options(**_DIALECT)
+    """Reader of the dialect with a fixed schema; an empty field reads as NULL."""
+    return (spark.read.format("csv").schema(schema).options(**_DIALECT)
             .option("multiLine", "true").option("mode", "FAILFAST"))
 
 
