@@ -42,8 +42,8 @@ def test_hot_group_of_copies_is_split_and_stays_adjacent(spark):
     normal = [(k, f"row {k}") for k in range(0, 2000)]
     hot = [(50, "hot copy")] * 1000
     df = spark.createDataFrame(normal + hot, "k long, v string").repartition(7)
-    bounds, hot_keys = plan_ranges(df, "k", rows_per_bucket=200, max_buckets=64, accuracy=10_000)
-    assert 50 in hot_keys and hot_keys[50] >= 2
+    plan = plan_ranges(df, "k", rows_per_bucket=200, max_buckets=64, accuracy=10_000)
+    assert 50 in plan.hot
     numbered = number_rows(df, "k", rows_per_bucket=200, max_buckets=64)
     rows = numbered.orderBy("row_id").collect()
     assert [r["row_id"] for r in rows] == list(range(3000))
@@ -62,3 +62,25 @@ def test_numbering_does_not_depend_on_partitioning(spark, data_root):
 def test_empty_input_numbers_nothing(spark):
     df = spark.createDataFrame([], "k long, v string")
     assert number_rows(df, "k").count() == 0
+
+
+def test_fine_buckets_split_each_quantile_range(spark, data_root):
+    raw = read_raw_sales(spark, data_dir(data_root, "sf0.01")).select("venda_id", "regiao")
+    plan = plan_ranges(raw, "venda_id", rows_per_bucket=50, max_buckets=32, accuracy=10_000)
+    assert plan.fine > 1
+    sizes = plan.with_bucket(raw, "venda_id", "b").groupBy("b").count().collect()
+    assert len(sizes) > 32 * 4
+    assert max(r["count"] for r in sizes) < 20 * 50
+    numbered = number_rows(raw, "venda_id", rows_per_bucket=50, max_buckets=32)
+    _check_numbering(numbered, "venda_id")
+
+
+def test_double_keys_and_nulls(spark):
+    # Made-up keys: doubles with a null, ties and negative values.
+    values = [(None,), (-2.5,), (0.0,), (0.0,), (1e9,), (3.25,)] * 40
+    df = spark.createDataFrame(values, "k double")
+    numbered = number_rows(df, "k", rows_per_bucket=10, max_buckets=16)
+    rows = numbered.orderBy("row_id").collect()
+    assert [r["row_id"] for r in rows] == list(range(240))
+    keys = [r["k"] for r in rows]
+    assert keys[:40] == [None] * 40 and keys[40:] == sorted(keys[40:])

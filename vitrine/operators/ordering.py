@@ -4,16 +4,18 @@
 through a single task.  The helpers here number rows in three distributed
 steps instead:
 
-1. One aggregate over the sort key gives the row count and a grid of
-   approximate quantiles.  Quantiles become range bounds, so every bucket
-   holds about the same number of rows.  A key so frequent that it fills
-   several grid cells is a *hot key*.
-2. Exact copies are pre-aggregated into one row with a weight, so a hot
-   group of copies costs one row in the shuffle, not millions; the weight
-   of a hot key is then cut into fixed-size chunks, each its own part.
-3. The weight per (bucket, part) is summed into a table with at most a few
-   thousand rows, whose running totals are broadcast as offsets; a window
-   partitioned by (bucket, part) adds the running weight inside each bucket.
+1. One aggregate over the sort key gives the row count, its extremes and a
+   grid of approximate quantiles.  Quantiles become coarse range bounds, and
+   each coarse range is cut into equal-width sub-ranges, so the number of
+   buckets grows with the data while each holds about ``rows_per_bucket``
+   rows.  A key so frequent that it fills several grid cells is a *hot key*.
+2. Rows of a hot key are pre-aggregated into one row per distinct row with
+   a weight, so a hot group of copies costs one row in the shuffle, not
+   millions; the weight is then cut into fixed-size chunks, each its own part.
+3. The weight per (bucket, part) is summed into a table with at most about
+   a million rows (grid size x sub-ranges), whose running totals are
+   broadcast as offsets; a window partitioned by (bucket, part) adds the running weight
+   inside each bucket.
 
 Copies are then expanded again with ``explode(sequence(...))``; a hot group
 of copies expands in as many tasks as it has chunks.
@@ -21,12 +23,16 @@ of copies expands in as many tasks as it has chunks.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def bucket_index(key: Column, bounds: Sequence) -> Column:
@@ -73,34 +79,108 @@ def with_start_positions(df: DataFrame, part_cols: Sequence[str], order_cols: Se
     )
 
 
+@dataclass(frozen=True)
+class RangePlan:
+    """How a sort key is cut into ordered buckets; all sizes are bounded by parameters.
+
+    ``bounds`` are quantile cut points (coarse buckets), found for each row by
+    a binary search (Spark ML's ``Bucketizer``).  Each coarse bucket is cut
+    again into ``fine`` equal-width sub-ranges starting at ``lows[i]`` with
+    width ``widths[i]``, so the bucket count grows with the data (coarse x
+    fine) while the driver holds at most ``2 x max_buckets`` values.
+    ``hot`` maps keys that fill several quantile cells to their row estimate.
+    """
+
+    bounds: list
+    lows: list
+    widths: list
+    fine: int
+    hot: dict
+    integral: bool
+
+    def with_bucket(self, df: DataFrame, key: str, out: str = "_b") -> DataFrame:
+        """Add the bucket number of ``key`` as column ``out`` (ascending with the key)."""
+        k = F.col(key)
+        if not self.bounds:
+            coarse = F.lit(0)
+            staged = df
+        else:
+            splits = [float("-inf"), *self.bounds, float("inf")]
+            staged = Bucketizer(splits=splits, inputCol="_key_double", outputCol="_coarse",
+                                handleInvalid="keep").transform(df.withColumn("_key_double", k.cast("double")))
+            coarse = F.col("_coarse").cast("long")
+        if self.fine == 1:
+            bucket = coarse
+        else:
+            index = coarse + 1
+            lo = F.element_at(F.array(*[F.lit(v) for v in self.lows]), index.cast("int"))
+            width = F.element_at(F.array(*[F.lit(v) for v in self.widths]), index.cast("int"))
+            if self.integral:
+                step = F.floor((k.cast("decimal(38,0)") - lo.cast("decimal(38,0)"))
+                               / width.cast("decimal(38,0)"))
+            else:
+                step = F.floor((k - lo) / width)
+            bucket = coarse * self.fine + F.least(F.lit(self.fine - 1), F.greatest(F.lit(0), step.cast("long")))
+        last = len(self.lows) * self.fine
+        if not self.integral:
+            bucket = F.when(F.isnan(k), F.lit(last)).otherwise(bucket)
+        bucket = F.when(k.isNull(), F.lit(0)).otherwise(bucket).cast("long")
+        return staged.withColumn(out, bucket).drop("_key_double", "_coarse")
+
+    def bucket_of(self, value) -> int:
+        """The bucket number of one non-null key value, as :meth:`with_bucket` computes it."""
+        coarse = bisect.bisect_right(self.bounds, float(value))
+        if self.fine == 1:
+            return coarse
+        lo, width = self.lows[coarse], self.widths[coarse]
+        step = (int(value) - int(lo)) // int(width) if self.integral else math.floor((value - lo) / width)
+        return coarse * self.fine + min(self.fine - 1, max(0, step))
+
+
 def plan_ranges(df: DataFrame, key: str, rows_per_bucket: int, max_buckets: int,
-                accuracy: int) -> tuple[list, dict]:
-    """Range bounds and hot keys of ``key`` from one aggregate.
+                accuracy: int, max_fine: int = 4096) -> RangePlan:
+    """Plan the buckets of ``key`` from one aggregate (row count, extremes, quantile grid).
 
-    Returns the sorted distinct bounds and a dict hot key -> number of parts.
-    The driver receives at most ``max_buckets`` values, whatever the data size.
+    ``max_buckets`` is the size of the quantile grid (coarse buckets) and
+    ``max_fine`` the most sub-ranges per coarse bucket, so there are at most
+    ``max_buckets x max_fine`` buckets of about ``rows_per_bucket`` rows.
     """
     probs = [i / max_buckets for i in range(1, max_buckets)]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi"),
                  F.percentile_approx(F.col(key), probs, accuracy).alias("q")).first()
-    n, grid = row["n"], [v for v in (row["q"] or []) if v is not None]
+    integral = isinstance(df.schema[key].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+    n, grid = row["n"], [v for v in (row["q"] or []) if v is not None and not (
+        isinstance(v, float) and math.isnan(v))]
     if n == 0 or not grid:
-        return [], {}
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    chosen = {grid[min(len(grid) - 1, (j * max_buckets) // buckets - 1)] for j in range(1, buckets)}
+        return RangePlan([], [], [], 1, {}, integral)
     hot = {}
     for value, cells in Counter(grid).items():
         estimated_rows = (cells + 1) * n / max_buckets
-        parts = math.ceil(estimated_rows / rows_per_bucket)
-        if cells >= 2 and parts >= 2:
-            hot[value] = parts
-    return sorted(chosen | set(hot)), hot
+        if cells >= 2 and estimated_rows > rows_per_bucket:
+            hot[value] = estimated_rows
+    # Bounds are compared as doubles by the binary search; keep them distinct as doubles.
+    bounds = sorted({float(v) for v in grid})
+    lowest = row["lo"] if not (isinstance(row["lo"], float) and math.isnan(row["lo"])) else bounds[0]
+    highest = row["hi"] if not (isinstance(row["hi"], float) and math.isnan(row["hi"])) else bounds[-1]
+    edges = [lowest, *bounds, highest]
+    if integral:
+        edges = [int(e) for e in edges]
+    fine = max(1, min(max_fine, math.ceil(n / (len(bounds) + 1) / rows_per_bucket)))
+    lows, widths = [], []
+    for lo, hi in zip(edges[:-1], edges[1:], strict=True):
+        if integral:
+            lows.append(lo)
+            widths.append(max(1, -(-max(hi - lo + 1, 1) // fine)))
+        else:
+            lows.append(float(lo))
+            widths.append(max((hi - lo) / fine, 1e-300))
+    return RangePlan(bounds, lows, widths, fine, hot, integral)
 
 
 def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
                 tie_cols: Sequence[str] | None = None,
-                rows_per_bucket: int = 2_000_000, max_buckets: int = 1024,
-                accuracy: int = 10_000) -> DataFrame:
+                rows_per_bucket: int = 1_000_000, max_buckets: int = 256,
+                accuracy: int = 10_000, max_fine: int = 4096) -> DataFrame:
     """Number rows 0..n-1 in ascending ``order_col``; ``id_col`` comes first.
 
     ``order_col`` must be numeric (it is range-bucketed by its quantiles).
@@ -109,43 +189,43 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
     take adjacent numbers and the result does not depend on the input's
     partitioning.
 
-    Copies are counted, not carried: each distinct row travels once with its
-    count.  The copy count of a hot key is cut into chunks of
+    Rows of a hot key are counted, not carried: each distinct row of the key
+    travels once with its count, and the count is cut into chunks of
     ``rows_per_bucket`` rows, each chunk in a part of its own, so the copies
-    are expanded by many tasks.  Everything is derived from row contents, so
-    any recomputation after a lost executor gives the same numbers.  Under a
-    hot key, rows that are not copies of each other may interleave; the
-    numbering stays exact and unique.
+    are expanded by many tasks.  Other rows go straight to the window.
+    Everything is derived from row contents, so any recomputation after a
+    lost executor gives the same numbers.  Under a hot key, rows that are not
+    copies of each other may interleave; the numbering stays exact and unique.
     """
     cols = df.columns
     others = [c for c in cols if c != order_col]
     key = F.col(order_col)
-    bounds, hot = plan_ranges(df, order_col, rows_per_bucket, max_buckets, accuracy)
-
-    grouped = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
-               .withColumn("_b", bucket_index(key, bounds)))
-    if hot:
-        is_hot = key.isin(list(hot))
-        chunks = F.when(is_hot, F.ceil(F.col("_w") / F.lit(rows_per_bucket))).otherwise(F.lit(1))
-        hot_buckets = sorted({len([b for b in bounds if b <= value]) for value in hot})
-        after_hot = F.lit(2 ** 31 - 1)
-        grouped = (
-            grouped.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), chunks.cast("long") - 1)))
-            .withColumn("_w", F.when(is_hot, F.least(F.lit(rows_per_bucket).cast("long"),
-                                                      F.col("_w") - F.col("_c") * rows_per_bucket))
-                        .otherwise(F.col("_w")))
-            .withColumn("_s", F.when(is_hot, F.col("_c"))
-                        .when(F.col("_b").isin(hot_buckets), after_hot).otherwise(F.lit(0)).cast("long"))
-        )
+    plan = plan_ranges(df, order_col, rows_per_bucket, max_buckets, accuracy, max_fine)
+
+    light = df.withColumn("_w", F.lit(1).cast("long")).withColumn("_c", F.lit(0).cast("long"))
+    if plan.hot:
+        is_hot = F.coalesce(key.isin(list(plan.hot)), F.lit(False))
+        chunks = F.ceil(F.col("_w") / F.lit(rows_per_bucket)).cast("long")
+        heavy = (df.where(is_hot).groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
+                 .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+                 .withColumn("_w", F.least(F.lit(rows_per_bucket).cast("long"),
+                                           F.col("_w") - F.col("_c") * rows_per_bucket)))
+        staged = plan.with_bucket(light.where(~is_hot).unionByName(heavy), order_col)
+        hot_buckets = F.col("_b").isin(sorted({plan.bucket_of(value) for value in plan.hot}))
+        after_hot = F.lit(2 ** 62)
+        staged = staged.withColumn(
+            "_s", F.when(is_hot, F.col("_c")).when(hot_buckets, after_hot).otherwise(F.lit(0)).cast("long"))
     else:
-        grouped = grouped.withColumn("_c", F.lit(0).cast("long")).withColumn("_s", F.lit(0).cast("long"))
+        staged = plan.with_bucket(light, order_col).withColumn("_s", F.lit(0).cast("long"))
 
     if tie_cols is not None:
         order = [key, *[F.col(c) for c in tie_cols], F.col("_c")]
     else:
         order = [key, F.xxhash64(*[F.col(c) for c in others]) if others else F.lit(0),
                  *[F.col(c) for c in others], F.col("_c")]
-    positioned = with_start_positions(grouped, ["_b", "_s"], order, "_w")
+    positioned = with_start_positions(staged, ["_b", "_s"], order, "_w")
+    if not plan.hot:
+        return positioned.select(F.col("_start").alias(id_col), *cols)
     return (
         positioned
         .select(F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_w") - 1))
