@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vitrine.operators.cleaning import nan_as_null
-from vitrine.operators.ordering import bucket_index, number_rows, plan_ranges
+from vitrine.operators.ordering import number_rows, plan_ranges
 from vitrine.sources.tables import read_raw_sales
 
 
@@ -20,13 +20,6 @@ def _check_numbering(numbered, key: str):
     return rows
 
 
-def test_bucket_index_counts_bounds_at_or_below(spark):
-    df = spark.createDataFrame([(v,) for v in [None, -5, 0, 1, 5, 6, 9, 10, 11, 100]], "k long")
-    bounds = [0, 5, 10]
-    got = [r["b"] for r in df.select(bucket_index(F.col("k"), bounds).alias("b")).collect()]
-    assert got == [0, 0, 1, 1, 2, 2, 2, 3, 3, 3]
-
-
 def test_many_buckets_match_a_single_window(spark, data_root):
     raw = read_raw_sales(spark, data_dir(data_root, "sf0.01")).select("venda_id", "cliente", "carregado_em")
     numbered = number_rows(raw, "venda_id", rows_per_bucket=500, max_buckets=128)
@@ -84,3 +77,19 @@ def test_double_keys_and_nulls(spark):
     assert [r["row_id"] for r in rows] == list(range(240))
     keys = [r["k"] for r in rows]
     assert keys[:40] == [None] * 40 and keys[40:] == sorted(keys[40:])
+
+
+def test_exact_quartiles_with_many_buckets_match_numpy(spark):
+    import numpy as np
+    from vitrine.operators.profile import describe_exact
+    # Made-up measures: many repeats of zero, spread values and a few nulls.
+    rng = np.random.default_rng(7)
+    gross = [float(x) for x in rng.integers(0, 5000, 3000)] + [0.0] * 1500 + [None] * 10
+    df = spark.createDataFrame([(g, g, g, g, g) for g in gross],
+                               "total_venda double, imposto_pago double, taxa_pagamento_pago double, "
+                               "custo_venda double, lucro_venda double")
+    got = {r["medida"]: r for r in describe_exact(df, max_buckets=32).collect()}
+    values = np.array([g for g in gross if g is not None])
+    for name, p in (("q25", 25), ("q50", 50), ("q75", 75)):
+        assert got["total_venda"][name] == np.percentile(values, p)
+    assert got["lucro_venda"]["count"] == len(values)

@@ -28,13 +28,14 @@ def round_cents(c: str | Column) -> Column:
 def money_sum(c: str | Column, scale: int = 100) -> Column:
     """Sum of a money column, exact to 1/scale, 0 when there is nothing to sum.
 
-    Each value is taken as a whole number of cents and summed as a decimal,
-    so the total does not depend on partitioning or row order, cannot
-    overflow, and equals the exact sum of the cent amounts.
+    Each value is rounded to a whole number of cents and the cents are summed
+    as 64-bit integers, so the total does not depend on partitioning or row
+    order and equals the exact sum of the cent amounts.  A total beyond
+    about 9 x 10^16 reais would overflow, which fails the job under ANSI
+    mode rather than giving a wrong number.  NaN counts as missing.
     """
-    cents = F.rint(_col(c) * F.lit(float(scale))).cast("decimal(20,0)")
-    total = F.coalesce(F.sum(cents), F.lit(0).cast("decimal(30,0)"))
-    return total.cast("double") / F.lit(float(scale))
+    cents = F.rint(_col(c) * F.lit(float(scale))).try_cast("bigint")
+    return F.coalesce(F.sum(cents), F.lit(0).cast("bigint")).cast("double") / F.lit(float(scale))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

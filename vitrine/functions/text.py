@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters with the Unicode White_Space property (tab, line breaks, space,
-# no-break spaces and the typographic spaces).
-WHITE_SPACE_CLASS = (
-    "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
-    "\\x{202F}\\x{205F}\\x{3000}]"
-)
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# Characters with the Unicode White_Space property: tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line separator, paragraph separator, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # A maximal run of letters of any script, or a maximal run of anything else.
 _LETTER_RUNS = "\\p{L}+|\\P{L}+"
@@ -22,8 +21,12 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_space(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    ``btrim`` with an explicit character set runs in generated code; plain
+    ``trim`` would remove spaces only.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def text_or_nan(c: str | Column) -> Column:

@@ -35,21 +35,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def bucket_index(key: Column, bounds: Sequence) -> Column:
-    """Number of ``bounds`` (sorted, distinct) that are <= key; NULL keys give 0.
-
-    Built as a balanced tree of CASE expressions, so each row makes
-    log2(len(bounds)) comparisons inside generated code.
-    """
-    def build(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return F.when(key.isNull(), F.lit(0)).otherwise(build(0, len(bounds)))
-
-
 def with_start_positions(df: DataFrame, part_cols: Sequence[str], order_cols: Sequence[Column],
                          weight_col: str, start_col: str = "_start",
                          totals: DataFrame | None = None,

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.operators.ordering import bucket_index, with_start_positions
+from vitrine.operators.ordering import with_start_positions
 from vitrine.schema import DESCRIBED_MEASURES
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -97,39 +98,50 @@ def describe_approx(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEAS
 
 
 def describe_exact(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASURES,
-                   rows_per_bucket: int = 2_000_000, max_buckets: int = 256,
-                   accuracy: int = 10_000) -> DataFrame:
+                   max_buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
     """Summary statistics with exact, linearly interpolated quartiles.
 
     Exact order statistics without sorting all values in one task: the values
-    of each measure are reduced to distinct values with counts (a very common
-    value, such as a zero fee, becomes one row), range-bucketed by a quantile
-    sketch, and each distinct value gets its cumulative count from bucket
-    offsets plus a running sum inside its bucket.  The rows holding the
-    wanted ranks are then picked by a join with a table of at most
-    3 x 2 ranks per measure.
+    of each measure are range-bucketed by its quantile grid (a binary search,
+    Spark ML's ``Bucketizer``), reduced to distinct values with counts (a very
+    common value, such as a zero fee, becomes one row), and each distinct
+    value gets its cumulative count from bucket offsets plus a running sum
+    inside its bucket.  The rows holding the wanted ranks are then picked by
+    a join with a table of at most 3 x 2 ranks per measure.
     """
     spark = treated.sparkSession
     values = measure_values(treated, measures)
     probs = [i / max_buckets for i in range(1, max_buckets)]
-    plan = (values.groupBy("medida")
-            .agg(F.count("v").alias("n"), F.percentile_approx("v", probs, accuracy).alias("grid"))
-            .collect())
-    bounds, ranks = {}, []
-    for row in plan:
-        n, grid = row["n"], sorted({g for g in (row["grid"] or []) if g is not None})
-        buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-        step = max(1, len(grid) // buckets) if grid else 1
-        bounds[row["medida"]] = grid[step - 1::step] if buckets > 1 else []
+    # One aggregate gives both the exact moments and the quantile grid that
+    # plans the buckets; the driver receives one small row per measure.
+    plan = {r["medida"]: r for r in (
+        values.groupBy("medida")
+        .agg(F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+             F.min("v").alias("min"), F.max("v").alias("max"),
+             F.percentile_approx("v", probs, accuracy).alias("grid"))
+        .collect())}
+    moments = spark.createDataFrame(
+        [(m, r["n"], r["mean"], r["std"], r["min"], r["max"]) for m, r in plan.items()],
+        "medida string, count bigint, mean double, std double, min double, max double")
+    ranks = []
+    for medida, row in plan.items():
+        n = row["n"]
         for p in QUARTILES:
             pos = p * (n - 1)
             lo = math.floor(pos)
-            ranks.append((row["medida"], p, lo, min(lo + 1, n - 1), pos - lo))
-    bucket = F.lit(0)
-    for medida, bs in bounds.items():
-        bucket = F.when(F.col("medida") == F.lit(medida), bucket_index(F.col("v"), bs)).otherwise(bucket)
-    distinct_values = (values.groupBy("medida", "v").agg(F.count(F.lit(1)).alias("_w"))
-                       .withColumn("_b", bucket))
+            ranks.append((medida, p, lo, min(lo + 1, n - 1), pos - lo))
+
+    splits = []
+    for m in measures:
+        grid = sorted({g for g in (plan[m]["grid"] if m in plan else None) or [] if not math.isnan(g)})
+        splits.append([float("-inf"), *(grid or [0.0]), float("inf")])
+    wide = treated.select(*[F.col(m).cast("double").alias(m) for m in measures])
+    bucketed = Bucketizer(splitsArray=splits, inputCols=list(measures),
+                          outputCols=[f"_b_{m}" for m in measures], handleInvalid="keep").transform(wide)
+    pairs = ", ".join(f"'{m}', `{m}`, `_b_{m}`" for m in measures)
+    distinct_values = (bucketed.selectExpr(f"stack({len(measures)}, {pairs}) as (medida, v, _b)")
+                       .where(F.col("v").isNotNull())
+                       .groupBy("medida", "_b", "v").agg(F.count(F.lit(1)).alias("_w")))
     positioned = with_start_positions(distinct_values, ["medida", "_b"], [F.col("v")], "_w",
                                       group_cols=["medida"])
     wanted = spark.createDataFrame(ranks, T.StructType([
@@ -153,4 +165,4 @@ def describe_exact(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASU
     quartiles = per_p.groupBy("medida").agg(
         *[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(name)
           for p, name in zip(QUARTILES, ("q25", "q50", "q75"), strict=True)])
-    return _assemble(spark, measures, _moments(values), quartiles)
+    return _assemble(spark, measures, moments, quartiles)
