@@ -93,3 +93,23 @@ def test_exact_quartiles_with_many_buckets_match_numpy(spark):
     for name, p in (("q25", 25), ("q50", 50), ("q75", 75)):
         assert got["total_venda"][name] == np.percentile(values, p)
     assert got["lucro_venda"]["count"] == len(values)
+
+
+def test_numbering_a_selection_matches_filtering_the_numbered_table(spark, data_root):
+    raw = nan_as_null(read_raw_sales(spark, data_dir(data_root, "sf0.01")))
+    wanted = (F.col("loja") == "Loja Sul") & (F.col("categoria") == "Móveis")
+    whole = {r["row_id"]: tuple(r) for r in number_rows(raw, "venda_id").where(wanted).collect()}
+    chosen = {r["row_id"]: tuple(r) for r in number_rows(raw, "venda_id", where=wanted).collect()}
+    assert chosen == whole and len(chosen) > 100
+
+
+def test_numbering_a_selection_with_a_hot_group(spark):
+    # Made-up rows: key 50 holds a third of the table as identical copies.
+    normal = [(k, f"row {k}") for k in range(0, 2000)]
+    df = spark.createDataFrame(normal + [(50, "hot copy")] * 1000, "k long, v string").repartition(5)
+    wanted = F.col("v").isin("hot copy", "row 1999", "row 3")
+    whole = sorted(tuple(r) for r in number_rows(df, "k", rows_per_bucket=200, max_buckets=64)
+                   .where(wanted).collect())
+    chosen = sorted(tuple(r) for r in number_rows(df, "k", where=wanted, rows_per_bucket=200,
+                                                  max_buckets=64).collect())
+    assert len(chosen) == 1002 and chosen == whole

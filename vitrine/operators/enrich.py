@@ -23,7 +23,7 @@ from vitrine.functions.money import round_cents
 from vitrine.operators.cleaning import (
     cast_text_columns, nan_as_null, parse_dates_lenient, title_case_region,
 )
-from vitrine.operators.ordering import number_rows
+from vitrine.operators.ordering import number_rows, row_hashes
 from vitrine.schema import DERIVED_COLUMNS, RAW_SALES_COLUMNS
 
 # Tax rate per product category (exact text); every other category pays the default.
@@ -113,11 +113,28 @@ def treat_sales(raw: DataFrame, with_row_id: bool = True,
     With ``with_row_id`` the rows are numbered 0..n-1 in ascending
     ``venda_id`` (copies take adjacent numbers) by the distributed
     numbering in :mod:`vitrine.operators.ordering`; reports that only
-    aggregate pass ``False`` and skip that work.
+    aggregate pass ``False`` and skip that work.  Numbering runs on the raw
+    columns, before the derived ones widen the rows.
     """
     base = raw.select(*RAW_SALES_COLUMNS)
     if with_row_id:
-        base = number_rows(base, "venda_id", "row_id")
+        base = number_rows(row_hashes(base, "venda_id"), "venda_id", "row_id").drop("_h1", "_h2")
     cleaned = derive_measures(clean_raw(base), default_fee_rate=default_fee_rate)
     lead = ["row_id"] if with_row_id else []
     return cleaned.select(*lead, *RAW_SALES_COLUMNS, *DERIVED_COLUMNS)
+
+
+def numbered_selection(raw: DataFrame, view, predicate,
+                       default_fee_rate: float | None = None) -> DataFrame:
+    """Treated rows meeting ``predicate``, numbered as in the whole treated table.
+
+    ``view`` turns treated rows into the rows the predicate reads (for
+    instance the dashboard's trimmed dimensions).  Positions are computed on
+    a narrow (venda_id, row hash) table, so only the selected rows travel at
+    full width; their ``row_id`` equals the one :func:`treat_sales` gives.
+    """
+    base = row_hashes(raw.select(*RAW_SALES_COLUMNS), "venda_id")
+    cleaned = derive_measures(clean_raw(base), default_fee_rate=default_fee_rate)
+    rows = view(cleaned.select(*RAW_SALES_COLUMNS, *DERIVED_COLUMNS, "_h1", "_h2"))
+    numbered = number_rows(rows, "venda_id", "row_id", where=predicate)
+    return numbered.select("row_id", *RAW_SALES_COLUMNS, *DERIVED_COLUMNS)

@@ -67,15 +67,19 @@ def filter_multi(df: DataFrame, categoria=None, loja=None, regiao=None,
                           between_midnights("data_venda", start, end)])
 
 
-def filter_start_category(df: DataFrame, start, categoria: str | None = None,
-                          bounds_from: DataFrame | None = None) -> DataFrame:
-    """From ``start`` midnight to midnight of the latest sale date, optionally one category.
+def start_category_predicate(rows: DataFrame, start, categoria: str | None = None) -> Column:
+    """From ``start`` midnight to midnight of the latest sale date in ``rows``, optionally one category.
 
-    The end bound is a scalar subquery over ``bounds_from`` (default: ``df``
-    itself), evaluated once inside the plan, not on the driver.
+    The end bound is a scalar subquery over ``rows``, evaluated once inside
+    the plan, not on the driver.
     """
-    source = df if bounds_from is None else bounds_from
-    latest = source.select(
-        F.to_date(F.max("data_venda")).cast("timestamp_ntz").alias("fim")).scalar()
-    return where_all(df, [F.col("data_venda") >= midnight(start), F.col("data_venda") <= latest,
-                          equals_choice("categoria", categoria)])
+    latest = rows.select(F.to_date(F.max("data_venda")).cast("timestamp_ntz").alias("fim")).scalar()
+    kept = [F.col("data_venda") >= midnight(start), F.col("data_venda") <= latest,
+            equals_choice("categoria", categoria)]
+    return reduce(lambda a, b: a & b, [p for p in kept if p is not None])
+
+
+def filter_start_category(df: DataFrame, start, categoria: str | None = None,
+                          bounds_from: DataFrame | None = None) -> DataFrame:
+    """Rows from ``start`` to the latest sale date (of ``bounds_from``, default ``df``)."""
+    return df.where(start_category_predicate(df if bounds_from is None else bounds_from, start, categoria))

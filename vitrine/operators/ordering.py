@@ -162,52 +162,99 @@ def plan_ranges(df: DataFrame, key: str, rows_per_bucket: int, max_buckets: int,
     return RangePlan(bounds, lows, widths, fine, hot, integral)
 
 
+def _chunked(df: DataFrame, count_col: str, rows_per_chunk: int) -> DataFrame:
+    """One row per chunk of ``rows_per_chunk`` copies: chunk number ``_c`` and its size."""
+    chunks = F.ceil(F.col(count_col) / F.lit(rows_per_chunk)).cast("long")
+    return (df.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+            .withColumn(count_col, F.least(F.lit(rows_per_chunk).cast("long"),
+                                           F.col(count_col) - F.col("_c") * rows_per_chunk)))
+
+
+def _parts(staged: DataFrame, plan: RangePlan, order_col: str, is_hot: Column) -> DataFrame:
+    """Part number ``_s`` inside a bucket: chunks of a hot key first, then the rest of its bucket."""
+    if not plan.hot:
+        return staged.withColumn("_s", F.lit(0).cast("long"))
+    hot_buckets = F.col("_b").isin(sorted({plan.bucket_of(value) for value in plan.hot}))
+    return staged.withColumn("_s", F.when(is_hot, F.col("_c")).when(hot_buckets, F.lit(2 ** 62))
+                             .otherwise(F.lit(0)).cast("long"))
+
+
+def row_hashes(df: DataFrame, order_col: str) -> DataFrame:
+    """Add ``_h1`` and ``_h2``: two hashes (96 bits) of every column but ``order_col``.
+
+    Computed once on the raw row and carried through cleaning, they let rows
+    be numbered in the same tie order whether or not they were cleaned first.
+    """
+    others = [F.col(c) for c in df.columns if c != order_col]
+    return df.withColumns({"_h1": F.xxhash64(*others), "_h2": F.hash(*others)})
+
+
 def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
-                tie_cols: Sequence[str] | None = None,
+                tie_cols: Sequence[str] | None = None, where: Column | None = None,
                 rows_per_bucket: int = 1_000_000, max_buckets: int = 256,
                 accuracy: int = 10_000, max_fine: int = 4096) -> DataFrame:
     """Number rows 0..n-1 in ascending ``order_col``; ``id_col`` comes first.
 
     ``order_col`` must be numeric (it is range-bucketed by its quantiles).
-    Ties on it are ordered by ``tie_cols`` when given, else by a hash of the
-    other columns and then the columns themselves, so identical rows (copies)
-    take adjacent numbers and the result does not depend on the input's
-    partitioning.
+    Ties on it are ordered by ``tie_cols`` when given, else by two hashes of
+    the other columns and then the columns themselves, so identical rows
+    (copies) take adjacent numbers and the result does not depend on the
+    input's partitioning.
+
+    With ``where``, rows are numbered within the whole table but only rows
+    meeting the predicate are returned.  Positions are then computed on a
+    narrow table (key and row hashes, copies counted), and only the selected
+    rows travel at full width; two different rows with the same key are told
+    apart by their 96 bits of hash.
 
     Rows of a hot key are counted, not carried: each distinct row of the key
     travels once with its count, and the count is cut into chunks of
     ``rows_per_bucket`` rows, each chunk in a part of its own, so the copies
-    are expanded by many tasks.  Other rows go straight to the window.
-    Everything is derived from row contents, so any recomputation after a
-    lost executor gives the same numbers.  Under a hot key, rows that are not
-    copies of each other may interleave; the numbering stays exact and unique.
+    are expanded by many tasks.  Everything is derived from row contents, so
+    any recomputation after a lost executor gives the same numbers.  Under a
+    hot key, rows that are not copies of each other may interleave; the
+    numbering stays exact and unique.
     """
     cols = df.columns
-    others = [c for c in cols if c != order_col]
+    carried = "_h1" in cols and "_h2" in cols
+    others = [c for c in cols if c not in (order_col, "_h1", "_h2")]
     key = F.col(order_col)
     plan = plan_ranges(df, order_col, rows_per_bucket, max_buckets, accuracy, max_fine)
+    is_hot = F.coalesce(key.isin(list(plan.hot)), F.lit(False)) if plan.hot else F.lit(False)
+    if carried:
+        tie_hashes = [F.col("_h1"), F.col("_h2")]
+    elif others:
+        tie_hashes = [F.xxhash64(*[F.col(c) for c in others]), F.hash(*[F.col(c) for c in others])]
+    else:
+        tie_hashes = [F.lit(0).cast("long"), F.lit(0)]
+    hashes = [tie_hashes[0].alias("_h1"), tie_hashes[1].alias("_h2")]
+
+    if where is not None and tie_cols is None:
+        narrow = df.select(key, *hashes).groupBy(order_col, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_w"))
+        narrow = _chunked(narrow, "_w", rows_per_bucket) if plan.hot else narrow.withColumn("_c", F.lit(0).cast("long"))
+        staged = _parts(plan.with_bucket(narrow, order_col), plan, order_col, is_hot)
+        order = [key, F.col("_h1"), F.col("_h2"), F.col("_c")]
+        starts = with_start_positions(staged, ["_b", "_s"], order, "_w").select(
+            order_col, "_h1", "_h2", "_c", "_start", "_w")
+        picked = df.where(where) if carried else df.where(where).select("*", *hashes)
+        chosen = picked.groupBy(*others, order_col, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+        chosen = _chunked(chosen, "_n", rows_per_bucket) if plan.hot else chosen.withColumn("_c", F.lit(0).cast("long"))
+        joined = chosen.join(starts, [order_col, "_h1", "_h2", "_c"])
+        return joined.select(F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_n") - 1))
+                             .alias(id_col), *cols)
 
     light = df.withColumn("_w", F.lit(1).cast("long")).withColumn("_c", F.lit(0).cast("long"))
     if plan.hot:
-        is_hot = F.coalesce(key.isin(list(plan.hot)), F.lit(False))
-        chunks = F.ceil(F.col("_w") / F.lit(rows_per_bucket)).cast("long")
-        heavy = (df.where(is_hot).groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
-                 .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-                 .withColumn("_w", F.least(F.lit(rows_per_bucket).cast("long"),
-                                           F.col("_w") - F.col("_c") * rows_per_bucket)))
-        staged = plan.with_bucket(light.where(~is_hot).unionByName(heavy), order_col)
-        hot_buckets = F.col("_b").isin(sorted({plan.bucket_of(value) for value in plan.hot}))
-        after_hot = F.lit(2 ** 62)
-        staged = staged.withColumn(
-            "_s", F.when(is_hot, F.col("_c")).when(hot_buckets, after_hot).otherwise(F.lit(0)).cast("long"))
+        heavy = _chunked(df.where(is_hot).groupBy(*cols).agg(F.count(F.lit(1)).alias("_w")), "_w",
+                         rows_per_bucket)
+        staged = light.where(~is_hot).unionByName(heavy)
     else:
-        staged = plan.with_bucket(light, order_col).withColumn("_s", F.lit(0).cast("long"))
-
+        staged = light
+    staged = _parts(plan.with_bucket(staged, order_col), plan, order_col, is_hot)
     if tie_cols is not None:
         order = [key, *[F.col(c) for c in tie_cols], F.col("_c")]
     else:
-        order = [key, F.xxhash64(*[F.col(c) for c in others]) if others else F.lit(0),
-                 *[F.col(c) for c in others], F.col("_c")]
+        order = [key, *tie_hashes, *[F.col(c) for c in others], F.col("_c")]
     positioned = with_start_positions(staged, ["_b", "_s"], order, "_w")
     if not plan.hot:
         return positioned.select(F.col("_start").alias(id_col), *cols)

@@ -11,10 +11,13 @@ functions take any choice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import filters, metrics, reports
 from vitrine.operators.reports import brl_column
-from vitrine.plans.sales import DASHBOARD_SQL, NUMBERED_SQL, dashboard_rows, treated_sales
+from vitrine.plans.sales import (
+    DASHBOARD_SQL, NUMBERED_SQL, dashboard_rows, selected_dashboard_rows, treated_sales,
+)
 
 # Overview page: product table from this date, in this category.
 OVERVIEW_START = "2024-07-01"
@@ -130,20 +133,24 @@ def product_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_summary_report(product_summary(spark, data_dir))
 
 
+def _every_row_or(predicate):
+    return F.lit(True) if predicate is None else predicate
+
+
 def filter_optional_equals(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = dashboard_rows(spark, data_dir, with_row_id=True)
-    return filters.filter_optional_equals(rows, "categoria", EQUALS_CATEGORY).select("row_id", "categoria")
+    chosen = _every_row_or(filters.equals_choice("categoria", EQUALS_CATEGORY))
+    return selected_dashboard_rows(spark, data_dir, chosen).select("row_id", "categoria")
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = dashboard_rows(spark, data_dir, with_row_id=True)
-    return filters.filter_date_range(rows, RANGE_START, RANGE_END).select("row_id", "data_venda")
+    chosen = _every_row_or(filters.between_midnights("data_venda", RANGE_START, RANGE_END))
+    return selected_dashboard_rows(spark, data_dir, chosen).select("row_id", "data_venda")
 
 
 def filter_start_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = dashboard_rows(spark, data_dir, with_row_id=True)
-    return (filters.filter_start_category(rows, OVERVIEW_START, OVERVIEW_CATEGORY)
-            .select("row_id", "data_venda", "categoria"))
+    chosen = filters.start_category_predicate(dashboard_rows(spark, data_dir), OVERVIEW_START,
+                                              OVERVIEW_CATEGORY)
+    return selected_dashboard_rows(spark, data_dir, chosen).select("row_id", "data_venda", "categoria")
 
 
 def selected_rows(rows: DataFrame, selection: dict = SELECTION) -> DataFrame:
@@ -151,8 +158,9 @@ def selected_rows(rows: DataFrame, selection: dict = SELECTION) -> DataFrame:
 
 
 def filter_multi(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = dashboard_rows(spark, data_dir, with_row_id=True)
-    return selected_rows(rows).select("row_id", "data_venda", "loja", "categoria", "regiao")
+    chosen = filters.selection_predicate(**SELECTION)
+    return (selected_dashboard_rows(spark, data_dir, chosen)
+            .select("row_id", "data_venda", "loja", "categoria", "regiao"))
 
 
 def selection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +173,8 @@ def selection_vs_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = dashboard_rows(spark, data_dir, with_row_id=True)
-    return reports.detail_table(selected_rows(rows))
+    chosen = filters.selection_predicate(**SELECTION)
+    return reports.detail_table(selected_dashboard_rows(spark, data_dir, chosen))
 
 
 def overview_page(rows: DataFrame, start=OVERVIEW_START, categoria=OVERVIEW_CATEGORY) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from vitrine.functions.dates import parse_sale_date, parse_sale_date_strict
 from vitrine.functions.text import title_case_words
 from vitrine.operators import enrich
 from vitrine.operators.cleaning import nan_as_null, strip_dimensions
-from vitrine.operators.enrich import treat_sales
+from vitrine.operators.enrich import numbered_selection, treat_sales
 from vitrine.schema import DASHBOARD_DIMENSIONS
 from vitrine.sources.tables import read_raw_sales
 
@@ -34,6 +34,15 @@ def dashboard_rows(spark: SparkSession, data_dir: str, with_row_id: bool = False
     return strip_dimensions(treated_sales(spark, data_dir, with_row_id))
 
 
+def selected_dashboard_rows(spark: SparkSession, data_dir: str, predicate) -> DataFrame:
+    """Dashboard rows meeting ``predicate``, with the row_id of the whole treated table.
+
+    Only the selected rows are carried at full width; the numbering itself
+    runs on (venda_id, row hash) pairs.
+    """
+    return numbered_selection(read_raw_sales(spark, data_dir), strip_dimensions, predicate)
+
+
 def sales_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales to the treated table with row_id 0..n-1 in venda_id order."""
     return treated_sales(spark, data_dir, with_row_id=True)
