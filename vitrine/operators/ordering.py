@@ -236,10 +236,16 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
         order = [key, F.col("_h1"), F.col("_h2"), F.col("_c")]
         starts = with_start_positions(staged, ["_b", "_s"], order, "_w").select(
             order_col, "_h1", "_h2", "_c", "_start", "_w")
+        # Selected copies are counted under their (key, hashes) identity; the
+        # other columns ride along as values, not as grouping keys.
         picked = df.where(where) if carried else df.where(where).select("*", *hashes)
-        chosen = picked.groupBy(*others, order_col, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-        chosen = _chunked(chosen, "_n", rows_per_bucket) if plan.hot else chosen.withColumn("_c", F.lit(0).cast("long"))
-        joined = chosen.join(starts, [order_col, "_h1", "_h2", "_c"])
+        identity = [order_col, "_h1", "_h2"]
+        chosen = picked.groupBy(*identity).agg(F.count(F.lit(1)).alias("_n"),
+                                               *[F.any_value(c).alias(c) for c in others])
+        if plan.hot:
+            joined = _chunked(chosen, "_n", rows_per_bucket).join(starts, [*identity, "_c"])
+        else:
+            joined = chosen.join(starts.drop("_c"), identity)
         return joined.select(F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_n") - 1))
                              .alias(id_col), *cols)
 
