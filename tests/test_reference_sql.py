@@ -86,6 +86,7 @@ MORE_CASES = [
     (p.duplicate_row_count, p.DUPLICATE_ROW_COUNT_SQL),
     (p.sales_profile_job, p.SALES_PROFILE_JOB_SQL),
     (p.describe_numeric, p.DESCRIBE_NUMERIC_SQL),
+    (p.data_quality_report, p.DATA_QUALITY_REPORT_SQL),
 ]
 
 

@@ -166,3 +166,48 @@ def describe_exact(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASU
         *[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(name)
           for p, name in zip(QUARTILES, ("q25", "q50", "q75"), strict=True)])
     return _assemble(spark, measures, moments, quartiles)
+
+
+def load_issues(raw: DataFrame) -> DataFrame:
+    """Per raw column, how many values the ETL has to repair or cannot use, from one aggregate.
+
+    One row per (coluna, problema) with the number of rows (linhas) and their
+    percentage of all rows.  The problems are: missing values (nulo); text
+    with white space at its edges (espacos_nas_bordas); dates that are not a
+    valid ISO date or date-time (data_invalida); regions whose case differs
+    from the title-cased form (caixa_variante); categories outside the tax
+    table, which pay the default rate (sem_aliquota_propria); payment methods
+    without a fee rate (sem_taxa_pagamento); NaN prices or costs (nan); and
+    quantities below one (quantidade_nao_positiva).
+    """
+    from vitrine.functions.dates import parse_sale_date
+    from vitrine.functions.text import strip_space, title_case_words
+    from vitrine.operators.enrich import FEE_RATES, TAX_RATES
+
+    checks = [("data_venda", "nulo", F.col("data_venda").isNull()),
+              ("data_venda", "data_invalida", F.col("data_venda").isNotNull()
+               & parse_sale_date("data_venda").isNull())]
+    for c in ("cliente", "loja", "produto", "categoria", "forma_pagamento", "cidade", "estado"):
+        checks.append((c, "nulo", F.col(c).isNull()))
+        checks.append((c, "espacos_nas_bordas", F.col(c) != strip_space(c)))
+    # A missing category pays the default tax and a missing method has no fee rate.
+    checks += [("regiao", "nulo", F.col("regiao").isNull()),
+               ("regiao", "caixa_variante", F.col("regiao") != title_case_words("regiao")),
+               ("categoria", "sem_aliquota_propria",
+                ~F.coalesce(F.col("categoria").isin(list(TAX_RATES)), F.lit(False))),
+               ("forma_pagamento", "sem_taxa_pagamento",
+                ~F.coalesce(F.col("forma_pagamento").isin(list(FEE_RATES)), F.lit(False)))]
+    for c in ("preco_unitario", "custo_unitario"):
+        checks.append((c, "nulo", F.col(c).isNull()))
+        checks.append((c, "nan", F.isnan(c)))
+    checks += [("quantidade", "nulo", F.col("quantidade").isNull()),
+               ("quantidade", "quantidade_nao_positiva", F.col("quantidade") < 1)]
+    counts = raw.agg(F.count(F.lit(1)).alias("_rows"),
+                     *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_k{i}")
+                       for i, (_, _, cond) in enumerate(checks)])
+    entries = F.array(*[F.struct(F.lit(c).alias("coluna"), F.lit(problem).alias("problema"),
+                                 F.col(f"_k{i}").alias("linhas"))
+                        for i, (c, problem, _) in enumerate(checks)])
+    return (counts.select(F.inline(entries), F.col("_rows"))
+            .select("coluna", "problema", "linhas",
+                    (F.try_divide(F.col("linhas"), F.col("_rows")) * F.lit(100.0)).alias("percentual")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import profile
-from vitrine.plans.sales import TREATED_SQL, treated_sales
+from vitrine.plans.sales import PARSED_DATE_SQL, TITLE_CASE_SQL, TREATED_SQL, treated_sales
 from vitrine.schema import DESCRIBED_MEASURES
 from vitrine.sources.tables import read_raw_sales
 
@@ -26,6 +26,11 @@ def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_approx(treated_sales(spark, data_dir))
 
 
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column and problem: rows the ETL has to repair or cannot use, and their share."""
+    return profile.load_issues(read_raw_sales(spark, data_dir))
+
+
 def sales_profile(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Everything the load diagnosis shows: column profile, copies, statistics, preview."""
     raw = read_raw_sales(spark, data_dir)
@@ -34,6 +39,7 @@ def sales_profile(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "duplicates": profile.duplicate_row_count(raw),
         "statistics": profile.describe_exact(treated_sales(spark, data_dir)),
         "preview": profile.preview_head(raw),
+        "issues": profile.load_issues(raw),
     }
 
 
@@ -71,3 +77,40 @@ SELECT medida, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v)
        quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
        max(v) AS max
 FROM vals GROUP BY medida"""
+
+
+_EDGE_SPACE_SQL = "'^WS+|WS+$'".replace("WS", "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+
+
+def _edges_sql(c: str) -> str:
+    return f"{c} <> regexp_replace({c}, {_EDGE_SPACE_SQL}, '', 'g')"
+
+
+# The checks of data_quality_report, in its row order, as DuckDB conditions.
+_QUALITY_CHECKS_SQL = (
+    [("data_venda", "nulo", "data_venda IS NULL"),
+     ("data_venda", "data_invalida", "data_venda IS NOT NULL AND (" + PARSED_DATE_SQL.replace("data_texto", "data_venda") + ") IS NULL")]
+    + [item for c in ("cliente", "loja", "produto", "categoria", "forma_pagamento", "cidade", "estado")
+       for item in ((c, "nulo", f"{c} IS NULL"), (c, "espacos_nas_bordas", _edges_sql(c)))]
+    + [("regiao", "nulo", "regiao IS NULL"),
+       ("regiao", "caixa_variante", "regiao <> " + TITLE_CASE_SQL.replace("regiao_bruta", "regiao")),
+       ("categoria", "sem_aliquota_propria", "coalesce(categoria NOT IN ('Acessórios', 'Eletrônicos'), true)"),
+       ("forma_pagamento", "sem_taxa_pagamento",
+        "coalesce(forma_pagamento NOT IN ('Crédito', 'Débito', 'Boleto', 'Pix'), true)")]
+    + [item for c in ("preco_unitario", "custo_unitario")
+       for item in ((c, "nulo", f"{c} IS NULL"), (c, "nan", f"isnan({c})"))]
+    + [("quantidade", "nulo", "quantidade IS NULL"), ("quantidade", "quantidade_nao_positiva", "quantidade < 1")]
+)
+
+DATA_QUALITY_REPORT_SQL = """
+WITH checks AS (
+    SELECT count(*) AS total,
+""" + ",\n".join(
+    f"           count(*) FILTER (WHERE {cond}) AS k{i}"
+    for i, (_, _, cond) in enumerate(_QUALITY_CHECKS_SQL)) + """
+    FROM vendas_brutas
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{col}' AS coluna, '{problem}' AS problema, k{i} AS linhas, "
+    f"k{i} / nullif(total, 0) * 100 AS percentual FROM checks"
+    for i, (col, problem, _) in enumerate(_QUALITY_CHECKS_SQL))
