@@ -31,18 +31,29 @@ def test_many_buckets_match_a_single_window(spark, data_root):
 
 
 def test_hot_group_of_copies_is_split_and_stays_adjacent(spark):
-    # Made-up rows: key 50 holds a third of the table as identical copies.
-    normal = [(k, f"row {k}") for k in range(0, 2000)]
+    # Made-up rows: key 50 holds a third of the table, all identical copies.
+    normal = [(k, f"row {k}") for k in range(0, 2000) if k != 50]
     hot = [(50, "hot copy")] * 1000
     df = spark.createDataFrame(normal + hot, "k long, v string").repartition(7)
     plan = plan_ranges(df, "k", rows_per_bucket=200, max_buckets=64, accuracy=10_000)
     assert 50 in plan.hot
     numbered = number_rows(df, "k", rows_per_bucket=200, max_buckets=64)
     rows = numbered.orderBy("row_id").collect()
-    assert [r["row_id"] for r in rows] == list(range(3000))
+    assert [r["row_id"] for r in rows] == list(range(2999))
     assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
     copies = [r["row_id"] for r in rows if r["v"] == "hot copy"]
-    assert copies == list(range(copies[0], copies[0] + 1000))
+    assert copies == list(range(50, 1050))
+
+
+def test_hot_key_with_different_rows_is_still_numbered_exactly(spark):
+    # Made-up rows: key 50 holds copies and also two other rows.
+    normal = [(k, f"row {k}") for k in range(0, 2000)]
+    df = spark.createDataFrame(normal + [(50, "hot copy")] * 1000 + [(50, "other")],
+                               "k long, v string").repartition(3)
+    rows = number_rows(df, "k", rows_per_bucket=200, max_buckets=64).orderBy("row_id").collect()
+    assert [r["row_id"] for r in rows] == list(range(3001))
+    assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
+    assert sum(1 for r in rows if r["v"] == "hot copy") == 1000
 
 
 def test_numbering_does_not_depend_on_partitioning(spark, data_root):
@@ -113,3 +124,13 @@ def test_numbering_a_selection_with_a_hot_group(spark):
     chosen = sorted(tuple(r) for r in number_rows(df, "k", where=wanted, rows_per_bucket=200,
                                                   max_buckets=64).collect())
     assert len(chosen) == 1002 and chosen == whole
+
+
+def test_rows_differing_only_in_where_a_null_sits_stay_apart(spark):
+    # Made-up rows with one key: the same text in different columns, the other column NULL.
+    df = spark.createDataFrame([(1, None, "x"), (1, "x", None), (1, "x", None), (0, "a", "b")],
+                               "k long, a string, b string")
+    keep = F.col("b").isNull()
+    chosen = sorted(tuple(r) for r in number_rows(df, "k", where=keep).collect())
+    whole = sorted(tuple(r) for r in number_rows(df, "k").where(keep).collect())
+    assert chosen == whole and len(chosen) == 2

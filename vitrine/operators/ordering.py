@@ -179,14 +179,29 @@ def _parts(staged: DataFrame, plan: RangePlan, order_col: str, is_hot: Column) -
                              .otherwise(F.lit(0)).cast("long"))
 
 
+def _null_positions(columns: Sequence[Column]) -> Column:
+    """A bit mask of the NULL columns: hashes skip NULLs, so (NULL, 'x') and ('x', NULL) would agree."""
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        mask = mask + F.when(c.isNull(), F.lit(1 << (i % 62))).otherwise(F.lit(0)).cast("long")
+    return mask
+
+
+def _hash_pair(columns: Sequence[Column]) -> list[Column]:
+    if not columns:
+        return [F.lit(0).cast("long"), F.lit(0)]
+    nulls = _null_positions(columns)
+    return [F.xxhash64(*columns, nulls), F.hash(*columns, nulls)]
+
+
 def row_hashes(df: DataFrame, order_col: str) -> DataFrame:
     """Add ``_h1`` and ``_h2``: two hashes (96 bits) of every column but ``order_col``.
 
     Computed once on the raw row and carried through cleaning, they let rows
     be numbered in the same tie order whether or not they were cleaned first.
     """
-    others = [F.col(c) for c in df.columns if c != order_col]
-    return df.withColumns({"_h1": F.xxhash64(*others), "_h2": F.hash(*others)})
+    first, second = _hash_pair([F.col(c) for c in df.columns if c != order_col])
+    return df.withColumns({"_h1": first, "_h2": second})
 
 
 def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
@@ -221,12 +236,7 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
     key = F.col(order_col)
     plan = plan_ranges(df, order_col, rows_per_bucket, max_buckets, accuracy, max_fine)
     is_hot = F.coalesce(key.isin(list(plan.hot)), F.lit(False)) if plan.hot else F.lit(False)
-    if carried:
-        tie_hashes = [F.col("_h1"), F.col("_h2")]
-    elif others:
-        tie_hashes = [F.xxhash64(*[F.col(c) for c in others]), F.hash(*[F.col(c) for c in others])]
-    else:
-        tie_hashes = [F.lit(0).cast("long"), F.lit(0)]
+    tie_hashes = [F.col("_h1"), F.col("_h2")] if carried else _hash_pair([F.col(c) for c in others])
     hashes = [tie_hashes[0].alias("_h1"), tie_hashes[1].alias("_h2")]
 
     if where is not None and tie_cols is None:
