@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.formatting import percent_text
 from vitrine.operators import knn
+from vitrine.session import checkpoint_root
 from vitrine.sources.tables import read_weather, read_weather_queries
 
 K = 3
@@ -27,6 +28,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of one materialised split (checkpointed to the shared folder)."""
+    checkpoint_root(spark)
     split = split_weather(spark, data_dir).checkpoint(eager=True)
     return (split.where(F.col("conjunto") == "treino"), split.where(F.col("conjunto") == "teste"))
 
