@@ -55,6 +55,8 @@ CASES = [
     (d.monthly_revenue_report, d.MONTHLY_REVENUE_REPORT_SQL),
     (d.report_detail, d.REPORT_DETAIL_SQL),
     (d.dashboard_stores_job, d.DASHBOARD_STORES_JOB_SQL),
+    (d.fees_by_store, d.FEES_BY_STORE_SQL),
+    (d.late_arrivals, d.LATE_ARRIVALS_SQL),
 ]
 
 

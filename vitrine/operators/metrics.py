@@ -262,3 +262,52 @@ def distinct_sorted_dimensions(rows: DataFrame,
     w = Window.partitionBy("dimensao").orderBy("valor")
     return (stacked.withColumn("posicao", F.row_number().over(w).cast("int"))
             .orderBy("dimensao", "posicao"))
+
+
+def fees_by_store(rows: DataFrame) -> DataFrame:
+    """Payment fees per store and payment method, with their share of the gross they were charged on.
+
+    taxa_total sums the fees; faturamento the gross of the same rows;
+    percentual = taxa_total / faturamento x 100 (NULL on zero gross);
+    sem_taxa counts rows without a fee (unknown method or no gross).
+    """
+    return (rows.groupBy("loja", "forma_pagamento")
+            .agg(money_sum("taxa_pagamento_pago").alias("taxa_total"),
+                 money_sum(GROSS).alias("faturamento"),
+                 F.count_if(F.col("taxa_pagamento_pago").isNull()).alias("sem_taxa"))
+            .withColumn("percentual", _pct(F.col("taxa_total"), F.col("faturamento")))
+            .select("loja", "forma_pagamento", "taxa_total", "faturamento", "percentual", "sem_taxa")
+            .orderBy("loja", "forma_pagamento"))
+
+
+# Delay bands of late_arrivals: label, order, first and last day of delay.
+DELAY_BANDS = [
+    ("antes da venda", 0, None, -1),
+    ("mesmo dia", 1, 0, 0),
+    ("1 a 7 dias", 2, 1, 7),
+    ("8 a 30 dias", 3, 8, 30),
+    ("31 a 120 dias", 4, 31, 120),
+    ("mais de 120 dias", 5, 121, None),
+]
+
+
+def late_arrivals(rows: DataFrame) -> DataFrame:
+    """Rows per store and delay band between the sale date and its arrival (carregado_em).
+
+    Only rows with a valid sale date count.  One aggregate; the band is a
+    CASE over the day difference.
+    """
+    delay = F.datediff(F.to_date("carregado_em"), F.to_date("data_venda"))
+    band, order = None, None
+    for label, rank, lo, hi in DELAY_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (delay >= lo)
+        if hi is not None:
+            cond = cond & (delay <= hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+        order = F.when(cond, F.lit(rank)) if order is None else order.when(cond, F.lit(rank))
+    return (rows.where(F.col("data_venda").isNotNull())
+            .groupBy("loja", band.alias("faixa_atraso"), order.cast("int").alias("ordem_faixa"))
+            .agg(F.count(F.lit(1)).alias("linhas"), F.max(delay).alias("atraso_max_dias"))
+            .orderBy("loja", "ordem_faixa"))

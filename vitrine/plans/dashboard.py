@@ -113,6 +113,16 @@ def region_store_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.region_store_ranking(dashboard_rows(spark, data_dir))
 
 
+def fees_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment fees per store and method, with their share of gross."""
+    return metrics.fees_by_store(dashboard_rows(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per store by how many days after the sale they reached the landing table."""
+    return metrics.late_arrivals(dashboard_rows(spark, data_dir))
+
+
 def column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.column_bounds(treated_sales(spark, data_dir))
 
@@ -436,3 +446,24 @@ SELECT posicao, loja, vendas, 'R$ ' || format('{:,.0f}', faturamento) AS faturam
        'R$ ' || format('{:,.0f}', custo) AS custo, 'R$ ' || format('{:,.0f}', lucro) AS lucro,
        format('{:.1f}', margem_pct) || '%' AS margem
 FROM (""" + STORE_SCORECARD_SQL + ")"
+
+FEES_BY_STORE_SQL = _D + f"""
+SELECT loja, forma_pagamento, {_money_sum_sql('taxa_pagamento_pago')} AS taxa_total,
+       {_money_sum_sql('total_venda')} AS faturamento,
+       {_money_sum_sql('taxa_pagamento_pago')} / nullif({_money_sum_sql('total_venda')}, 0) * 100 AS percentual,
+       count(*) FILTER (WHERE taxa_pagamento_pago IS NULL) AS sem_taxa
+FROM dashboard GROUP BY loja, forma_pagamento"""
+
+LATE_ARRIVALS_SQL = _D + """,
+delays AS (
+    SELECT loja, date_diff('day', CAST(data_venda AS DATE), CAST(carregado_em AS DATE)) AS d
+    FROM dashboard WHERE data_venda IS NOT NULL
+)
+SELECT loja,
+       CASE WHEN d <= -1 THEN 'antes da venda' WHEN d = 0 THEN 'mesmo dia' WHEN d <= 7 THEN '1 a 7 dias'
+            WHEN d <= 30 THEN '8 a 30 dias' WHEN d <= 120 THEN '31 a 120 dias' ELSE 'mais de 120 dias' END
+           AS faixa_atraso,
+       CAST(CASE WHEN d <= -1 THEN 0 WHEN d = 0 THEN 1 WHEN d <= 7 THEN 2 WHEN d <= 30 THEN 3
+                 WHEN d <= 120 THEN 4 ELSE 5 END AS INTEGER) AS ordem_faixa,
+       count(*) AS linhas, CAST(max(d) AS INTEGER) AS atraso_max_dias
+FROM delays GROUP BY ALL"""
