@@ -57,6 +57,7 @@ CASES = [
     (d.dashboard_stores_job, d.DASHBOARD_STORES_JOB_SQL),
     (d.fees_by_store, d.FEES_BY_STORE_SQL),
     (d.late_arrivals, d.LATE_ARRIVALS_SQL),
+    (d.category_monthly_margin, d.CATEGORY_MONTHLY_MARGIN_SQL),
 ]
 
 

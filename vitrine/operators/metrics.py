@@ -95,28 +95,40 @@ def monthly_revenue(rows: DataFrame) -> DataFrame:
             .orderBy("mes"))
 
 
-def monthly_revenue_by_store(rows: DataFrame) -> DataFrame:
-    """Gross per store and calendar month over the global span, empty months as 0.
+def monthly_by(rows: DataFrame, key: str, sums: dict[str, str]) -> DataFrame:
+    """Money sums per ``key`` value and calendar month over the global span, empty months as 0.
 
-    The span comes from one row per store (the per-store first and last
-    sale), so the calendar of each store is exploded from that small table
-    and left-joined to the per-(store, month) sums.
+    ``sums`` maps output names to money columns.  The span comes from one row
+    per key value (its first and last sale), so each value's calendar is
+    exploded from that small table and left-joined to the per-(key, month)
+    sums.
     """
     dated = rows.where(F.col("data_venda").isNotNull())
-    per_cell = (dated.groupBy("loja", _month_end().alias("mes"))
-                .agg(money_sum(GROSS).alias("faturamento")))
-    stores = rows.groupBy("loja").agg(F.min("data_venda").alias("lo"), F.max("data_venda").alias("hi"))
-    every_store = Window.partitionBy()
-    calendar = (stores.select("loja", F.min("lo").over(every_store).alias("lo"),
-                              F.max("hi").over(every_store).alias("hi"))
+    per_cell = (dated.groupBy(key, _month_end().alias("mes"))
+                .agg(*[money_sum(c).alias(name) for name, c in sums.items()]))
+    values = rows.groupBy(key).agg(F.min("data_venda").alias("lo"), F.max("data_venda").alias("hi"))
+    every_value = Window.partitionBy()
+    calendar = (values.select(key, F.min("lo").over(every_value).alias("lo"),
+                              F.max("hi").over(every_value).alias("hi"))
                 .where(F.col("lo").isNotNull())
-                .select("loja", F.explode(F.sequence(F.trunc(F.to_date("lo"), "month"),
-                                                     F.trunc(F.to_date("hi"), "month"),
-                                                     F.expr("interval 1 month"))).alias("inicio"))
-                .select("loja", F.last_day("inicio").alias("mes")))
-    return (calendar.join(per_cell, ["loja", "mes"], "left")
-            .select("loja", "mes", F.coalesce("faturamento", F.lit(0.0)).alias("faturamento"))
-            .orderBy("loja", "mes"))
+                .select(key, F.explode(F.sequence(F.trunc(F.to_date("lo"), "month"),
+                                                  F.trunc(F.to_date("hi"), "month"),
+                                                  F.expr("interval 1 month"))).alias("inicio"))
+                .select(key, F.last_day("inicio").alias("mes")))
+    return (calendar.join(per_cell, [key, "mes"], "left")
+            .select(key, "mes", *[F.coalesce(name, F.lit(0.0)).alias(name) for name in sums])
+            .orderBy(key, "mes"))
+
+
+def monthly_revenue_by_store(rows: DataFrame) -> DataFrame:
+    """Gross per store and calendar month over the global span, empty months as 0."""
+    return monthly_by(rows, "loja", {"faturamento": GROSS})
+
+
+def category_monthly_margin(rows: DataFrame) -> DataFrame:
+    """Gross, cost, profit and margin per category and calendar month, empty months as 0."""
+    return (monthly_by(rows, "categoria", {"faturamento": GROSS, "custo": COST, "lucro": PROFIT})
+            .withColumn("margem_pct", _pct(F.col("lucro"), F.col("faturamento"))))
 
 
 def _ranked(grouped: DataFrame, measure: str, key: str, columns: list[str]) -> DataFrame:

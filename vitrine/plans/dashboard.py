@@ -113,6 +113,11 @@ def region_store_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.region_store_ranking(dashboard_rows(spark, data_dir))
 
 
+def category_monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross, cost, profit and margin per category and month, empty months as zero."""
+    return metrics.category_monthly_margin(dashboard_rows(spark, data_dir))
+
+
 def fees_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment fees per store and method, with their share of gross."""
     return metrics.fees_by_store(dashboard_rows(spark, data_dir))
@@ -467,3 +472,21 @@ SELECT loja,
                  WHEN d <= 120 THEN 4 ELSE 5 END AS INTEGER) AS ordem_faixa,
        count(*) AS linhas, CAST(max(d) AS INTEGER) AS atraso_max_dias
 FROM delays GROUP BY ALL"""
+
+CATEGORY_MONTHLY_MARGIN_SQL = _D + f""",
+per_cell AS (
+    SELECT categoria, last_day(data_venda) AS mes, {_money_sum_sql('total_venda')} AS faturamento,
+           {_money_sum_sql('custo_venda')} AS custo, {_money_sum_sql('lucro_venda')} AS lucro
+    FROM dashboard WHERE data_venda IS NOT NULL GROUP BY 1, 2
+),
+span AS (SELECT min(data_venda) AS lo, max(data_venda) AS hi FROM dashboard),
+calendar AS (
+    SELECT s.categoria, last_day(CAST(m AS DATE)) AS mes
+    FROM (SELECT DISTINCT categoria FROM dashboard) s, span b,
+         generate_series(date_trunc('month', b.lo), date_trunc('month', b.hi), INTERVAL 1 MONTH) g(m)
+    WHERE b.lo IS NOT NULL
+)
+SELECT c.categoria, c.mes, coalesce(p.faturamento, 0e0) AS faturamento, coalesce(p.custo, 0e0) AS custo,
+       coalesce(p.lucro, 0e0) AS lucro,
+       coalesce(p.lucro, 0e0) / nullif(coalesce(p.faturamento, 0e0), 0) * 100 AS margem_pct
+FROM calendar c LEFT JOIN per_cell p USING (categoria, mes)"""
