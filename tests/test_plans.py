@@ -33,3 +33,27 @@ def test_numbered_etl_has_no_single_partition_window_over_rows(spark, data_root)
     assert "Python" not in plan
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_b" in line for line in windows if "sum(_w)" in line)
+
+
+def test_stored_treated_table_prunes_months_and_pushes_filters(spark, data_root, tmp_path):
+    from vitrine.operators import filters, metrics
+    from vitrine.operators.cleaning import strip_dimensions
+    from vitrine.sources.tables import month_range, read_treated, write_treated
+    treated = sales.treated_sales(spark, data_dir(data_root, "sf0.001"))
+    path = str(tmp_path / "treated")
+    write_treated(strip_dimensions(treated), path)
+    stored = read_treated(spark, path)
+    selection = dict(categoria="Móveis", loja="Loja Sul", regiao="Sudeste",
+                     start="2023-11-01", end="2024-02-29")
+    chosen = filters.filter_multi(stored, **selection).where(month_range("2023-11-01", "2024-02-29"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(chosen)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "PartitionFilters: [isnotnull(mes_venda" in scan
+    assert "EqualTo(categoria" in scan and "EqualTo(loja" in scan
+    from_raw = metrics.selection_metrics(dashboard.selected_rows(strip_dimensions(treated), selection)).collect()
+    from_stored = metrics.selection_metrics(chosen).collect()
+    assert from_raw == from_stored

@@ -45,3 +45,31 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_weather_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """New weather points to classify (``clima_consulta``)."""
     return read_table(spark, data_dir, "clima_consulta", WEATHER_QUERY_SCHEMA)
+
+
+# Partition column of the stored treated table: first day of the sale month.
+SALE_MONTH = "mes_venda"
+
+
+def write_treated(treated: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store the treated table as Parquet partitioned by sale month.
+
+    Rows are clustered by month before writing, so each task writes few
+    files; rows without a valid date go to their own partition.  Date
+    filters on the stored table then prune whole months, and equality
+    filters on the dimensions are pushed into the Parquet scan.
+    """
+    (treated.withColumn(SALE_MONTH, F.trunc(F.to_date("data_venda"), "month"))
+     .repartition(SALE_MONTH)
+     .write.mode(mode).partitionBy(SALE_MONTH).parquet(path))
+
+
+def read_treated(spark: SparkSession, path: str) -> DataFrame:
+    """Read a treated table stored by :func:`write_treated` (with its month column)."""
+    return spark.read.parquet(path)
+
+
+def month_range(start, end):
+    """Partition predicate for sale months touching [start, end] (dates or 'yyyy-MM-dd' text)."""
+    return ((F.col(SALE_MONTH) >= F.trunc(F.lit(str(start)[:10]).cast("date"), "month"))
+            & (F.col(SALE_MONTH) <= F.trunc(F.lit(str(end)[:10]).cast("date"), "month")))
