@@ -92,3 +92,15 @@ def test_sparse_points_need_several_rings(spark):
     near = knn.nearest_neighbours(train, query, k=3, cell_size=5.0)
     got = {(r["_q0"], r["ordem"]): r["vizinho"] for r in near.collect()}
     assert got[(3.0, 1)] == 6 and got[(0.0, 1)] == 3
+
+
+def test_approximate_mode_answers_every_point_and_mostly_agrees(spark, data_root):
+    path = data_dir(data_root, "sf0.01")
+    train = read_weather(spark, path)
+    queries = read_weather_queries(spark, path)
+    exact = {r["consulta_id"]: r["previsao"] for r in knn.predict(train, queries, "consulta_id").collect()}
+    rough = {r["consulta_id"]: r["previsao"]
+             for r in knn.predict(train, queries, "consulta_id", exact=False).collect()}
+    assert set(rough) == set(exact) and set(rough.values()) <= {0, 1}
+    agree = sum(rough[q] == exact[q] for q in exact) / len(exact)
+    assert agree >= 0.8
