@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duckdb_result
 from vitrine.plans import dashboard as d
+from vitrine.plans import files as f
 from vitrine.plans import sales as s
 from vitrine.plans import beach as b
 from vitrine.plans import profile as p
@@ -58,6 +59,10 @@ CASES = [
     (d.fees_by_store, d.FEES_BY_STORE_SQL),
     (d.late_arrivals, d.LATE_ARRIVALS_SQL),
     (d.category_monthly_margin, d.CATEGORY_MONTHLY_MARGIN_SQL),
+    (d.dashboard_overview_job, d.DASHBOARD_OVERVIEW_JOB_SQL),
+    (f.dashboard_filters_job, d.DASHBOARD_FILTERS_JOB_SQL),
+    (f.treated_csv_roundtrip, f.TREATED_CSV_ROUNDTRIP_SQL),
+    (f.filtered_csv_export, f.FILTERED_CSV_EXPORT_SQL),
 ]
 
 

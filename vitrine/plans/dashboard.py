@@ -402,20 +402,20 @@ WHERE data_venda BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-06-
 FILTER_START_CATEGORY_SQL = _D + f"""
 SELECT row_id, data_venda, categoria FROM dashboard WHERE {_START_CATEGORY_WHERE}"""
 
-_SELECTION_WHERE = """categoria = 'Móveis' AND loja = 'Loja Sul' AND regiao = 'Sudeste'
+SELECTION_WHERE_SQL = """categoria = 'Móveis' AND loja = 'Loja Sul' AND regiao = 'Sudeste'
       AND data_venda BETWEEN TIMESTAMP '2023-11-01 00:00:00' AND TIMESTAMP '2024-02-29 00:00:00'"""
 
 FILTER_MULTI_SQL = _D + f"""
-SELECT row_id, data_venda, loja, categoria, regiao FROM dashboard WHERE {_SELECTION_WHERE}"""
+SELECT row_id, data_venda, loja, categoria, regiao FROM dashboard WHERE {SELECTION_WHERE_SQL}"""
 
 SELECTION_METRICS_SQL = _D + f"""
 SELECT count(*) AS registros, {_money_sum_sql('total_venda')} AS faturamento,
        {_money_sum_sql('lucro_venda')} AS lucro,
        {_money_sum_sql('total_venda')} / nullif(count(total_venda), 0) AS ticket_medio
-FROM dashboard WHERE {_SELECTION_WHERE}"""
+FROM dashboard WHERE {SELECTION_WHERE_SQL}"""
 
 SELECTION_VS_TOTAL_SQL = _D + f"""
-SELECT count(*) FILTER (WHERE {_SELECTION_WHERE}) AS selecionadas, count(*) AS total FROM dashboard"""
+SELECT count(*) FILTER (WHERE {SELECTION_WHERE_SQL}) AS selecionadas, count(*) AS total FROM dashboard"""
 
 PROFIT_BY_STORE_REPORT_SQL = """
 SELECT posicao, loja,
@@ -444,7 +444,7 @@ SELECT row_id, strftime(data_venda, '%d/%m/%Y') AS data_venda, cliente, loja, pr
        'R$ ' || format('{{:,.2f}}', custo_venda) AS custo_venda,
        'R$ ' || format('{{:,.2f}}', lucro_venda) AS lucro_venda,
        forma_pagamento, cidade, estado, regiao
-FROM dashboard WHERE {_SELECTION_WHERE}"""
+FROM dashboard WHERE {SELECTION_WHERE_SQL}"""
 
 DASHBOARD_STORES_JOB_SQL = """
 SELECT posicao, loja, vendas, 'R$ ' || format('{:,.0f}', faturamento) AS faturamento,
@@ -490,3 +490,34 @@ SELECT c.categoria, c.mes, coalesce(p.faturamento, 0e0) AS faturamento, coalesce
        coalesce(p.lucro, 0e0) AS lucro,
        coalesce(p.lucro, 0e0) / nullif(coalesce(p.faturamento, 0e0), 0) * 100 AS margem_pct
 FROM calendar c LEFT JOIN per_cell p USING (categoria, mes)"""
+
+DASHBOARD_OVERVIEW_JOB_SQL = _D + f""",
+kpis AS (
+    SELECT {_money_sum_sql('lucro_venda')} AS lucro_total, {_money_sum_sql('total_venda')} AS faturamento_total,
+           count(*) AS vendas, {_YEARS_SQL}
+    FROM dashboard
+),
+cards AS (
+    SELECT *, {_CHANGE_SQL}, lucro_total / nullif(faturamento_total, 0) * 100 AS margem FROM kpis
+)
+SELECT 'R$ ' || format('{{:.0f}}', lucro_total / 1000) || 'K' AS lucro_card,
+       CASE WHEN variacao_pct >= 0 THEN '▲ ' ELSE '▼ ' END || format('{{:.0f}}', abs(variacao_pct))
+           || '% vs 2023' AS variacao_card,
+       '▲ ' || format('{{:.0f}}', margem) || '%' AS margem_card,
+       format('{{:,}}', vendas) AS vendas_card
+FROM cards"""
+
+DASHBOARD_FILTERS_JOB_SQL = _D + f""",
+stats AS (
+    SELECT count(*) FILTER (WHERE {SELECTION_WHERE_SQL}) AS registros,
+           {_money_sum_sql(f'CASE WHEN {SELECTION_WHERE_SQL} THEN total_venda END')} AS faturamento,
+           {_money_sum_sql(f'CASE WHEN {SELECTION_WHERE_SQL} THEN lucro_venda END')} AS lucro,
+           {_money_sum_sql(f'CASE WHEN {SELECTION_WHERE_SQL} THEN total_venda END')}
+               / nullif(count(CASE WHEN {SELECTION_WHERE_SQL} THEN total_venda END), 0) AS ticket_medio,
+           count(*) AS total
+    FROM dashboard
+)
+SELECT format('{{:,}}', registros) AS registros, 'R$ ' || format('{{:,.0f}}', faturamento) AS faturamento,
+       'R$ ' || format('{{:,.0f}}', lucro) AS lucro, 'R$ ' || format('{{:,.2f}}', ticket_medio) AS ticket_medio,
+       'Exibindo ' || format('{{:,}}', registros) || ' de ' || format('{{:,}}', total) || ' registros.' AS legenda
+FROM stats"""

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans.dashboard import SELECTION, filters_page, selected_rows
-from vitrine.plans.sales import dashboard_rows, treated_sales
+from vitrine.plans.dashboard import SELECTION, SELECTION_WHERE_SQL, filters_page, selected_rows
+from vitrine.plans.sales import DASHBOARD_SQL, dashboard_rows, treated_sales
 from vitrine.session import fresh_folder
 from vitrine.sources import csv
 
@@ -34,3 +34,11 @@ def dashboard_filters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     page = filters_page(dashboard_rows(spark, data_dir))
     csv.write_selection_csv(page["export"], fresh_folder(spark, "selection-csv"))
     return page["cards"]
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above read back.
+
+TREATED_CSV_ROUNDTRIP_SQL = DASHBOARD_SQL + "\nSELECT * FROM dashboard"
+
+FILTERED_CSV_EXPORT_SQL = DASHBOARD_SQL + f"""
+SELECT * EXCLUDE (row_id) FROM dashboard WHERE {SELECTION_WHERE_SQL}"""
