@@ -35,7 +35,7 @@ def test_hot_group_of_copies_is_split_and_stays_adjacent(spark):
     normal = [(k, f"row {k}") for k in range(0, 2000) if k != 50]
     hot = [(50, "hot copy")] * 1000
     df = spark.createDataFrame(normal + hot, "k long, v string").repartition(7)
-    plan = plan_ranges(df, "k", rows_per_bucket=200, max_buckets=64, accuracy=10_000)
+    plan = plan_ranges(df, "k", rows_per_bucket=200, max_buckets=64)
     assert 50 in plan.hot
     numbered = number_rows(df, "k", rows_per_bucket=200, max_buckets=64)
     rows = numbered.orderBy("row_id").collect()
@@ -70,7 +70,7 @@ def test_empty_input_numbers_nothing(spark):
 
 def test_fine_buckets_split_each_quantile_range(spark, data_root):
     raw = read_raw_sales(spark, data_dir(data_root, "sf0.01")).select("venda_id", "regiao")
-    plan = plan_ranges(raw, "venda_id", rows_per_bucket=50, max_buckets=32, accuracy=10_000)
+    plan = plan_ranges(raw, "venda_id", rows_per_bucket=50, max_buckets=32)
     assert plan.fine > 1
     sizes = plan.with_bucket(raw, "venda_id", "b").groupBy("b").count().collect()
     assert len(sizes) > 32 * 4

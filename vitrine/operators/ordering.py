@@ -4,8 +4,9 @@
 through a single task.  The helpers here number rows in three distributed
 steps instead:
 
-1. One aggregate over the sort key gives the row count, its extremes and a
-   grid of approximate quantiles.  Quantiles become coarse range bounds, and
+1. One aggregate over the sort key gives the row count and its extremes,
+   and a bounded random sample (about 20,000 keys) gives a grid of
+   approximate quantiles.  Quantiles become coarse range bounds, and
    each coarse range is cut into equal-width sub-ranges, so the number of
    buckets grows with the data while each holds about ``rows_per_bucket``
    rows.  A key so frequent that it fills several grid cells is a *hot key*.
@@ -72,7 +73,8 @@ class RangePlan:
     a binary search (Spark ML's ``Bucketizer``).  Each coarse bucket is cut
     again into ``fine`` equal-width sub-ranges starting at ``lows[i]`` with
     width ``widths[i]``, so the bucket count grows with the data (coarse x
-    fine) while the driver holds at most ``2 x max_buckets`` values.
+    fine) while the driver holds at most ``2 x max_buckets`` values (after
+    reading a bounded sample to find them).
     ``hot`` maps keys that fill several quantile cells to their row estimate.
     """
 
@@ -122,20 +124,39 @@ class RangePlan:
         return coarse * self.fine + min(self.fine - 1, max(0, step))
 
 
+def sample_grid(df: DataFrame, column: str, count: int, cells: int, sample_size: int,
+                seed: int = 17) -> list:
+    """``cells - 1`` evenly spaced quantiles of ``column`` from a bounded random sample.
+
+    Only about ``sample_size`` values reach the driver, whatever the table
+    size; a global quantile sketch would instead merge one sketch per task
+    in a single task.  NULL and NaN values are left out.
+    """
+    if count == 0:
+        return []
+    fraction = min(1.0, 1.5 * sample_size / count)
+    picked = df.select(column).where(F.col(column).isNotNull())
+    if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
+        picked = picked.where(~F.isnan(column))
+    values = sorted(r[0] for r in (picked.sample(fraction=fraction, seed=seed) if fraction < 1.0 else picked)
+                    .limit(2 * sample_size).collect())
+    if not values:
+        return []
+    return [values[min(len(values) - 1, (i * len(values)) // cells)] for i in range(1, cells)]
+
+
 def plan_ranges(df: DataFrame, key: str, rows_per_bucket: int, max_buckets: int,
-                accuracy: int, max_fine: int = 4096) -> RangePlan:
-    """Plan the buckets of ``key`` from one aggregate (row count, extremes, quantile grid).
+                sample_size: int = 20_000, max_fine: int = 4096) -> RangePlan:
+    """Plan the buckets of ``key``: one aggregate (count, extremes) and a bounded sample.
 
     ``max_buckets`` is the size of the quantile grid (coarse buckets) and
     ``max_fine`` the most sub-ranges per coarse bucket, so there are at most
     ``max_buckets x max_fine`` buckets of about ``rows_per_bucket`` rows.
     """
-    probs = [i / max_buckets for i in range(1, max_buckets)]
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi"),
-                 F.percentile_approx(F.col(key), probs, accuracy).alias("q")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     integral = isinstance(df.schema[key].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-    n, grid = row["n"], [v for v in (row["q"] or []) if v is not None and not (
-        isinstance(v, float) and math.isnan(v))]
+    n = row["n"]
+    grid = sample_grid(df, key, n, max_buckets, sample_size)
     if n == 0 or not grid:
         return RangePlan([], [], [], 1, {}, integral)
     hot = {}
@@ -207,7 +228,7 @@ def row_hashes(df: DataFrame, order_col: str) -> DataFrame:
 def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
                 tie_cols: Sequence[str] | None = None, where: Column | None = None,
                 rows_per_bucket: int = 1_000_000, max_buckets: int = 256,
-                accuracy: int = 10_000, max_fine: int = 4096) -> DataFrame:
+                sample_size: int = 20_000, max_fine: int = 4096) -> DataFrame:
     """Number rows 0..n-1 in ascending ``order_col``; ``id_col`` comes first.
 
     ``order_col`` must be numeric (it is range-bucketed by its quantiles).
@@ -234,7 +255,7 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
     carried = "_h1" in cols and "_h2" in cols
     others = [c for c in cols if c not in (order_col, "_h1", "_h2")]
     key = F.col(order_col)
-    plan = plan_ranges(df, order_col, rows_per_bucket, max_buckets, accuracy, max_fine)
+    plan = plan_ranges(df, order_col, rows_per_bucket, max_buckets, sample_size, max_fine)
     is_hot = F.coalesce(key.isin(list(plan.hot)), F.lit(False)) if plan.hot else F.lit(False)
     tie_hashes = [F.col("_h1"), F.col("_h2")] if carried else _hash_pair([F.col(c) for c in others])
     hashes = [tie_hashes[0].alias("_h1"), tie_hashes[1].alias("_h2")]

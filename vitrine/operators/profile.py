@@ -84,11 +84,13 @@ def _assemble(spark: SparkSession, measures, moments: DataFrame, quartiles: Data
 
 
 def describe_approx(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASURES,
-                    accuracy: int = 10_000) -> DataFrame:
+                    accuracy: int = 1_000) -> DataFrame:
     """count, mean, std, min, max exact; quartiles from a mergeable quantile sketch.
 
     ``percentile_approx`` keeps a bounded sketch per task, so the rank error of
-    each quartile is at most count / accuracy.
+    each quartile is at most count / accuracy (0.1 % by default, well inside
+    the 1 % this report promises); a small accuracy keeps the sketches that
+    are merged per measure small.
     """
     values = measure_values(treated, measures)
     q = F.percentile_approx("v", list(QUARTILES), accuracy)
@@ -98,31 +100,40 @@ def describe_approx(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEAS
 
 
 def describe_exact(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASURES,
-                   max_buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
+                   max_buckets: int = 256, sample_size: int = 20_000) -> DataFrame:
     """Summary statistics with exact, linearly interpolated quartiles.
 
     Exact order statistics without sorting all values in one task: the values
-    of each measure are range-bucketed by its quantile grid (a binary search,
-    Spark ML's ``Bucketizer``), reduced to distinct values with counts (a very
-    common value, such as a zero fee, becomes one row), and each distinct
-    value gets its cumulative count from bucket offsets plus a running sum
-    inside its bucket.  The rows holding the wanted ranks are then picked by
-    a join with a table of at most 3 x 2 ranks per measure.
+    of each measure are range-bucketed by a quantile grid read from a bounded
+    sample (a binary search, Spark ML's ``Bucketizer``), reduced to distinct
+    values with counts (a very common value, such as a zero fee, becomes one
+    row), and each distinct value gets its cumulative count from bucket
+    offsets plus a running sum inside its bucket.  The rows holding the
+    wanted ranks are then picked by a join with a table of at most
+    3 x 2 ranks per measure.
     """
     spark = treated.sparkSession
     values = measure_values(treated, measures)
-    probs = [i / max_buckets for i in range(1, max_buckets)]
-    # One aggregate gives both the exact moments and the quantile grid that
-    # plans the buckets; the driver receives one small row per measure.
+    # One aggregate of small partial states gives the exact moments; the driver
+    # receives one row per measure, then a bounded sample for the bucket grid.
     plan = {r["medida"]: r for r in (
         values.groupBy("medida")
         .agg(F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-             F.min("v").alias("min"), F.max("v").alias("max"),
-             F.percentile_approx("v", probs, accuracy).alias("grid"))
+             F.min("v").alias("min"), F.max("v").alias("max"))
         .collect())}
     moments = spark.createDataFrame(
         [(m, r["n"], r["mean"], r["std"], r["min"], r["max"]) for m, r in plan.items()],
         "medida string, count bigint, mean double, std double, min double, max double")
+    total = sum(r["n"] for r in plan.values())
+    fraction = min(1.0, 1.5 * sample_size * max(len(plan), 1) / max(total, 1))
+    sampled = values.sample(fraction=fraction, seed=17) if fraction < 1.0 else values
+    by_measure: dict[str, list] = {m: [] for m in measures}
+    for r in sampled.where(~F.isnan("v")).limit(3 * sample_size * len(measures)).collect():
+        by_measure[r["medida"]].append(r["v"])
+    grids = {}
+    for m, vs in by_measure.items():
+        vs.sort()
+        grids[m] = [vs[min(len(vs) - 1, (i * len(vs)) // max_buckets)] for i in range(1, max_buckets)] if vs else []
     ranks = []
     for medida, row in plan.items():
         n = row["n"]
@@ -133,7 +144,7 @@ def describe_exact(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASU
 
     splits = []
     for m in measures:
-        grid = sorted({g for g in (plan[m]["grid"] if m in plan else None) or [] if not math.isnan(g)})
+        grid = sorted(set(grids[m]))
         splits.append([float("-inf"), *(grid or [0.0]), float("inf")])
     wide = treated.select(*[F.col(m).cast("double").alias(m) for m in measures])
     bucketed = Bucketizer(splitsArray=splits, inputCols=list(measures),
