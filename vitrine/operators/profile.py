@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,14 +48,14 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
 
 
 def preview_head(df: DataFrame, order_col: str = "venda_id", n: int = 10) -> DataFrame:
-    """The first n rows in load order, numbered 1..n (a per-task top-n, no full sort)."""
-    first = df.orderBy(F.col(order_col)).limit(n)
-    return rank_rows_small(first, order_col).select("posicao", *df.columns)
-
+    """The first n rows in load order, numbered 1..n.
 
-def rank_rows_small(df: DataFrame, order_col: str) -> DataFrame:
-    from pyspark.sql import Window
-    return df.withColumn("posicao", F.row_number().over(Window.orderBy(order_col)).cast("int"))
+    Planned as a per-task top-n (``TakeOrderedAndProject``); the numbering
+    window then runs over those n rows only.
+    """
+    first = df.orderBy(F.col(order_col)).limit(n)
+    return (first.withColumn("posicao", F.row_number().over(Window.orderBy(order_col)).cast("int"))
+            .select("posicao", *df.columns))
 
 
 def measure_values(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASURES) -> DataFrame:
