@@ -16,14 +16,17 @@ TEST_PERCENT = 30
 
 
 def feature_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather row's id, features [temperatura, umidade] as unscaled doubles, and label."""
     return knn.feature_label_table(read_weather(spark, data_dir))
 
 
 def split_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather rows with their hold-out set ('teste' or 'treino'), seed 42, 30 % test."""
     return knn.holdout_split(read_weather(spark, data_dir), SEED, TEST_PERCENT)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather row's hold-out set: the first ceil(30 %) rows in md5('42:' + id) order are 'teste'."""
     return split_weather(spark, data_dir).select("medicao_id", "conjunto")
 
 
@@ -35,6 +38,7 @@ def _parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest training rows of every test row, with distance and label."""
     train, test = _parts(spark, data_dir)
     near = knn.nearest_neighbours(train, test, K)
     return (knn.neighbours_of_rows(test, near, "medicao_id")
@@ -42,12 +46,14 @@ def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and predicted label of every test row (3-NN majority vote, ties to the smaller label)."""
     train, test = _parts(spark, data_dir)
     predicted = knn.predict(train, test, "medicao_id", K)
     return test.select("medicao_id", "alvo").join(predicted, "medicao_id")
 
 
 def accuracy_of(predictions: DataFrame) -> DataFrame:
+    """Test rows, correct predictions and their share, in one aggregate."""
     return predictions.agg(
         F.count(F.lit(1)).alias("teste"),
         F.count_if(F.col("previsao") == F.col("alvo")).alias("acertos"),
@@ -55,6 +61,7 @@ def accuracy_of(predictions: DataFrame) -> DataFrame:
 
 
 def knn_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy as a fraction and as a percentage with two places."""
     return accuracy_of(knn_predict(spark, data_dir)).select(
         "acuracia", percent_text(F.col("acuracia") * 100, 2).alias("acuracia_pct_fmt"))
 

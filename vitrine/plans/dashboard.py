@@ -41,75 +41,93 @@ def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total profit, total gross and number of dashboard rows."""
     return metrics.kpi_totals(dashboard_rows(spark, data_dir))
 
 
 def kpi_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total profit over total gross, in percent."""
     return metrics.kpi_margin(dashboard_rows(spark, data_dir))
 
 
 def kpi_yoy_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit of the base and current years and the percentage change."""
     return metrics.kpi_yoy_profit(dashboard_rows(spark, data_dir), BASE_YEAR, CURRENT_YEAR)
 
 
 def yoy_profit_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: profit of the base and current years and the percentage change."""
     return metrics.yoy_profit_by_store(dashboard_rows(spark, data_dir), BASE_YEAR, CURRENT_YEAR)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross per calendar month over the whole span, empty months as zero."""
     return metrics.monthly_revenue(dashboard_rows(spark, data_dir))
 
 
 def monthly_revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross per store and calendar month over the whole span, empty months as zero."""
     return metrics.monthly_revenue_by_store(dashboard_rows(spark, data_dir))
 
 
 def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly series with 'Jan/2023' and 'Jan/23' labels and whole-real money text."""
     return reports.monthly_revenue_report(monthly_revenue(spark, data_dir))
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross of every product, ranked."""
     return metrics.revenue_by_product(dashboard_rows(spark, data_dir))
 
 
 def top_products_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight products with the highest gross."""
     return metrics.top_products_gross(dashboard_rows(spark, data_dir))
 
 
 def top_products_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight products with the highest revenue net of tax (untrimmed names)."""
     return metrics.top_products_net(treated_sales(spark, data_dir))
 
 
 def top_products_net_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top eight by net revenue with Brazilian currency text."""
     return brl_column(top_products_net(spark, data_dir), "faturamento", "faturamento_fmt",
                       ["posicao", "produto"])
 
 
 def profit_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per untrimmed store text, ranked."""
     return metrics.profit_by_store(treated_sales(spark, data_dir))
 
 
 def profit_by_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per store with Brazilian currency text."""
     return brl_column(profit_by_store(spark, data_dir), "lucro", "lucro_fmt", ["posicao", "loja"])
 
 
 def payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per untrimmed payment text, most frequent first."""
     return metrics.payment_counts(treated_sales(spark, data_dir))
 
 
 def payment_count_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment method's percentage of all transactions."""
     return metrics.payment_count_share(treated_sales(spark, data_dir))
 
 
 def payment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross per trimmed payment method and its percentage of all gross."""
     return metrics.payment_revenue_share(dashboard_rows(spark, data_dir))
 
 
 def category_cost_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: gross, cost, profit and margin, ranked by gross."""
     return metrics.category_cost_profit(dashboard_rows(spark, data_dir))
 
 
 def region_store_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores ranked by profit within each region."""
     return metrics.region_store_ranking(dashboard_rows(spark, data_dir))
 
 
@@ -129,22 +147,27 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest sale dates and the largest gross, as filter bounds."""
     return metrics.column_bounds(treated_sales(spark, data_dir))
 
 
 def distinct_sorted_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct categories, stores and regions in code-point order, as filter options."""
     return metrics.distinct_sorted_dimensions(dashboard_rows(spark, data_dir))
 
 
 def product_summary_for(rows: DataFrame, start=OVERVIEW_START, categoria=OVERVIEW_CATEGORY) -> DataFrame:
+    """Units, gross and profit per product of the rows from ``start`` in ``categoria``."""
     return metrics.product_summary(filters.filter_start_category(rows, start, categoria))
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, gross and profit per product from the overview's start date and category."""
     return product_summary_for(dashboard_rows(spark, data_dir))
 
 
 def product_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview's product summary with whole-real money text."""
     return reports.product_summary_report(product_summary(spark, data_dir))
 
 
@@ -153,41 +176,49 @@ def _every_row_or(predicate):
 
 
 def filter_optional_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """row_id and category of the rows in the chosen category."""
     chosen = _every_row_or(filters.equals_choice("categoria", EQUALS_CATEGORY))
     return selected_dashboard_rows(spark, data_dir, chosen).select("row_id", "categoria")
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """row_id and date of the rows between two inclusive midnights."""
     chosen = _every_row_or(filters.between_midnights("data_venda", RANGE_START, RANGE_END))
     return selected_dashboard_rows(spark, data_dir, chosen).select("row_id", "data_venda")
 
 
 def filter_start_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows from the start date to the latest sale date in the chosen category."""
     chosen = filters.start_category_predicate(dashboard_rows(spark, data_dir), OVERVIEW_START,
                                               OVERVIEW_CATEGORY)
     return selected_dashboard_rows(spark, data_dir, chosen).select("row_id", "data_venda", "categoria")
 
 
 def selected_rows(rows: DataFrame, selection: dict = SELECTION) -> DataFrame:
+    """The filters-page selection of ``rows``."""
     return filters.filter_multi(rows, **selection)
 
 
 def filter_multi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """row_id, date, store, category and region of the filters-page selection."""
     chosen = filters.selection_predicate(**SELECTION)
     return (selected_dashboard_rows(spark, data_dir, chosen)
             .select("row_id", "data_venda", "loja", "categoria", "regiao"))
 
 
 def selection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, gross, profit and average ticket of the filters-page selection."""
     return metrics.selection_metrics(selected_rows(dashboard_rows(spark, data_dir)))
 
 
 def selection_vs_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected rows against all dashboard rows, in one pass."""
     return metrics.selection_vs_total(dashboard_rows(spark, data_dir),
                                       filters.selection_predicate(**SELECTION))
 
 
 def report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filters-page detail table: fourteen display columns plus row_id."""
     chosen = filters.selection_predicate(**SELECTION)
     return reports.detail_table(selected_dashboard_rows(spark, data_dir, chosen))
 

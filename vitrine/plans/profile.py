@@ -11,18 +11,22 @@ from vitrine.sources.tables import read_raw_sales
 
 
 def preview_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten raw records in venda_id order, numbered 1..10."""
     return profile.preview_head(read_raw_sales(spark, data_dir))
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows repeating an earlier row in every column, and all rows."""
     return profile.duplicate_row_count(read_raw_sales(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles and max of the treated money columns."""
     return profile.describe_exact(treated_sales(spark, data_dir))
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As describe_numeric with quartiles from a mergeable sketch."""
     return profile.describe_approx(treated_sales(spark, data_dir))
 
 

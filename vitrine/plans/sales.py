@@ -185,6 +185,7 @@ treated AS (
 
 
 def strip_sql(column: str) -> str:
+    """DuckDB expression trimming Unicode white space off ``column``, NULL as 'nan'."""
     return f"coalesce(regexp_replace({column}, '^{_WHITE_SPACE_SQL}+|{_WHITE_SPACE_SQL}+$', '', 'g'), 'nan')"
 
 

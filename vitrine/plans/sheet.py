@@ -13,26 +13,32 @@ TOTAL_STORE = "Loja A"
 
 
 def revenue_by_store_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sheet sales per non-null store label."""
     return sheet.revenue_by_store_sheet(read_sheet(spark, data_dir))
 
 
 def store_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store label's percentage of all sheet sales."""
     return sheet.store_share(read_sheet(spark, data_dir))
 
 
 def distinct_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store labels in order of first appearance."""
     return sheet.distinct_first_seen(read_sheet(spark, data_dir))
 
 
 def sheet_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen store's sheet rows in entry order."""
     return sheet.sheet_store_rows(read_sheet(spark, data_dir), CHOSEN_STORE)
 
 
 def store_total_having(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total row of one store, filtered after the aggregation."""
     return sheet.store_total_having(read_sheet(spark, data_dir), TOTAL_STORE)
 
 
 def sheet_sales_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest single entry and the chart limit (+500)."""
     return sheet.sheet_sales_max(read_sheet(spark, data_dir))
 
 
