@@ -59,6 +59,7 @@ CASES = [
     (d.fees_by_store, d.FEES_BY_STORE_SQL),
     (d.late_arrivals, d.LATE_ARRIVALS_SQL),
     (d.category_monthly_margin, d.CATEGORY_MONTHLY_MARGIN_SQL),
+    (d.store_customer_mix, d.STORE_CUSTOMER_MIX_SQL),
     (d.dashboard_overview_job, d.DASHBOARD_OVERVIEW_JOB_SQL),
     (f.dashboard_filters_job, d.DASHBOARD_FILTERS_JOB_SQL),
     (f.treated_csv_roundtrip, f.TREATED_CSV_ROUNDTRIP_SQL),

@@ -323,3 +323,28 @@ def late_arrivals(rows: DataFrame) -> DataFrame:
             .groupBy("loja", band.alias("faixa_atraso"), order.cast("int").alias("ordem_faixa"))
             .agg(F.count(F.lit(1)).alias("linhas"), F.max(delay).alias("atraso_max_dias"))
             .orderBy("loja", "ordem_faixa"))
+
+
+# The anonymous walk-in customer of the sales records.
+WALK_IN_CUSTOMER = "Consumidor Final"
+
+
+def store_customer_mix(rows: DataFrame, walk_in: str = WALK_IN_CUSTOMER) -> DataFrame:
+    """Per store: sales to the anonymous walk-in customer against named customers.
+
+    vendas_anonimas, vendas_identificadas and sem_cliente count rows whose
+    customer is the walk-in text (exactly), any other text, or missing;
+    faturamento_anonimo and faturamento_total are gross sums, and
+    percentual_anonimo the walk-in share of gross (NULL on zero gross).
+    One aggregate: the walk-in customer, a tenth of all rows, is a column of
+    counts, never a group.
+    """
+    anonymous = F.coalesce(F.col("cliente") == F.lit(walk_in), F.lit(False))
+    return (rows.groupBy("loja")
+            .agg(F.count_if(anonymous).alias("vendas_anonimas"),
+                 F.count_if(F.col("cliente").isNotNull() & ~anonymous).alias("vendas_identificadas"),
+                 F.count_if(F.col("cliente").isNull()).alias("sem_cliente"),
+                 money_sum(F.when(anonymous, F.col(GROSS))).alias("faturamento_anonimo"),
+                 money_sum(GROSS).alias("faturamento_total"))
+            .withColumn("percentual_anonimo", _pct(F.col("faturamento_anonimo"), F.col("faturamento_total")))
+            .orderBy("loja"))

@@ -136,6 +136,11 @@ def category_monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.category_monthly_margin(dashboard_rows(spark, data_dir))
 
 
+def store_customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: walk-in against named-customer sales, counts and gross, with the walk-in share."""
+    return metrics.store_customer_mix(dashboard_rows(spark, data_dir))
+
+
 def fees_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment fees per store and method, with their share of gross."""
     return metrics.fees_by_store(dashboard_rows(spark, data_dir))
@@ -552,3 +557,14 @@ SELECT format('{{:,}}', registros) AS registros, 'R$ ' || format('{{:,.0f}}', fa
        'R$ ' || format('{{:,.0f}}', lucro) AS lucro, 'R$ ' || format('{{:,.2f}}', ticket_medio) AS ticket_medio,
        'Exibindo ' || format('{{:,}}', registros) || ' de ' || format('{{:,}}', total) || ' registros.' AS legenda
 FROM stats"""
+
+STORE_CUSTOMER_MIX_SQL = _D + f"""
+SELECT loja,
+       count(*) FILTER (WHERE cliente = 'Consumidor Final') AS vendas_anonimas,
+       count(*) FILTER (WHERE cliente IS NOT NULL AND cliente <> 'Consumidor Final') AS vendas_identificadas,
+       count(*) FILTER (WHERE cliente IS NULL) AS sem_cliente,
+       {_money_sum_sql("CASE WHEN cliente = 'Consumidor Final' THEN total_venda END")} AS faturamento_anonimo,
+       {_money_sum_sql('total_venda')} AS faturamento_total,
+       {_money_sum_sql("CASE WHEN cliente = 'Consumidor Final' THEN total_venda END")}
+           / nullif({_money_sum_sql('total_venda')}, 0) * 100 AS percentual_anonimo
+FROM dashboard GROUP BY loja"""
