@@ -60,6 +60,7 @@ CASES = [
     (d.late_arrivals, d.LATE_ARRIVALS_SQL),
     (d.category_monthly_margin, d.CATEGORY_MONTHLY_MARGIN_SQL),
     (d.store_customer_mix, d.STORE_CUSTOMER_MIX_SQL),
+    (d.payment_method_monthly, d.PAYMENT_METHOD_MONTHLY_SQL),
     (d.dashboard_overview_job, d.DASHBOARD_OVERVIEW_JOB_SQL),
     (f.dashboard_filters_job, d.DASHBOARD_FILTERS_JOB_SQL),
     (f.treated_csv_roundtrip, f.TREATED_CSV_ROUNDTRIP_SQL),

@@ -95,17 +95,19 @@ def monthly_revenue(rows: DataFrame) -> DataFrame:
             .orderBy("mes"))
 
 
-def monthly_by(rows: DataFrame, key: str, sums: dict[str, str]) -> DataFrame:
+def monthly_by(rows: DataFrame, key: str, sums: dict[str, str],
+               counts: tuple[str, ...] = ()) -> DataFrame:
     """Money sums per ``key`` value and calendar month over the global span, empty months as 0.
 
-    ``sums`` maps output names to money columns.  The span comes from one row
-    per key value (its first and last sale), so each value's calendar is
-    exploded from that small table and left-joined to the per-(key, month)
-    sums.
+    ``sums`` maps output names to money columns; each name in ``counts`` gets
+    the number of dated rows.  The span comes from one row per key value (its
+    first and last sale), so each value's calendar is exploded from that small
+    table and left-joined to the per-(key, month) sums.
     """
     dated = rows.where(F.col("data_venda").isNotNull())
     per_cell = (dated.groupBy(key, _month_end().alias("mes"))
-                .agg(*[money_sum(c).alias(name) for name, c in sums.items()]))
+                .agg(*[money_sum(c).alias(name) for name, c in sums.items()],
+                     *[F.count(F.lit(1)).alias(name) for name in counts]))
     values = rows.groupBy(key).agg(F.min("data_venda").alias("lo"), F.max("data_venda").alias("hi"))
     every_value = Window.partitionBy()
     calendar = (values.select(key, F.min("lo").over(every_value).alias("lo"),
@@ -116,7 +118,8 @@ def monthly_by(rows: DataFrame, key: str, sums: dict[str, str]) -> DataFrame:
                                                   F.expr("interval 1 month"))).alias("inicio"))
                 .select(key, F.last_day("inicio").alias("mes")))
     return (calendar.join(per_cell, [key, "mes"], "left")
-            .select(key, "mes", *[F.coalesce(name, F.lit(0.0)).alias(name) for name in sums])
+            .select(key, "mes", *[F.coalesce(name, F.lit(0.0)).alias(name) for name in sums],
+                    *[F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in counts])
             .orderBy(key, "mes"))
 
 
@@ -348,3 +351,8 @@ def store_customer_mix(rows: DataFrame, walk_in: str = WALK_IN_CUSTOMER) -> Data
                  money_sum(GROSS).alias("faturamento_total"))
             .withColumn("percentual_anonimo", _pct(F.col("faturamento_anonimo"), F.col("faturamento_total")))
             .orderBy("loja"))
+
+
+def payment_method_monthly(rows: DataFrame) -> DataFrame:
+    """Gross and dated rows per payment method and calendar month, empty months as 0."""
+    return monthly_by(rows, "forma_pagamento", {"faturamento": GROSS}, counts=("vendas",))

@@ -136,6 +136,11 @@ def category_monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.category_monthly_margin(dashboard_rows(spark, data_dir))
 
 
+def payment_method_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and rows per trimmed payment method and month, empty months as zero."""
+    return metrics.payment_method_monthly(dashboard_rows(spark, data_dir))
+
+
 def store_customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: walk-in against named-customer sales, counts and gross, with the walk-in share."""
     return metrics.store_customer_mix(dashboard_rows(spark, data_dir))
@@ -568,3 +573,20 @@ SELECT loja,
        {_money_sum_sql("CASE WHEN cliente = 'Consumidor Final' THEN total_venda END")}
            / nullif({_money_sum_sql('total_venda')}, 0) * 100 AS percentual_anonimo
 FROM dashboard GROUP BY loja"""
+
+PAYMENT_METHOD_MONTHLY_SQL = _D + f""",
+per_cell AS (
+    SELECT forma_pagamento, last_day(data_venda) AS mes, {_money_sum_sql('total_venda')} AS faturamento,
+           count(*) AS vendas
+    FROM dashboard WHERE data_venda IS NOT NULL GROUP BY 1, 2
+),
+span AS (SELECT min(data_venda) AS lo, max(data_venda) AS hi FROM dashboard),
+calendar AS (
+    SELECT s.forma_pagamento, last_day(CAST(m AS DATE)) AS mes
+    FROM (SELECT DISTINCT forma_pagamento FROM dashboard) s, span b,
+         generate_series(date_trunc('month', b.lo), date_trunc('month', b.hi), INTERVAL 1 MONTH) g(m)
+    WHERE b.lo IS NOT NULL
+)
+SELECT c.forma_pagamento, c.mes, coalesce(p.faturamento, 0e0) AS faturamento,
+       CAST(coalesce(p.vendas, 0) AS BIGINT) AS vendas
+FROM calendar c LEFT JOIN per_cell p USING (forma_pagamento, mes)"""
