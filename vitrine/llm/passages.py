@@ -28,10 +28,12 @@ from vitrine.llm.common import read_table
 
 ANCHOR = 20
 #: Each part of the key space serves about this many bytes of text.
-BYTES_PER_PART = 32 << 20
+BYTES_PER_PART = 8 << 20
+#: Texts are hashed together in stretches of about this many bytes, each byte of which needs about 100 in memory.
+STRETCH = 1 << 20
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
-#: The low bits that hold a position while anchors are chosen; texts are joined up to this many bytes.
-PLACE_BITS = 24
+#: The low bits that hold a position in a stretch while anchors are chosen.
+PLACE_BITS = 22
 
 
 def _run_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -54,7 +56,7 @@ def _run_hashes(data: np.ndarray, length: int) -> np.ndarray:
 class Anchors:
     """The anchors of a batch of texts laid end to end: key, text number, and the runs from ``first`` to ``last``."""
 
-    def __init__(self, texts: list[bytes], least: int) -> None:
+    def __init__(self, texts: list, least: int) -> None:
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([len(t) for t in texts])
         self.begins = self.ends - [len(t) for t in texts]
@@ -119,17 +121,25 @@ class SuffixLevels:
         return low, high
 
 
-def _batches(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """Row offsets and texts of stretches that fit the position bits; a longer text stands alone."""
-    texts, size, start = [], 0, 0
-    for i, text in enumerate(batch.column(1).cast(pa.large_binary()).to_pylist()):
-        if texts and size + len(text or b"") >= 1 << PLACE_BITS:
-            yield start, texts
-            texts, size, start = [], 0, i
-        texts.append(text or b"")
-        size += len(texts[-1])
-    if texts:
-        yield start, texts
+def _stretches(texts: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[pa.Buffer]]]:
+    """The texts in stretches of bounded size: each piece's row, its place in the text, and its bytes.
+
+    Longer texts are cut into pieces that overlap, so that every run of ``least`` bytes lies in exactly one.
+    """
+    rows, places, pieces, size = [], [], [], 0
+    for row in range(len(texts)):
+        text = texts[row].as_buffer() if texts[row].is_valid else b""
+        for place in range(0, max(len(text) - least + 1, 1), STRETCH):
+            piece = memoryview(text)[place: place + STRETCH + least - 1]
+            if pieces and size + len(piece) > STRETCH + least:
+                yield np.array(rows), np.array(places), pieces
+                rows, places, pieces, size = [], [], [], 0
+            rows.append(row)
+            places.append(place)
+            pieces.append(piece)
+            size += len(piece)
+    if pieces:
+        yield np.array(rows), np.array(places), pieces
 
 
 def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -148,6 +158,14 @@ def _per_document(documents: np.ndarray, values: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": pa.array(documents[first], pa.int64()), "found": found.cast(pa.binary())})
 
 
+#: Stands for a missing id, so that joins by id need no test for null and can share one shuffle of the texts.
+NO_ID = -(1 << 63)
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+
+
 SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
 
 
@@ -159,22 +177,25 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
     """
     if least < ANCHOR:
         raise ValueError(f"passages must have at least {ANCHOR} bytes")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = texts.where(F.col("doc_id").isNotNull())
+    texts = keyed_texts(docs)
+    known = texts.where(F.col("doc_id") != NO_ID)
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = np.uint64(max(1, -(-size // BYTES_PER_PART)))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for start, chunk in _batches(batch):
-                anchors = Anchors(chunk, least)
-                # 48 bits of the key and 16 of the row number sort together and need 8 bytes an entry.
-                entries = np.unique((anchors.key & ~np.uint64(0xFFFF)) | anchors.text.astype(np.uint64) & np.uint64(0xFFFF))
+            for batch in (batch.slice(i, 1 << 16) for i in range(0, len(batch), 1 << 16)):
+                entries = []
+                for rows, _, pieces in _stretches(batch.column(1), least):
+                    anchors = Anchors(pieces, least)
+                    # 48 bits of the key and 16 of the row number sort together and need 8 bytes an entry.
+                    entries.append(anchors.key & ~np.uint64(0xFFFF) | rows[anchors.text].astype(np.uint64))
+                entries = np.unique(np.concatenate(entries))
+                ids = batch.column(0).to_numpy().tobytes()
                 part = ((entries >> np.uint64(16)) % parts).astype(np.int64)
-                rows = [(p, entries[r].tobytes(), ids[start: start + len(chunk)].tobytes()) for p, r in _by_part(part)]
-                yield pa.RecordBatch.from_pylist([dict(zip(("part", "entries", "ids"), r, strict=True)) for r in rows],
-                                                 pa.schema({"part": pa.int64(), "entries": pa.binary(), "ids": pa.binary()}))
+                yield pa.RecordBatch.from_pylist(
+                    [{"part": p, "entries": entries[r].tobytes(), "ids": ids} for p, r in _by_part(part)],
+                    pa.schema({"part": pa.int64(), "entries": pa.binary(), "ids": pa.binary()}))
 
     def shared(table: pa.Table) -> pa.Table:
         levels, runs = SuffixLevels(), []
@@ -192,22 +213,22 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(), batch.column(2).to_pylist()
-            for start, chunk in _batches(batch):
-                a = Anchors(chunk, least)
-                keys = [np.frombuffer(b"".join(x), np.uint32) for x in found[start: start + len(chunk)]]
-                asked = np.repeat(np.arange(len(chunk), dtype=np.uint64), [len(k) for k in keys]) << np.uint64(32)
+            ids, found = batch.column(0).to_numpy(), batch.column(2)
+            for rows, places, pieces in _stretches(batch.column(1), least):
+                a = Anchors(pieces, least)
+                keys = [np.frombuffer(b"".join(found[int(row)].as_py()), np.uint32) for row in rows]
+                asked = np.repeat(np.arange(len(pieces), dtype=np.uint64), [len(k) for k in keys]) << np.uint64(32)
                 asked |= np.concatenate(keys)
                 short = (a.key >> np.uint64(16)).astype(np.uint32)
                 hit = np.isin(a.text.astype(np.uint64) << np.uint64(32) | short, asked)
                 key, text, first, last = a.key[hit] >> np.uint64(16), a.text[hit], a.first[hit], a.last[hit]
-                rows = []
+                about_parts = []
                 for p, r in _by_part((key % parts).astype(np.int64)):
                     length = last[r] - first[r] + least
                     at = np.repeat(first[r] - np.cumsum(length) + length, length) + np.arange(length.sum())
-                    about = np.rec.fromarrays([ids[start + text[r]], first[r] - a.begins[text[r]], length], dtype=_ABOUT)
-                    rows.append({"part": p, "about": about.tobytes(), "bytes": a.data[at].tobytes()})
-                yield pa.RecordBatch.from_pylist(rows, pa.schema(
+                    about = np.rec.fromarrays([ids[rows[text[r]]], first[r] - a.begins[text[r]] + places[text[r]], length], dtype=_ABOUT)
+                    about_parts.append({"part": p, "about": about.tobytes(), "bytes": a.data[at].tobytes()})
+                yield pa.RecordBatch.from_pylist(about_parts, pa.schema(
                     {"part": pa.int64(), "about": pa.binary(), "bytes": pa.binary()}))
 
     def repeats(table: pa.Table) -> pa.Table:
@@ -274,7 +295,7 @@ def without_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes or more that an earlier one holds."""
-    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = keyed_texts(read_table(spark, data_dir, "documents"))
     columns = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
                "kept_sha256": pa.string()}
 
