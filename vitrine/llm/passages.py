@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,8 +92,9 @@ class Anchors:
 class SuffixLevels:
     """Sorted keys with the first and last document of each, as levels that merge when they are of similar size."""
 
-    def __init__(self) -> None:
+    def __init__(self, batch: int = 1 << 18) -> None:
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.batch, self.waiting, self.size = batch, [], 0
 
     @staticmethod
     def _merged(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,15 +104,24 @@ class SuffixLevels:
         return keys[first], np.minimum.reduceat(low, first), np.maximum.reduceat(high, first)
 
     def add(self, keys: np.ndarray, documents: np.ndarray) -> None:
-        if not len(keys):
-            return
-        self.levels.append(self._merged(keys, documents, documents))
+        """Take in some entries; every ``batch`` of them is sorted into a level of its own."""
+        self.waiting.append((keys, documents))
+        self.size += len(keys)
+        if self.size >= self.batch:
+            self.settle()
+
+    def settle(self) -> None:
+        if self.size:
+            keys, documents = (np.concatenate(x) for x in zip(*self.waiting, strict=True))
+            self.levels.append(self._merged(keys, documents, documents))
+        self.waiting, self.size = [], 0
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
             a, b = self.levels.pop(), self.levels.pop()
             self.levels.append(self._merged(*(np.concatenate(x) for x in zip(b, a, strict=True))))
 
     def bounds(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and last document over all levels for each of ``keys``."""
+        self.settle()
         top = np.iinfo(np.int64)
         low, high = np.full(len(keys), top.max), np.full(len(keys), top.min)
         for level, least, most in self.levels:
@@ -169,6 +180,23 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
 
 
+def _to_buckets(documents: np.ndarray, values: np.ndarray, buckets: np.uint64) -> pa.Table:
+    """Values and their documents, packed by bucket of documents: far fewer rows than one for each document."""
+    bucket = (documents.astype(np.uint64) * _ODD[0] >> np.uint64(33)) % buckets
+    rows = [{"bucket": b, "ids": documents[r].tobytes(), "values": values[r].tobytes()}
+            for b, r in _by_part(bucket.astype(np.int64))]
+    return pa.Table.from_pylist(rows, pa.schema({"bucket": pa.int64(), "ids": pa.binary(), "values": pa.binary()}))
+
+
+def _from_buckets(packed: DataFrame, kind: np.dtype) -> DataFrame:
+    """``doc_id, found``: one row per document with all its values as bytes."""
+    def gather(table: pa.Table) -> pa.Table:
+        read = lambda name, t: np.frombuffer(b"".join(table[name].to_pylist()), t)
+        return _per_document(read("ids", np.dtype(np.int64)), read("values", kind))
+
+    return packed.groupBy("bucket").applyInArrow(gather, "doc_id long, found binary")
+
+
 def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
     """``doc_id, found``: for documents with repeated passages, their byte spans as packed (start, end) pairs.
 
@@ -205,18 +233,18 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
             levels.add(*runs[-1])
         keys, documents = (np.concatenate(x) for x in zip(*runs, strict=True))
         low, high = levels.bounds(keys)
-        return _per_document(documents[low < high], keys[low < high].astype(np.uint32))
+        return _to_buckets(documents[low < high], keys[low < high].astype(np.uint32), parts)
 
     anchors = known.mapInArrow(sample, "part long, entries binary, ids binary").groupBy("part").applyInArrow(
-        shared, "doc_id long, found binary")
-    wanted = anchors.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+        shared, PACKED)
+    wanted = _from_buckets(anchors, np.dtype(np.uint32))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(), batch.column(2)
+            ids, found, pack = batch.column(0).to_numpy(), batch.column(2), zstandard.ZstdCompressor(1)
             for rows, places, pieces in _stretches(batch.column(1), least):
                 a = Anchors(pieces, least)
-                keys = [np.frombuffer(b"".join(found[int(row)].as_py()), np.uint32) for row in rows]
+                keys = [np.frombuffer(found[int(row)].as_buffer(), np.uint32) for row in rows]
                 asked = np.repeat(np.arange(len(pieces), dtype=np.uint64), [len(k) for k in keys]) << np.uint64(32)
                 asked |= np.concatenate(keys)
                 short = (a.key >> np.uint64(16)).astype(np.uint32)
@@ -227,7 +255,7 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                     length = last[r] - first[r] + least
                     at = np.repeat(first[r] - np.cumsum(length) + length, length) + np.arange(length.sum())
                     about = np.rec.fromarrays([ids[rows[text[r]]], first[r] - a.begins[text[r]] + places[text[r]], length], dtype=_ABOUT)
-                    about_parts.append({"part": p, "about": about.tobytes(), "bytes": a.data[at].tobytes()})
+                    about_parts.append({"part": p, "about": about.tobytes(), "bytes": pack.compress(a.data[at])})
                 yield pa.RecordBatch.from_pylist(about_parts, pa.schema(
                     {"part": pa.int64(), "about": pa.binary(), "bytes": pa.binary()}))
 
@@ -235,7 +263,7 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
         levels, runs = SuffixLevels(), []
         for about, data in zip(table["about"].to_pylist(), table["bytes"].to_pylist(), strict=True):
             about = np.frombuffer(about, _ABOUT)
-            hashes = _run_hashes(np.frombuffer(data, np.uint8), least)
+            hashes = _run_hashes(np.frombuffer(zstandard.decompress(data), np.uint8), least)
             count = about["length"].astype(np.int64) - least + 1
             begin = np.cumsum(about["length"].astype(np.int64)) - about["length"]
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -253,22 +281,22 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                 head = np.flatnonzero(new)
                 tail = np.append(head[1:], len(order)) - 1
                 found.append((documents[head], np.rec.fromarrays([starts[head], starts[tail] + least], dtype=SPAN)))
-        if not found:
-            return _per_document(np.zeros(0, np.int64), np.zeros(0, SPAN))
-        return _per_document(*(np.concatenate(x) for x in zip(*found, strict=True)))
+        documents, spans = zip(*found, strict=True) if found else ([np.zeros(0, np.int64)], [np.zeros(0, SPAN)])
+        return _to_buckets(np.concatenate(documents), np.concatenate(spans), parts)
 
     near = (texts.join(wanted, "doc_id").select("doc_id", "text", "found")
             .mapInArrow(surroundings, "part long, about binary, bytes binary"))
-    spans = near.groupBy("part").applyInArrow(repeats, "doc_id long, found binary")
-    return spans.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    return _from_buckets(near.groupBy("part").applyInArrow(repeats, PACKED), SPAN)
 
 
+PACKED = "bucket long, ids binary, values binary"
 _ABOUT = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("length", "<u2")])
 
 
-def cut_out(data: bytes, found: list[bytes] | None) -> tuple[bytes, int, int]:
+def cut_out(data: bytes, found: bytes | None) -> tuple[bytes, int, int]:
     """The bytes outside all spans, the number of bytes removed and of unbroken stretches they formed."""
-    spans = np.sort(np.frombuffer(b"".join(found or []), SPAN), order="start")
+    spans = np.frombuffer(found or b"", SPAN)
+    spans = spans[np.argsort(spans["start"], kind="stable")]
     if not len(spans):
         return data, 0, 0
     reach = np.maximum.accumulate(spans["end"].astype(np.int64))
@@ -285,7 +313,7 @@ def without_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     A cut inside a character drops the rest of it.  Null texts stay null.
     """
     @F.udf("string", useArrow=True)
-    def rest(text: str | None, found: list[bytes] | None) -> str | None:
+    def rest(text: str | None, found: bytes | None) -> str | None:
         return None if text is None else cut_out(text.encode(), found)[0].decode("utf-8", "ignore")
 
     spans = repeated_spans(docs, least).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
