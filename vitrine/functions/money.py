@@ -30,11 +30,13 @@ def money_sum(c: str | Column, scale: int = 100) -> Column:
 
     Each value is rounded to a whole number of cents and the cents are summed
     as 64-bit integers, so the total does not depend on partitioning or row
-    order and equals the exact sum of the cent amounts.  A total beyond
-    about 9 x 10^16 reais would overflow, which fails the job under ANSI
-    mode rather than giving a wrong number.  NaN counts as missing.
+    order and equals the exact sum of the cent amounts.  An amount beyond
+    about 9 x 10^16 reais fails the job, as does such a total under ANSI
+    mode, rather than giving a wrong number.  NaN counts as missing.
     """
-    cents = F.rint(_col(c) * F.lit(float(scale))).try_cast("bigint")
+    rounded = F.rint(nan_to_null(_col(c) * F.lit(float(scale))))
+    cents = F.when(F.abs(rounded) >= F.lit(float(2 ** 63)),
+                   F.raise_error(F.lit("amount too large to sum in cents"))).otherwise(rounded.cast("bigint"))
     return F.coalesce(F.sum(cents), F.lit(0).cast("bigint")).cast("double") / F.lit(float(scale))
 
 

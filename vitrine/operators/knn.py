@@ -121,15 +121,21 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int = 3,
     pending = (queries.select(*[F.col(f).cast("double").alias(q) for f, q in zip(features, qcols, strict=True)])
                .distinct()
                .select(*qcols, *[_cell(F.col(q), size).alias(c) for q, c in zip(qcols, ccols, strict=True)]))
+    # Only cells between the lowest and highest training cell are probed, and a point outside them starts with a
+    # square that reaches them, so a far point costs about as much as a near one.
+    first, last = ([math.floor(x / size) for x in ends] for ends in (lows, highs))
+    outside = F.greatest(F.lit(0).cast("bigint"), *[F.greatest(F.lit(a) - F.col(c), F.col(c) - F.lit(b))
+                                                    for c, a, b in zip(ccols, first, last, strict=True)])
 
     checkpoint_root(spark)
     found = []
     radius = 1
     for _ in range(max_rounds):
         probes = pending
-        for c, n in zip(ccols, ncols, strict=True):
-            probes = (probes.withColumn("_step", F.explode(F.sequence(F.lit(-radius), F.lit(radius))))
-                      .withColumn(n, F.col(c) + F.col("_step")).drop("_step"))
+        reach = outside + F.lit(radius)
+        for c, n, a, b in zip(ccols, ncols, first, last, strict=True):
+            low, high = F.greatest(F.col(c) - reach, F.lit(a)), F.least(F.col(c) + reach, F.lit(b))
+            probes = probes.withColumn(n, F.explode(F.sequence(low, high)))
         d2 = _sum([(F.col(q) - F.col(t)) ** 2 for q, t in zip(qcols, tcols, strict=True)])
         candidates = probes.join(cells, ncols).select(*qcols, *ccols, "vizinho", "_label", d2.alias("_d2"))
         by_point = Window.partitionBy(*qcols)
@@ -139,11 +145,11 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int = 3,
                 .withColumn("_found", F.count(F.lit(1)).over(by_point))
                 .withColumn("_d2k", F.max("_d2").over(by_point)))
         # Distance from the point to the nearest edge of the searched square.
-        edge = F.least(*[F.least(F.col(q) - (F.col(c) - radius) * size,
-                                 (F.col(c) + radius + 1) * size - F.col(q))
+        edge = F.least(*[F.least(F.col(q) - (F.col(c) - reach) * size,
+                                 (F.col(c) + reach + 1) * size - F.col(q))
                          for q, c in zip(qcols, ccols, strict=True)])
         covers_all = reduce(lambda a, b: a & b, [
-            ((F.col(c) - radius) * size <= F.lit(lo)) & ((F.col(c) + radius + 1) * size > F.lit(hi))
+            ((F.col(c) - reach) * size <= F.lit(lo)) & ((F.col(c) + reach + 1) * size > F.lit(hi))
             for c, lo, hi in zip(ccols, lows, highs, strict=True)])
         complete = F.col("_found") >= k
         final = complete & (F.lit(not exact) | covers_all | (F.col("_d2k") < edge * edge))

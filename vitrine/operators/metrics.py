@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import money_sum, safe_ratio
-from vitrine.operators.ordering import rank_groups
+from vitrine.operators.ordering import rank_groups, rank_many
 
 GROSS = "total_venda"
 PROFIT = "lucro_venda"
@@ -142,7 +142,8 @@ def _ranked(grouped: DataFrame, measure: str, key: str, columns: list[str]) -> D
 def revenue_by_product(rows: DataFrame) -> DataFrame:
     """Gross of every product, highest first."""
     grouped = rows.groupBy("produto").agg(money_sum(GROSS).alias("faturamento"))
-    return _ranked(grouped, "faturamento", "produto", ["produto", "faturamento"])
+    return (rank_many(grouped, "faturamento", "produto").select("posicao", "produto", "faturamento")
+            .orderBy("posicao"))
 
 
 def product_summary(selected: DataFrame) -> DataFrame:
@@ -152,7 +153,8 @@ def product_summary(selected: DataFrame) -> DataFrame:
         money_sum(GROSS).alias("faturamento"),
         money_sum(PROFIT).alias("lucro"),
     )
-    return _ranked(grouped, "faturamento", "produto", ["produto", "quantidade", "faturamento", "lucro"])
+    return (rank_many(grouped, "faturamento", "produto")
+            .select("posicao", "produto", "quantidade", "faturamento", "lucro").orderBy("posicao"))
 
 
 def store_scorecard(rows: DataFrame) -> DataFrame:
@@ -282,13 +284,13 @@ def distinct_sorted_dimensions(rows: DataFrame,
 def fees_by_store(rows: DataFrame) -> DataFrame:
     """Payment fees per store and payment method, with their share of the gross they were charged on.
 
-    taxa_total sums the fees; faturamento the gross of the same rows;
+    taxa_total sums the fees; faturamento the gross of the rows with a fee;
     percentual = taxa_total / faturamento x 100 (NULL on zero gross);
     sem_taxa counts rows without a fee (unknown method or no gross).
     """
     return (rows.groupBy("loja", "forma_pagamento")
             .agg(money_sum("taxa_pagamento_pago").alias("taxa_total"),
-                 money_sum(GROSS).alias("faturamento"),
+                 money_sum(F.when(F.col("taxa_pagamento_pago").isNotNull(), F.col(GROSS))).alias("faturamento"),
                  F.count_if(F.col("taxa_pagamento_pago").isNull()).alias("sem_taxa"))
             .withColumn("percentual", _pct(F.col("taxa_total"), F.col("faturamento")))
             .select("loja", "forma_pagamento", "taxa_total", "faturamento", "percentual", "sem_taxa")

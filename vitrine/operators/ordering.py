@@ -12,7 +12,7 @@ steps instead:
    rows.  A key so frequent that it fills several grid cells is a *hot key*.
 2. Rows of a hot key are pre-aggregated into one row per distinct row with
    a weight, so a hot group of copies costs one row in the shuffle, not
-   millions; the weight is then cut into fixed-size chunks, each its own part.
+   millions; the weight is then cut into fixed-size chunks.
 3. The weight per (bucket, part) is summed into a table with at most about
    a million rows (grid size x sub-ranges), whose running totals are
    broadcast as offsets; a window partitioned by (bucket, part) adds the running weight
@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.session import checkpoint_root
+
 
 def with_start_positions(df: DataFrame, part_cols: Sequence[str], order_cols: Sequence[Column],
                          weight_col: str, start_col: str = "_start",
@@ -191,12 +193,15 @@ def _chunked(df: DataFrame, count_col: str, rows_per_chunk: int) -> DataFrame:
                                            F.col(count_col) - F.col("_c") * rows_per_chunk)))
 
 
-def _parts(staged: DataFrame, plan: RangePlan, order_col: str, is_hot: Column) -> DataFrame:
-    """Part number ``_s`` inside a bucket: chunks of a hot key first, then the rest of its bucket."""
+def _parts(staged: DataFrame, plan: RangePlan, is_hot: Column, first_hash: Column) -> DataFrame:
+    """Part number ``_s`` inside a bucket: ranges of a hot key's row hash first, then the rest of its bucket.
+
+    All chunks of one row lie in one range, so copies stay together.
+    """
     if not plan.hot:
         return staged.withColumn("_s", F.lit(0).cast("long"))
     hot_buckets = F.col("_b").isin(sorted({plan.bucket_of(value) for value in plan.hot}))
-    return staged.withColumn("_s", F.when(is_hot, F.col("_c")).when(hot_buckets, F.lit(2 ** 62))
+    return staged.withColumn("_s", F.when(is_hot, F.shiftright(first_hash.cast("long"), 52)).when(hot_buckets, F.lit(2 ** 62))
                              .otherwise(F.lit(0)).cast("long"))
 
 
@@ -245,11 +250,10 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
 
     Rows of a hot key are counted, not carried: each distinct row of the key
     travels once with its count, and the count is cut into chunks of
-    ``rows_per_bucket`` rows, each chunk in a part of its own, so the copies
-    are expanded by many tasks.  Everything is derived from row contents, so
-    any recomputation after a lost executor gives the same numbers.  Under a
-    hot key, rows that are not copies of each other may interleave; the
-    numbering stays exact and unique.
+    ``rows_per_bucket`` rows that are dealt out anew before the copies are
+    expanded.  Different rows under a hot key are split by ranges of their
+    hash.  Everything is derived from row contents, so any recomputation
+    after a lost executor gives the same numbers.
     """
     cols = df.columns
     carried = "_h1" in cols and "_h2" in cols
@@ -263,7 +267,7 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
     if where is not None and tie_cols is None:
         narrow = df.select(key, *hashes).groupBy(order_col, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_w"))
         narrow = _chunked(narrow, "_w", rows_per_bucket) if plan.hot else narrow.withColumn("_c", F.lit(0).cast("long"))
-        staged = _parts(plan.with_bucket(narrow, order_col), plan, order_col, is_hot)
+        staged = _parts(plan.with_bucket(narrow, order_col), plan, is_hot, F.col("_h1"))
         order = [key, F.col("_h1"), F.col("_h2"), F.col("_c")]
         starts = with_start_positions(staged, ["_b", "_s"], order, "_w").select(
             order_col, "_h1", "_h2", "_c", "_start", "_w")
@@ -287,7 +291,9 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
         staged = light.where(~is_hot).unionByName(heavy)
     else:
         staged = light
-    staged = _parts(plan.with_bucket(staged, order_col), plan, order_col, is_hot)
+    # Given tie columns rule the order alone, so a hot key is then one part.
+    staged = _parts(plan.with_bucket(staged, order_col), plan, is_hot,
+                    F.lit(0) if tie_cols is not None else tie_hashes[0])
     if tie_cols is not None:
         order = [key, *[F.col(c) for c in tie_cols], F.col("_c")]
     else:
@@ -296,7 +302,7 @@ def number_rows(df: DataFrame, order_col: str, id_col: str = "row_id",
     if not plan.hot:
         return positioned.select(F.col("_start").alias(id_col), *cols)
     return (
-        positioned
+        positioned.repartition("_start")
         .select(F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_w") - 1))
                 .alias(id_col), *cols)
     )
@@ -313,3 +319,15 @@ def rank_groups(df: DataFrame, measure: str, key: str, rank_col: str = "posicao"
     measure_order = F.desc_nulls_last(measure) if descending else F.asc_nulls_last(measure)
     w = Window.orderBy(measure_order, F.asc_nulls_first(key))
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def rank_many(df: DataFrame, measure: str, key: str, rank_col: str = "posicao") -> DataFrame:
+    """As :func:`rank_groups`, highest first, for dimensions whose values grow with the data.
+
+    The aggregated table is written to the checkpoint folder once and numbered by ranges of ``measure``, so no
+    task sees all groups.  ``measure`` must not be null.
+    """
+    checkpoint_root(df.sparkSession)
+    lowest_first = df.withColumn("_neg", -F.col(measure)).checkpoint()
+    return (number_rows(lowest_first, "_neg", "_place", tie_cols=[key])
+            .withColumn(rank_col, (F.col("_place") + 1).cast("int")).drop("_neg", "_place"))

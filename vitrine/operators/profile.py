@@ -203,6 +203,7 @@ def load_issues(raw: DataFrame) -> DataFrame:
         checks.append((c, "espacos_nas_bordas", F.col(c) != strip_space(c)))
     # A missing category pays the default tax and a missing method has no fee rate.
     checks += [("regiao", "nulo", F.col("regiao").isNull()),
+               ("regiao", "espacos_nas_bordas", F.col("regiao") != strip_space("regiao")),
                ("regiao", "caixa_variante", F.col("regiao") != title_case_words("regiao")),
                ("categoria", "sem_aliquota_propria",
                 ~F.coalesce(F.col("categoria").isin(list(TAX_RATES)), F.lit(False))),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.formatting import percent_text
 from vitrine.operators import knn
-from vitrine.session import checkpoint_root
-from vitrine.sources.tables import read_weather, read_weather_queries
+from vitrine.session import checkpoint_root, fresh_folder
+from vitrine.sources.tables import read_weather, read_weather_queries, write_page
 
 K = 3
 SEED = 42
@@ -66,10 +66,17 @@ def knn_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "acuracia", percent_text(F.col("acuracia") * 100, 2).alias("acuracia_pct_fmt"))
 
 
-def beach_knn_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split, fit, score the held-out rows and report the accuracy."""
+def beach_knn_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Split, fit, score the held-out rows and report the accuracy.
+
+    The predictions and the scores of new points are written to ``folder``, by default a new one under the
+    checkpoint directory.
+    """
+    folder = folder or fresh_folder(spark, "beach")
     train, test = _parts(spark, data_dir)
     predicted = test.select("medicao_id", "alvo").join(knn.predict(train, test, "medicao_id", K), "medicao_id")
+    write_page({"predictions": predicted, "new_points": knn_score_new(spark, data_dir)}, folder)
+    predicted = spark.read.parquet(f"{folder}/predictions")
     train_size = train.select(F.count(F.lit(1))).scalar()
     return accuracy_of(predicted).select(
         train_size.alias("treino"), "teste", "acertos", "acuracia",

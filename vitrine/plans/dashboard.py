@@ -18,6 +18,8 @@ from vitrine.operators.reports import brl_column
 from vitrine.plans.sales import (
     DASHBOARD_SQL, NUMBERED_SQL, dashboard_rows, selected_dashboard_rows, treated_sales,
 )
+from vitrine.session import fresh_folder
+from vitrine.sources.tables import write_page
 
 # Overview page: product table from this date, in this category.
 OVERVIEW_START = "2024-07-01"
@@ -246,9 +248,16 @@ def overview_page(rows: DataFrame, start=OVERVIEW_START, categoria=OVERVIEW_CATE
     }
 
 
-def dashboard_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overview KPI cards (the page's other tables come from :func:`overview_page`)."""
-    return overview_page(dashboard_rows(spark, data_dir))["cards"]
+def dashboard_overview_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The overview KPI cards; every table of the page is written to ``folder``.
+
+    The dashboard rows are stored there first, so that the raw records are treated once for all tables.  By default
+    the folder is a new one under the checkpoint directory.
+    """
+    folder = folder or fresh_folder(spark, "overview")
+    dashboard_rows(spark, data_dir).write.parquet(f"{folder}/rows")
+    write_page(overview_page(spark.read.parquet(f"{folder}/rows")), folder)
+    return spark.read.parquet(f"{folder}/cards")
 
 
 def dashboard_stores_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,10 +502,13 @@ SELECT posicao, loja, vendas, 'R$ ' || format('{:,.0f}', faturamento) AS faturam
        format('{:.1f}', margem_pct) || '%' AS margem
 FROM (""" + STORE_SCORECARD_SQL + ")"
 
+# Gross of the rows that a fee was charged on.
+_CHARGED_SQL = "CASE WHEN taxa_pagamento_pago IS NOT NULL THEN total_venda END"
+
 FEES_BY_STORE_SQL = _D + f"""
 SELECT loja, forma_pagamento, {_money_sum_sql('taxa_pagamento_pago')} AS taxa_total,
-       {_money_sum_sql('total_venda')} AS faturamento,
-       {_money_sum_sql('taxa_pagamento_pago')} / nullif({_money_sum_sql('total_venda')}, 0) * 100 AS percentual,
+       {_money_sum_sql(_CHARGED_SQL)} AS faturamento,
+       {_money_sum_sql('taxa_pagamento_pago')} / nullif({_money_sum_sql(_CHARGED_SQL)}, 0) * 100 AS percentual,
        count(*) FILTER (WHERE taxa_pagamento_pago IS NULL) AS sem_taxa
 FROM dashboard GROUP BY loja, forma_pagamento"""
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans.dashboard import SELECTION, SELECTION_WHERE_SQL, filters_page, selected_rows
+from vitrine.plans.dashboard import SELECTION, SELECTION_WHERE_SQL, filters_page, report_detail, selected_rows
 from vitrine.plans.sales import DASHBOARD_SQL, dashboard_rows, treated_sales
 from vitrine.session import fresh_folder
 from vitrine.sources import csv
+from vitrine.sources.tables import write_page
 
 
 def treated_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +30,16 @@ def filtered_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.read_selection_csv(spark, path)
 
 
-def dashboard_filters_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filters page: headline cards (returned), detail table and CSV export (written)."""
+def dashboard_filters_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The filters page: headline cards (returned), with the detail table and CSV export in ``folder``.
+
+    By default the folder is a new one under the checkpoint directory.
+    """
+    folder = folder or fresh_folder(spark, "filters")
     page = filters_page(dashboard_rows(spark, data_dir))
-    csv.write_selection_csv(page["export"], fresh_folder(spark, "selection-csv"))
-    return page["cards"]
+    csv.write_selection_csv(page["export"], f"{folder}/export")
+    write_page({"cards": page["cards"], "detail": report_detail(spark, data_dir)}, folder)
+    return spark.read.parquet(f"{folder}/cards")
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above read back.

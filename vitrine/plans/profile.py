@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.operators import profile
 from vitrine.plans.sales import PARSED_DATE_SQL, TITLE_CASE_SQL, TREATED_SQL, treated_sales
 from vitrine.schema import DESCRIBED_MEASURES
-from vitrine.sources.tables import read_raw_sales
+from vitrine.session import fresh_folder
+from vitrine.sources.tables import read_raw_sales, write_page
 
 
 def preview_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +48,14 @@ def sales_profile(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def sales_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of the raw table: type and non-null count, with the row count."""
-    return profile.column_profile(read_raw_sales(spark, data_dir))
+def sales_profile_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per column of the raw table: type and non-null count, with the row count.
+
+    All tables of the diagnosis are written to ``folder``, by default a new one under the checkpoint directory.
+    """
+    folder = folder or fresh_folder(spark, "sales-profile")
+    write_page(sales_profile(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/columns")
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
@@ -96,7 +102,7 @@ _QUALITY_CHECKS_SQL = (
      ("data_venda", "data_invalida", "data_venda IS NOT NULL AND (" + PARSED_DATE_SQL.replace("data_texto", "data_venda") + ") IS NULL")]
     + [item for c in ("cliente", "loja", "produto", "categoria", "forma_pagamento", "cidade", "estado")
        for item in ((c, "nulo", f"{c} IS NULL"), (c, "espacos_nas_bordas", _edges_sql(c)))]
-    + [("regiao", "nulo", "regiao IS NULL"),
+    + [("regiao", "nulo", "regiao IS NULL"), ("regiao", "espacos_nas_bordas", _edges_sql("regiao")),
        ("regiao", "caixa_variante", "regiao <> " + TITLE_CASE_SQL.replace("regiao_bruta", "regiao")),
        ("categoria", "sem_aliquota_propria", "coalesce(categoria NOT IN ('Acessórios', 'Eletrônicos'), true)"),
        ("forma_pagamento", "sem_taxa_pagamento",

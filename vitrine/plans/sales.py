@@ -16,7 +16,8 @@ from vitrine.operators import enrich
 from vitrine.operators.cleaning import nan_as_null, strip_dimensions
 from vitrine.operators.enrich import numbered_selection, treat_sales
 from vitrine.schema import DASHBOARD_DIMENSIONS
-from vitrine.sources.tables import read_raw_sales
+from vitrine.session import fresh_folder
+from vitrine.sources.tables import SALE_MONTH, read_raw_sales, read_treated, write_treated
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,15 @@ def selected_dashboard_rows(spark: SparkSession, data_dir: str, predicate) -> Da
     return numbered_selection(read_raw_sales(spark, data_dir), strip_dimensions, predicate)
 
 
-def sales_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sales to the treated table with row_id 0..n-1 in venda_id order."""
-    return treated_sales(spark, data_dir, with_row_id=True)
+def sales_etl_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Raw sales to the treated table with row_id 0..n-1 in venda_id order.
+
+    The table is stored in ``folder`` by sale month (default: a new folder under the checkpoint directory) and
+    returned as stored.
+    """
+    folder = folder or fresh_folder(spark, "treated")
+    write_treated(treated_sales(spark, data_dir, with_row_id=True), folder)
+    return read_treated(spark, folder).drop(SALE_MONTH)
 
 
 def line_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import sheet
-from vitrine.sources.tables import read_sheet
+from vitrine.session import fresh_folder
+from vitrine.sources.tables import read_sheet, write_page
 
 # Store chosen in the sheet page's selector, and the store whose total is shown.
 CHOSEN_STORE = "Loja C"
@@ -52,9 +53,14 @@ def store_sheet_page(spark: SparkSession, data_dir: str, loja: str = CHOSEN_STOR
     }
 
 
-def store_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One store's share of the sheet's sales and the formatted overall total."""
-    return store_sheet_page(spark, data_dir)["summary"]
+def store_sheet_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One store's share of the sheet's sales and the formatted overall total.
+
+    The page's tables are written to ``folder``, by default a new one under the checkpoint directory.
+    """
+    folder = folder or fresh_folder(spark, "store-sheet")
+    write_page(store_sheet_page(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/summary")
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.

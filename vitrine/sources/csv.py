@@ -2,9 +2,13 @@
 
 The dialect is headed UTF-8 with double quotes, inner quotes doubled, and an
 empty unquoted field for a missing value.  White space is never trimmed on
-either side, so padded store names survive a round trip.  Values may hold
-line breaks, so files are read in multi-line mode; parallelism then comes
-from the number of part files, one per partition written.
+either side, so padded store names survive a round trip.  An empty text is
+written as a quoted empty field, which tells it from a missing value.
+
+Values may hold line breaks, so files are read in multi-line mode by default;
+parallelism then comes from the number of part files, one per partition
+written.  Files known to hold no line break inside a value can be read with
+``multi_line=False``, which lets Spark split one large file among many tasks.
 
 Writers produce a folder of part files (one per partition), never a single
 file funnelled through one task.
@@ -22,11 +26,13 @@ from vitrine.operators.cleaning import strip_dimensions
 from vitrine.schema import RAW_SALES_SCHEMA, TREATED_SALES_SCHEMA
 
 # Texts read as a missing value, as common CSV tools do.
-MISSING_MARKERS = ["NA", "N/A", "NULL", "null", "NaN", "nan", "None"]
+MISSING_MARKERS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"]
 
 # Timestamps keep their microseconds in the files.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-SALE_DATE_TEXT = "yyyy-MM-dd HH:mm:ss"
+
+# Stands for a quoted empty field while a file is read.
+EMPTY_TEXT = "\u0001empty\u0001"
 
 _DIALECT = {
     "header": "true",
@@ -42,14 +48,16 @@ _DIALECT = {
 
 
 def csv_writer(df: DataFrame):
-    """Writer of the dialect; an empty string is written as an empty field, like NULL."""
-    return df.write.format("csv").options(**_DIALECT).option("emptyValue", "")
+    """Writer of the dialect; NULL is an empty field, an empty string a quoted empty field."""
+    return df.write.format("csv").options(**_DIALECT).option("emptyValue", '""')
 
 
-def csv_reader(spark: SparkSession, schema: T.StructType):
-    """Reader of the dialect with a fixed schema; an empty field reads as NULL."""
-    return (spark.read.format("csv").schema(schema).options(**_DIALECT)
-            .option("multiLine", "true").option("mode", "FAILFAST"))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Files of the dialect with a fixed schema; an empty field is NULL, a quoted one an empty string."""
+    rows = (spark.read.format("csv").schema(schema).options(**_DIALECT).option("emptyValue", EMPTY_TEXT)
+            .option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST").load(path))
+    return rows.withColumns({f.name: F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name))
+                             for f in schema.fields if isinstance(f.dataType, T.StringType)})
 
 
 def markers_to_null(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -63,14 +71,14 @@ def markers_to_null(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.withColumns(fixes)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw sales CSV files read with the raw schema, no type inference."""
-    return markers_to_null(csv_reader(spark, RAW_SALES_SCHEMA).load(path), RAW_SALES_SCHEMA)
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Raw sales CSV files read with the raw schema, no type inference; empty text counts as missing."""
+    return markers_to_null(read_csv(spark, path, RAW_SALES_SCHEMA, multi_line), RAW_SALES_SCHEMA)
 
 
 def write_treated_csv(treated: DataFrame, path: str) -> None:
     """The treated table as CSV led by its 0-based index ``row_id``; sale dates as text."""
-    out = treated.withColumn("data_venda", F.date_format("data_venda", SALE_DATE_TEXT))
+    out = treated.withColumn("data_venda", F.col("data_venda").cast("string"))
     csv_writer(out.select(*TREATED_SALES_SCHEMA.fieldNames())).mode("errorifexists").save(path)
 
 
@@ -85,14 +93,14 @@ def read_treated_csv(spark: SparkSession, path: str) -> DataFrame:
     Any non-null sale date that is not a valid date fails the job.
     """
     schema = _as_text(TREATED_SALES_SCHEMA, "data_venda")
-    rows = csv_reader(spark, schema).load(path)
+    rows = read_csv(spark, path, schema)
     return strip_dimensions(rows.withColumn("data_venda", parse_sale_date_strict("data_venda")))
 
 
 def write_selection_csv(selected: DataFrame, path: str) -> None:
     """Export selected rows: every column but the index, numbers unformatted."""
     out = selected.drop("row_id").withColumn("data_venda",
-                                             F.date_format("data_venda", SALE_DATE_TEXT))
+                                             F.col("data_venda").cast("string"))
     csv_writer(out).mode("errorifexists").save(path)
 
 
@@ -100,5 +108,5 @@ def read_selection_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported selection back with the treated schema (no index)."""
     fields = [f for f in TREATED_SALES_SCHEMA.fields if f.name != "row_id"]
     schema = _as_text(T.StructType(fields), "data_venda")
-    rows = csv_reader(spark, schema).load(path)
+    rows = read_csv(spark, path, schema)
     return rows.withColumn("data_venda", parse_sale_date_strict("data_venda"))

@@ -55,12 +55,13 @@ def write_treated(treated: DataFrame, path: str, mode: str = "errorifexists") ->
     """Store the treated table as Parquet partitioned by sale month.
 
     Rows are clustered by month before writing, so each task writes few
-    files; rows without a valid date go to their own partition.  Date
+    files, and adaptive execution splits a month that is large for one task;
+    rows without a valid date go to their own partition.  Date
     filters on the stored table then prune whole months, and equality
     filters on the dimensions are pushed into the Parquet scan.
     """
     (treated.withColumn(SALE_MONTH, F.trunc(F.to_date("data_venda"), "month"))
-     .repartition(SALE_MONTH)
+     .hint("rebalance", SALE_MONTH)
      .write.mode(mode).partitionBy(SALE_MONTH).parquet(path))
 
 
@@ -69,6 +70,12 @@ def read_treated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_page(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write each table of a page as Parquet under its name in ``folder``."""
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+
+
 def month_range(start, end):
     """Partition predicate for sale months touching [start, end] (dates or 'yyyy-MM-dd' text)."""
     return ((F.col(SALE_MONTH) >= F.trunc(F.lit(str(start)[:10]).cast("date"), "month"))
