@@ -212,14 +212,14 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for batch in (batch.slice(i, 1 << 16) for i in range(0, len(batch), 1 << 16)):
+            for part_of in (batch.slice(i, 1 << 16) for i in range(0, len(batch), 1 << 16)):
                 entries = []
-                for rows, _, pieces in _stretches(batch.column(1), least):
+                for rows, _, pieces in _stretches(part_of.column(1), least):
                     anchors = Anchors(pieces, least)
                     # 48 bits of the key and 16 of the row number sort together and need 8 bytes an entry.
                     entries.append(anchors.key & ~np.uint64(0xFFFF) | rows[anchors.text].astype(np.uint64))
                 entries = np.unique(np.concatenate(entries))
-                ids = batch.column(0).to_numpy().tobytes()
+                ids = part_of.column(0).to_numpy().tobytes()
                 part = ((entries >> np.uint64(16)) % parts).astype(np.int64)
                 yield pa.RecordBatch.from_pylist(
                     [{"part": p, "entries": entries[r].tobytes(), "ids": ids} for p, r in _by_part(part)],
@@ -254,22 +254,26 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                 for p, r in _by_part((key % parts).astype(np.int64)):
                     length = last[r] - first[r] + least
                     at = np.repeat(first[r] - np.cumsum(length) + length, length) + np.arange(length.sum())
-                    about = np.rec.fromarrays([ids[rows[text[r]]], first[r] - a.begins[text[r]] + places[text[r]], length], dtype=_ABOUT)
-                    about_parts.append({"part": p, "about": about.tobytes(), "bytes": pack.compress(a.data[at])})
+                    about = (ids[rows[text[r]]], first[r] - a.begins[text[r]] + places[text[r]], length)
+                    about_parts.append({"part": p, "bytes": pack.compress(a.data[at]), "about": pack.compress(
+                        b"".join(x.astype(kind).tobytes() for x, kind in zip(about, _ABOUT, strict=True)))})
                 yield pa.RecordBatch.from_pylist(about_parts, pa.schema(
                     {"part": pa.int64(), "about": pa.binary(), "bytes": pa.binary()}))
 
     def repeats(table: pa.Table) -> pa.Table:
         levels, runs = SuffixLevels(), []
         for about, data in zip(table["about"].to_pylist(), table["bytes"].to_pylist(), strict=True):
-            about = np.frombuffer(about, _ABOUT)
+            about = zstandard.decompress(about)
+            n = len(about) // 14
+            ids, first, length = (np.frombuffer(about, kind, n, n * at).astype(np.int64)
+                                  for kind, at in zip(_ABOUT, (0, 8, 12), strict=True))
             hashes = _run_hashes(np.frombuffer(zstandard.decompress(data), np.uint8), least)
-            count = about["length"].astype(np.int64) - least + 1
-            begin = np.cumsum(about["length"].astype(np.int64)) - about["length"]
+            count = length - least + 1
+            begin = np.cumsum(length) - length
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            keys, documents = hashes[np.repeat(begin, count) + step], np.repeat(about["doc_id"], count)
+            keys, documents = hashes[np.repeat(begin, count) + step], np.repeat(ids, count)
             levels.add(keys, documents)
-            runs.append((keys, documents, np.repeat(about["start"].astype(np.int64), count) + step))
+            runs.append((keys, documents, np.repeat(first, count) + step))
         found = []
         for keys, documents, starts in runs:
             gone = levels.bounds(keys)[0] < documents
@@ -290,7 +294,8 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
 
 
 PACKED = "bucket long, ids binary, values binary"
-_ABOUT = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("length", "<u2")])
+#: What goes with the bytes around an anchor, column by column: document, place in its text, number of bytes.
+_ABOUT = ("<i8", "<u4", "<u2")
 
 
 def cut_out(data: bytes, found: bytes | None) -> tuple[bytes, int, int]:
