@@ -47,11 +47,13 @@ def labelled_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str,
     """
     usable = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()
                         & (F.length(text_col) <= max_chars))
+    hashed = usable.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.xxhash64(id_col).alias("h"))
+    # A frequent label is first thinned to about twice what is needed, so that few of its rows meet in one task.
+    totals = materialized(hashed.groupBy(F.col("label").alias("l")).count())
+    share = F.lit(2.0 * per_label + 50) / F.col("count")
+    near = hashed.join(small_side(totals), F.col("label") == F.col("l")).where(F.col("h") / 2.0 ** 63 <= 2 * share - 1)
     order = Window.partitionBy("label").orderBy("h", "id")
-    picked = (usable.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"),
-                            F.xxhash64(id_col).alias("h"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label)
-              .select("id").distinct())
+    picked = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).select("id").distinct()
     rows = (usable.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
             .join(small_side(materialized(picked)), "id", "left_semi").orderBy("id", "text", "label").collect())
     return [(r["text"], r["label"]) for r in rows]
