@@ -29,7 +29,7 @@ def test_top_products_is_a_top_k_not_a_sort(spark, data_root):
 
 
 def test_numbered_etl_has_no_single_partition_window_over_rows(spark, data_root):
-    plan = _plan(sales.sales_etl_job(spark, data_dir(data_root, "sf0.001")))
+    plan = _plan(sales.treated_sales(spark, data_dir(data_root, "sf0.001"), with_row_id=True))
     assert "Python" not in plan
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_b" in line for line in windows if "sum(_w)" in line)
