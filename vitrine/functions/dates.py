@@ -34,3 +34,12 @@ def parse_sale_date_strict(c: str | Column) -> Column:
         .otherwise(F.raise_error(F.concat(F.lit("invalid sale date: "), text))
                    .cast("timestamp_ntz"))
     )
+
+
+# Day-first layout that some store systems export: dd/MM/yyyy.
+DAY_FIRST_DATE_TEXT = "^([0-9]{2})/([0-9]{2})/([0-9]{4})\\z"
+
+
+def parse_any_sale_date(c: str | Column) -> Column:
+    """As :func:`parse_sale_date`, also reading dd/MM/yyyy."""
+    return parse_sale_date(F.regexp_replace(_col(c), DAY_FIRST_DATE_TEXT, "$3-$2-$1"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +47,26 @@ def title_case_words(c: str | Column) -> Column:
     """
     runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_RUNS), 0)
     return F.array_join(F.transform(runs, F.initcap), "")
+
+
+@cache
+def _plain_letters() -> tuple[str, str]:
+    """Every character that is one ASCII letter with accents or in another form, and those letters."""
+    pairs = []
+    for c in map(chr, range(0x80, 0x10000)):
+        base = "".join(x for x in unicodedata.normalize("NFKD", c) if not unicodedata.combining(x))
+        if len(base) == 1 and base.isascii() and base.isalpha():
+            pairs.append((c, base))
+    return "".join(c for c, _ in pairs), "".join(base for _, base in pairs)
+
+
+def fold_text(c: str | Column) -> Column:
+    """Lower-case text without accents: texts that differ only in case, accents or Unicode form become equal."""
+    return F.lower(F.regexp_replace(F.translate(_col(c), *_plain_letters()), "\\p{M}+", ""))
+
+
+def known_spelling(c: str | Column, spellings: Sequence[str]) -> Column:
+    """The listed spelling that the text equals but for case, accents or Unicode form, else the text itself."""
+    text = _col(c)
+    folded = fold_text(text)
+    return F.coalesce(*[F.when(folded == fold_text(F.lit(s)), F.lit(s)) for s in spellings], text)

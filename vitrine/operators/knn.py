@@ -192,5 +192,32 @@ def predict(train: DataFrame, queries: DataFrame, query_id: str, k: int = 3,
     return neighbours_of_rows(queries, votes, query_id, features)
 
 
+def leave_one_out(train: DataFrame, ks: Sequence[int], features: Sequence[str] = FEATURES,
+                  id_col: str = "medicao_id", label_col: str = "alvo") -> DataFrame:
+    """Per k: how many training rows are predicted right by their k nearest other training rows (``acertos``).
+
+    One search finds the max(ks) + 1 nearest rows of each distinct point; a training row then leaves itself out of
+    its point's list.  Every k must be below the number of training rows.
+    """
+    near = nearest_neighbours(train, train, max(ks) + 1, features, id_col, label_col)
+    qcols = _point_cols("_q", len(features))
+    lists = near.groupBy(*qcols).agg(
+        F.array_sort(F.collect_list(F.struct("ordem", "vizinho", label_col))).alias("_near"))
+    rows = neighbours_of_rows(train.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.col(label_col).alias("label"))),
+                              lists, "_row", features)
+    others = F.filter("_near", lambda n: n["vizinho"] != F.col("_row.id"))
+
+    def majority(k: int) -> Column:
+        labels = F.transform(F.slice("_others", 1, k), lambda n: n[label_col])
+        votes = F.transform(F.array_distinct(labels), lambda label: F.struct(
+            (-F.size(F.filter(labels, lambda other: other == label))).alias("votes"), label.alias("label")))
+        return F.array_min(votes)["label"]
+
+    return (rows.select("_row", others.alias("_others"))
+            .agg(*[F.count_if(majority(k) == F.col("_row.label")).alias(str(k)) for k in ks])
+            .select(F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(str(k)).alias("acertos")) for k in ks])).alias("_r"))
+            .select("_r.*"))
+
+
 def decision_text(prediction: str = "previsao") -> Column:
     return F.when(F.col(prediction) == 1, F.lit(GOES_TO_BEACH)).otherwise(F.lit(STAYS_HOME))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import money_sum, safe_ratio
-from vitrine.operators.ordering import rank_groups, rank_many
+from vitrine.operators.ordering import rank_groups, rank_many, rank_within, running_totals
 
 GROSS = "total_venda"
 PROFIT = "lucro_venda"
@@ -358,3 +358,65 @@ def store_customer_mix(rows: DataFrame, walk_in: str = WALK_IN_CUSTOMER) -> Data
 def payment_method_monthly(rows: DataFrame) -> DataFrame:
     """Gross and dated rows per payment method and calendar month, empty months as 0."""
     return monthly_by(rows, "forma_pagamento", {"faturamento": GROSS}, counts=("vendas",))
+
+
+def product_margins(rows: DataFrame) -> DataFrame:
+    """Per category and product: gross, cost and profit."""
+    return rows.groupBy("categoria", "produto").agg(
+        money_sum(GROSS).alias("faturamento"), money_sum(COST).alias("custo"), money_sum(PROFIT).alias("lucro"))
+
+
+def product_margin_ranking(rows: DataFrame) -> DataFrame:
+    """Per category and product: gross, cost, profit, margin and the product's place in its category by margin.
+
+    Margins are compared to six decimals; products without gross have no margin and come last.
+    """
+    margins = (product_margins(rows).withColumn("margem_pct", _pct(F.col("lucro"), F.col("faturamento")))
+               .withColumn("_margin", F.round("margem_pct", 6)))
+    return rank_within(margins, "categoria", "_margin", "produto").drop("_margin")
+
+
+# Cumulative share of gross, in percent, at which the classes A and B end.
+CLASS_A_END, CLASS_B_END = 80.0, 95.0
+
+
+def product_abc_curve(rows: DataFrame) -> DataFrame:
+    """Products by gross with their cumulative share and class.
+
+    A product's class depends on the share of those before it: A below 80 %, B below 95 %, else C.  Share and class
+    are NULL when all gross adds up to 0.
+    """
+    products = (rows.groupBy("produto").agg(money_sum(GROSS).alias("faturamento"))
+                .withColumn("_cents", F.rint(F.col("faturamento") * 100).cast("bigint")))
+    placed = running_totals(products, "_cents", "produto", before_col="_before")
+    total = placed.select(F.sum("_cents")).scalar()
+    share_before = _pct(F.col("_before"), total)
+    return placed.select(
+        "posicao", "produto", "faturamento", _pct(F.col("_before") + F.col("_cents"), total).alias("acumulado_pct"),
+        F.when(share_before < CLASS_A_END, "A").when(share_before < CLASS_B_END, "B")
+        .when(share_before.isNotNull(), "C").alias("classe"))
+
+
+def _share_of_all(column: str):
+    return _pct(F.col(column), F.sum(column).over(Window.partitionBy()))
+
+
+def category_leaders(rows: DataFrame) -> DataFrame:
+    """Per category: gross, its share, margin, number of products, those sold at a loss, and the leading product."""
+    return (product_margins(rows).groupBy("categoria")
+            .agg(money_sum("faturamento").alias("faturamento"), money_sum("lucro").alias("_profit"),
+                 F.count(F.lit(1)).alias("produtos"), F.count_if(F.col("lucro") < 0).alias("deficitarios"),
+                 F.min_by("produto", F.struct(-F.col("faturamento"), "produto")).alias("produto_lider"))
+            .select("categoria", "faturamento", _share_of_all("faturamento").alias("percentual"),
+                    _pct(F.col("_profit"), F.col("faturamento")).alias("margem_pct"),
+                    "produtos", "deficitarios", "produto_lider"))
+
+
+def state_map(rows: DataFrame) -> DataFrame:
+    """Per state (NULL is one of them): gross, profit, share of gross, margin and the most profitable store."""
+    return (rows.groupBy("estado", "loja").agg(money_sum(GROSS).alias("faturamento"), money_sum(PROFIT).alias("lucro"))
+            .groupBy("estado")
+            .agg(money_sum("faturamento").alias("faturamento"), F.min_by("loja", F.struct(-F.col("lucro"), "loja")).alias("loja_lider"),
+                 money_sum("lucro").alias("lucro"))
+            .select("estado", "faturamento", "lucro", _share_of_all("faturamento").alias("percentual"),
+                    _pct(F.col("lucro"), F.col("faturamento")).alias("margem_pct"), "loja_lider"))

@@ -331,3 +331,34 @@ def rank_many(df: DataFrame, measure: str, key: str, rank_col: str = "posicao")
     lowest_first = df.withColumn("_neg", -F.col(measure)).checkpoint()
     return (number_rows(lowest_first, "_neg", "_place", tie_cols=[key])
             .withColumn(rank_col, (F.col("_place") + 1).cast("int")).drop("_neg", "_place"))
+
+
+def rank_within(df: DataFrame, group: str, measure: str, key: str, rank_col: str = "posicao") -> DataFrame:
+    """1-based place of each row inside its ``group`` by ``measure``, highest first and nulls last, ties by ``key``.
+
+    As in :func:`rank_many`, ranges of ``measure`` are numbered on their own, so a group that holds most rows is
+    spread over many tasks.  ``group`` must not be null and should have few values.
+    """
+    checkpoint_root(df.sparkSession)
+    # NaN sorts after every number, so it stands for a missing measure.
+    staged = (df.withColumn("_neg", F.coalesce(F.lit(0.0) - F.col(measure), F.lit(float("nan"))))
+              .withColumn("_w", F.lit(1).cast("long")).checkpoint())
+    plan = plan_ranges(staged, "_neg", rows_per_bucket=1_000_000, max_buckets=256)
+    placed = with_start_positions(plan.with_bucket(staged, "_neg"), [group, "_b"], [F.col("_neg"), F.col(key)], "_w",
+                                  group_cols=[group])
+    return placed.withColumn(rank_col, (F.col("_start") + 1).cast("int")).select(*df.columns, rank_col)
+
+
+def running_totals(df: DataFrame, amount: str, key: str, rank_col: str = "posicao",
+                   before_col: str = "antes") -> DataFrame:
+    """Place of each row by a whole-number ``amount``, highest first (ties by ``key``), and the sum of those before it.
+
+    Numbered by ranges like :func:`rank_many`; ``amount`` must not be null.
+    """
+    checkpoint_root(df.sparkSession)
+    staged = df.withColumn("_neg", -F.col(amount)).withColumn("_w", F.lit(1).cast("long")).checkpoint()
+    plan = plan_ranges(staged, "_neg", rows_per_bucket=1_000_000, max_buckets=256)
+    order = [F.col("_neg"), F.col(key)]
+    placed = with_start_positions(plan.with_bucket(staged, "_neg"), ["_b"], order, "_w", "_place")
+    placed = with_start_positions(placed, ["_b"], order, amount, before_col)
+    return placed.withColumn(rank_col, (F.col("_place") + 1).cast("int")).select(*df.columns, rank_col, before_col)

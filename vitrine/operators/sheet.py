@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.formatting import money_us, percent_text
 from vitrine.functions.money import safe_ratio
+from vitrine.functions.text import fold_text, strip_space
 
 # Store choice that shows every row of the sheet.
 ALL_STORES = "Todos"
@@ -70,3 +71,21 @@ def store_sheet_summary(sheet: DataFrame, loja: str) -> DataFrame:
                 .alias("participacao"),
                 money_us(F.col("vendas_total").cast("double"), 2).alias("total_fmt"))
     )
+
+
+# Portuguese month names without accents, in calendar order.
+MONTHS = ["janeiro", "fevereiro", "marco", "abril", "maio", "junho", "julho", "agosto", "setembro", "outubro",
+          "novembro", "dezembro"]
+
+
+def sheet_month_matrix(sheet: DataFrame) -> DataFrame:
+    """One row per non-null store label with its sales per month, NULL where a month has none.
+
+    A month is recognised whatever its case, accents and surrounding white space; ``sem_mes`` sums the entries
+    without a month name.
+    """
+    month = fold_text(strip_space("meses"))
+    unnamed = ~F.coalesce(month.isin(MONTHS), F.lit(False))
+    return (sheet.where(F.col("lojas").isNotNull()).groupBy("lojas")
+            .agg(*[F.sum(F.when(month == m, F.col("vendas"))).alias(m) for m in MONTHS],
+                 F.sum(F.when(unnamed, F.col("vendas"))).alias("sem_mes")))

@@ -14,6 +14,9 @@ K = 3
 SEED = 42
 TEST_PERCENT = 30
 
+# Numbers of neighbours that the tuning compares.
+CANDIDATE_KS = (1, 3, 7, 15, 31, 63)
+
 
 def feature_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather row's id, features [temperatura, umidade] as unscaled doubles, and label."""
@@ -100,6 +103,30 @@ def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score(spark, data_dir, exact=False)
 
 
+def knn_tuning_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How well each number of neighbours predicts the training rows, and the hold-out accuracy of the best one.
+
+    Each training row is predicted from the others, so the held-out rows have no say in the choice; ties go to the
+    smaller k.  The new points, classified with the chosen k, are written to ``folder`` (by default a new one under
+    the checkpoint directory).  With fewer than two training rows there is nothing to choose: the result is empty
+    and no point is classified.
+    """
+    folder = folder or fresh_folder(spark, "knn-tuning")
+    train, test = _parts(spark, data_dir)
+    rows = train.count()
+    ks = [k for k in CANDIDATE_KS if k < rows]
+    if not ks:
+        return spark.createDataFrame([], "k int, acertos long, acuracia double, escolhido boolean, acuracia_teste double")
+    results = knn.leave_one_out(train, ks).checkpoint()
+    chosen = results.orderBy(F.desc("acertos"), "k").first()["k"]  # one of at most six rows
+    write_page({"new_points": knn.predict(train, read_weather_queries(spark, data_dir), "consulta_id", chosen)}, folder)
+    predicted = test.select("medicao_id", "alvo").join(knn.predict(train, test, "medicao_id", chosen), "medicao_id")
+    accuracy = accuracy_of(predicted).select("acuracia").scalar()
+    best = F.col("k") == chosen
+    return results.select("k", "acertos", (F.col("acertos") / F.lit(rows)).alias("acuracia"), best.alias("escolhido"),
+                          F.when(best, accuracy).alias("acuracia_teste"))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.  The
 # neighbour search here is a brute-force comparison of every test row with
 # every training row, which is fine for a check on small tables.

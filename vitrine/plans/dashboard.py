@@ -281,7 +281,7 @@ def filters_page(rows: DataFrame, selection: dict = SELECTION) -> dict[str, Data
 # named as the tables.  Money sums are exact sums of cents, as in the jobs.
 
 
-def _money_sum_sql(expr: str) -> str:
+def money_sum_sql(expr: str) -> str:
     return f"CAST(coalesce(sum(CAST(round_even(({expr}) * 100, 0) AS HUGEINT)), 0) AS DOUBLE) / 100"
 
 
@@ -289,8 +289,8 @@ _D = DASHBOARD_SQL
 
 STORE_SCORECARD_SQL = _D + f""",
 per_store AS (
-    SELECT loja, count(total_venda) AS vendas, {_money_sum_sql('total_venda')} AS faturamento,
-           {_money_sum_sql('custo_venda')} AS custo, {_money_sum_sql('lucro_venda')} AS lucro
+    SELECT loja, count(total_venda) AS vendas, {money_sum_sql('total_venda')} AS faturamento,
+           {money_sum_sql('custo_venda')} AS custo, {money_sum_sql('lucro_venda')} AS lucro
     FROM dashboard GROUP BY loja
 )
 SELECT CAST(row_number() OVER (ORDER BY lucro DESC NULLS LAST, loja) AS INTEGER) AS posicao,
@@ -298,16 +298,16 @@ SELECT CAST(row_number() OVER (ORDER BY lucro DESC NULLS LAST, loja) AS INTEGER)
 FROM per_store"""
 
 KPI_TOTALS_SQL = _D + f"""
-SELECT {_money_sum_sql('lucro_venda')} AS lucro_total, {_money_sum_sql('total_venda')} AS faturamento_total,
+SELECT {money_sum_sql('lucro_venda')} AS lucro_total, {money_sum_sql('total_venda')} AS faturamento_total,
        count(*) AS vendas
 FROM dashboard"""
 
 KPI_MARGIN_SQL = _D + f"""
-SELECT {_money_sum_sql('lucro_venda')} / nullif({_money_sum_sql('total_venda')}, 0) * 100 AS margem_pct
+SELECT {money_sum_sql('lucro_venda')} / nullif({money_sum_sql('total_venda')}, 0) * 100 AS margem_pct
 FROM dashboard"""
 
-_YEARS_SQL = f"""{_money_sum_sql('CASE WHEN year(data_venda) = 2023 THEN lucro_venda END')} AS lucro_base,
-       {_money_sum_sql('CASE WHEN year(data_venda) = 2024 THEN lucro_venda END')} AS lucro_atual"""
+_YEARS_SQL = f"""{money_sum_sql('CASE WHEN year(data_venda) = 2023 THEN lucro_venda END')} AS lucro_base,
+       {money_sum_sql('CASE WHEN year(data_venda) = 2024 THEN lucro_venda END')} AS lucro_atual"""
 _CHANGE_SQL = ("CASE WHEN lucro_base = 0 THEN 0e0 "
                "ELSE (lucro_atual - lucro_base) / lucro_base * 100 END AS variacao_pct")
 
@@ -321,7 +321,7 @@ SELECT loja, lucro_base, lucro_atual, {_CHANGE_SQL} FROM years"""
 
 MONTHLY_REVENUE_SQL = _D + f""",
 per_month AS (
-    SELECT last_day(data_venda) AS mes, {_money_sum_sql('total_venda')} AS faturamento
+    SELECT last_day(data_venda) AS mes, {money_sum_sql('total_venda')} AS faturamento
     FROM dashboard WHERE data_venda IS NOT NULL GROUP BY 1
 ),
 calendar AS (
@@ -335,7 +335,7 @@ FROM calendar c LEFT JOIN per_month p USING (mes)"""
 
 MONTHLY_REVENUE_BY_STORE_SQL = _D + f""",
 per_cell AS (
-    SELECT loja, last_day(data_venda) AS mes, {_money_sum_sql('total_venda')} AS faturamento
+    SELECT loja, last_day(data_venda) AS mes, {money_sum_sql('total_venda')} AS faturamento
     FROM dashboard WHERE data_venda IS NOT NULL GROUP BY 1, 2
 ),
 span AS (SELECT min(data_venda) AS lo, max(data_venda) AS hi FROM dashboard),
@@ -349,7 +349,7 @@ SELECT c.loja, c.mes, coalesce(p.faturamento, 0e0) AS faturamento
 FROM calendar c LEFT JOIN per_cell p USING (loja, mes)"""
 
 REVENUE_BY_PRODUCT_SQL = _D + f""",
-per_product AS (SELECT produto, {_money_sum_sql('total_venda')} AS faturamento FROM dashboard GROUP BY produto)
+per_product AS (SELECT produto, {money_sum_sql('total_venda')} AS faturamento FROM dashboard GROUP BY produto)
 SELECT CAST(row_number() OVER (ORDER BY faturamento DESC NULLS LAST, produto) AS INTEGER) AS posicao,
        produto, faturamento
 FROM per_product"""
@@ -358,7 +358,7 @@ TOP_PRODUCTS_GROSS_SQL = "SELECT * FROM (" + REVENUE_BY_PRODUCT_SQL + ") WHERE p
 
 TOP_PRODUCTS_NET_SQL = NUMBERED_SQL + f""",
 per_product AS (
-    SELECT produto, {_money_sum_sql('faturamento')} AS faturamento
+    SELECT produto, {money_sum_sql('faturamento')} AS faturamento
     FROM numbered WHERE produto IS NOT NULL GROUP BY produto
 ),
 ranked AS (
@@ -370,7 +370,7 @@ SELECT * FROM ranked WHERE posicao <= 8"""
 
 PROFIT_BY_STORE_SQL = NUMBERED_SQL + f""",
 per_store AS (
-    SELECT loja, {_money_sum_sql('lucro_venda')} AS lucro FROM numbered WHERE loja IS NOT NULL GROUP BY loja
+    SELECT loja, {money_sum_sql('lucro_venda')} AS lucro FROM numbered WHERE loja IS NOT NULL GROUP BY loja
 )
 SELECT CAST(row_number() OVER (ORDER BY lucro DESC NULLS LAST, loja) AS INTEGER) AS posicao, loja, lucro
 FROM per_store"""
@@ -389,7 +389,7 @@ PAYMENT_COUNT_SHARE_SQL = "SELECT *, quantidade / sum(quantidade) OVER () * 100
 
 PAYMENT_REVENUE_SHARE_SQL = _D + f""",
 per_method AS (
-    SELECT forma_pagamento, {_money_sum_sql('total_venda')} AS faturamento FROM dashboard GROUP BY 1
+    SELECT forma_pagamento, {money_sum_sql('total_venda')} AS faturamento FROM dashboard GROUP BY 1
 )
 SELECT CAST(row_number() OVER (ORDER BY faturamento DESC NULLS LAST, forma_pagamento) AS INTEGER) AS posicao,
        forma_pagamento, faturamento, faturamento / nullif(sum(faturamento) OVER (), 0) * 100 AS percentual
@@ -397,8 +397,8 @@ FROM per_method"""
 
 CATEGORY_COST_PROFIT_SQL = _D + f""",
 per_category AS (
-    SELECT categoria, {_money_sum_sql('total_venda')} AS faturamento,
-           {_money_sum_sql('custo_venda')} AS custo, {_money_sum_sql('lucro_venda')} AS lucro
+    SELECT categoria, {money_sum_sql('total_venda')} AS faturamento,
+           {money_sum_sql('custo_venda')} AS custo, {money_sum_sql('lucro_venda')} AS lucro
     FROM dashboard GROUP BY categoria
 )
 SELECT CAST(row_number() OVER (ORDER BY faturamento DESC NULLS LAST, categoria) AS INTEGER) AS posicao,
@@ -407,7 +407,7 @@ FROM per_category"""
 
 REGION_STORE_RANKING_SQL = _D + f""",
 cells AS (
-    SELECT regiao, loja, {_money_sum_sql('total_venda')} AS faturamento, {_money_sum_sql('lucro_venda')} AS lucro
+    SELECT regiao, loja, {money_sum_sql('total_venda')} AS faturamento, {money_sum_sql('lucro_venda')} AS lucro
     FROM dashboard GROUP BY regiao, loja
 )
 SELECT regiao, loja, faturamento, lucro,
@@ -436,7 +436,7 @@ _START_CATEGORY_WHERE = """data_venda >= TIMESTAMP '2024-07-01 00:00:00'
 PRODUCT_SUMMARY_SQL = _D + f""",
 per_product AS (
     SELECT produto, CAST(coalesce(sum(quantidade), 0) AS BIGINT) AS quantidade,
-           {_money_sum_sql('total_venda')} AS faturamento, {_money_sum_sql('lucro_venda')} AS lucro
+           {money_sum_sql('total_venda')} AS faturamento, {money_sum_sql('lucro_venda')} AS lucro
     FROM dashboard WHERE {_START_CATEGORY_WHERE} GROUP BY produto
 )
 SELECT CAST(row_number() OVER (ORDER BY faturamento DESC NULLS LAST, produto) AS INTEGER) AS posicao,
@@ -459,9 +459,9 @@ FILTER_MULTI_SQL = _D + f"""
 SELECT row_id, data_venda, loja, categoria, regiao FROM dashboard WHERE {SELECTION_WHERE_SQL}"""
 
 SELECTION_METRICS_SQL = _D + f"""
-SELECT count(*) AS registros, {_money_sum_sql('total_venda')} AS faturamento,
-       {_money_sum_sql('lucro_venda')} AS lucro,
-       {_money_sum_sql('total_venda')} / nullif(count(total_venda), 0) AS ticket_medio
+SELECT count(*) AS registros, {money_sum_sql('total_venda')} AS faturamento,
+       {money_sum_sql('lucro_venda')} AS lucro,
+       {money_sum_sql('total_venda')} / nullif(count(total_venda), 0) AS ticket_medio
 FROM dashboard WHERE {SELECTION_WHERE_SQL}"""
 
 SELECTION_VS_TOTAL_SQL = _D + f"""
@@ -506,9 +506,9 @@ FROM (""" + STORE_SCORECARD_SQL + ")"
 _CHARGED_SQL = "CASE WHEN taxa_pagamento_pago IS NOT NULL THEN total_venda END"
 
 FEES_BY_STORE_SQL = _D + f"""
-SELECT loja, forma_pagamento, {_money_sum_sql('taxa_pagamento_pago')} AS taxa_total,
-       {_money_sum_sql(_CHARGED_SQL)} AS faturamento,
-       {_money_sum_sql('taxa_pagamento_pago')} / nullif({_money_sum_sql(_CHARGED_SQL)}, 0) * 100 AS percentual,
+SELECT loja, forma_pagamento, {money_sum_sql('taxa_pagamento_pago')} AS taxa_total,
+       {money_sum_sql(_CHARGED_SQL)} AS faturamento,
+       {money_sum_sql('taxa_pagamento_pago')} / nullif({money_sum_sql(_CHARGED_SQL)}, 0) * 100 AS percentual,
        count(*) FILTER (WHERE taxa_pagamento_pago IS NULL) AS sem_taxa
 FROM dashboard GROUP BY loja, forma_pagamento"""
 
@@ -528,8 +528,8 @@ FROM delays GROUP BY ALL"""
 
 CATEGORY_MONTHLY_MARGIN_SQL = _D + f""",
 per_cell AS (
-    SELECT categoria, last_day(data_venda) AS mes, {_money_sum_sql('total_venda')} AS faturamento,
-           {_money_sum_sql('custo_venda')} AS custo, {_money_sum_sql('lucro_venda')} AS lucro
+    SELECT categoria, last_day(data_venda) AS mes, {money_sum_sql('total_venda')} AS faturamento,
+           {money_sum_sql('custo_venda')} AS custo, {money_sum_sql('lucro_venda')} AS lucro
     FROM dashboard WHERE data_venda IS NOT NULL GROUP BY 1, 2
 ),
 span AS (SELECT min(data_venda) AS lo, max(data_venda) AS hi FROM dashboard),
@@ -546,7 +546,7 @@ FROM calendar c LEFT JOIN per_cell p USING (categoria, mes)"""
 
 DASHBOARD_OVERVIEW_JOB_SQL = _D + f""",
 kpis AS (
-    SELECT {_money_sum_sql('lucro_venda')} AS lucro_total, {_money_sum_sql('total_venda')} AS faturamento_total,
+    SELECT {money_sum_sql('lucro_venda')} AS lucro_total, {money_sum_sql('total_venda')} AS faturamento_total,
            count(*) AS vendas, {_YEARS_SQL}
     FROM dashboard
 ),
@@ -563,9 +563,9 @@ FROM cards"""
 DASHBOARD_FILTERS_JOB_SQL = _D + f""",
 stats AS (
     SELECT count(*) FILTER (WHERE {SELECTION_WHERE_SQL}) AS registros,
-           {_money_sum_sql(f'CASE WHEN {SELECTION_WHERE_SQL} THEN total_venda END')} AS faturamento,
-           {_money_sum_sql(f'CASE WHEN {SELECTION_WHERE_SQL} THEN lucro_venda END')} AS lucro,
-           {_money_sum_sql(f'CASE WHEN {SELECTION_WHERE_SQL} THEN total_venda END')}
+           {money_sum_sql(f'CASE WHEN {SELECTION_WHERE_SQL} THEN total_venda END')} AS faturamento,
+           {money_sum_sql(f'CASE WHEN {SELECTION_WHERE_SQL} THEN lucro_venda END')} AS lucro,
+           {money_sum_sql(f'CASE WHEN {SELECTION_WHERE_SQL} THEN total_venda END')}
                / nullif(count(CASE WHEN {SELECTION_WHERE_SQL} THEN total_venda END), 0) AS ticket_medio,
            count(*) AS total
     FROM dashboard
@@ -580,15 +580,15 @@ SELECT loja,
        count(*) FILTER (WHERE cliente = 'Consumidor Final') AS vendas_anonimas,
        count(*) FILTER (WHERE cliente IS NOT NULL AND cliente <> 'Consumidor Final') AS vendas_identificadas,
        count(*) FILTER (WHERE cliente IS NULL) AS sem_cliente,
-       {_money_sum_sql("CASE WHEN cliente = 'Consumidor Final' THEN total_venda END")} AS faturamento_anonimo,
-       {_money_sum_sql('total_venda')} AS faturamento_total,
-       {_money_sum_sql("CASE WHEN cliente = 'Consumidor Final' THEN total_venda END")}
-           / nullif({_money_sum_sql('total_venda')}, 0) * 100 AS percentual_anonimo
+       {money_sum_sql("CASE WHEN cliente = 'Consumidor Final' THEN total_venda END")} AS faturamento_anonimo,
+       {money_sum_sql('total_venda')} AS faturamento_total,
+       {money_sum_sql("CASE WHEN cliente = 'Consumidor Final' THEN total_venda END")}
+           / nullif({money_sum_sql('total_venda')}, 0) * 100 AS percentual_anonimo
 FROM dashboard GROUP BY loja"""
 
 PAYMENT_METHOD_MONTHLY_SQL = _D + f""",
 per_cell AS (
-    SELECT forma_pagamento, last_day(data_venda) AS mes, {_money_sum_sql('total_venda')} AS faturamento,
+    SELECT forma_pagamento, last_day(data_venda) AS mes, {money_sum_sql('total_venda')} AS faturamento,
            count(*) AS vendas
     FROM dashboard WHERE data_venda IS NOT NULL GROUP BY 1, 2
 ),

@@ -43,6 +43,11 @@ def sheet_sales_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet.sheet_sales_max(read_sheet(spark, data_dir))
 
 
+def sheet_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per store label, one column per month."""
+    return sheet.sheet_month_matrix(read_sheet(spark, data_dir))
+
+
 def store_sheet_page(spark: SparkSession, data_dir: str, loja: str = CHOSEN_STORE) -> dict[str, DataFrame]:
     """The sheet page: the store's summary, its rows and the totals per store."""
     rows = read_sheet(spark, data_dir)
@@ -99,3 +104,12 @@ SELECT 'Loja C' AS loja, vendas_loja, vendas_total,
        format('{:.1f}', vendas_loja / nullif(vendas_total, 0) * 100) || '%' AS participacao,
        'R$ ' || format('{:,.2f}', CAST(vendas_total AS DOUBLE)) AS total_fmt
 FROM totals"""
+
+SHEET_MONTH_MATRIX_SQL = """
+WITH named AS (
+    SELECT lojas, vendas, strip_accents(lower(regexp_replace(meses, '^\\s+|\\s+$', '', 'g'))) AS mes
+    FROM vendas_loja_mes WHERE lojas IS NOT NULL
+)
+SELECT lojas, """ + ", ".join(f"CAST(sum(vendas) FILTER (WHERE mes = '{m}') AS BIGINT) AS {m}" for m in sheet.MONTHS) + f""",
+       CAST(sum(vendas) FILTER (WHERE mes IS NULL OR mes NOT IN {tuple(sheet.MONTHS)}) AS BIGINT) AS sem_mes
+FROM named GROUP BY lojas"""
