@@ -159,9 +159,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: that of the smallest id.  Rows without an id all stay."""
+    """``docs`` with one row of each near-duplicate group: that of the smallest id.
+
+    Rows without an id all stay, and so do different texts that share a kept id.
+    """
     kept = near_duplicate_groups(docs, shingle, max_bits).where(F.col("doc_id") == F.col("component_id"))
-    named = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
