@@ -83,6 +83,28 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return plan.select("source", "source_size", "target", "copies", F.col("floor").alias("threshold"))
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    return materialized(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"),
+                                    _position(F.col("doc_id")).alias("position")))
+
+
+def _position(doc_id: Column) -> Column:
+    """A document's fixed place among all, 63 bits."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 1)
+
+
+def _source_limits(sized: DataFrame, weights: tuple[int, ...], max_repeat: int) -> DataFrame:
+    """One row per source: its size, target, whole copies and threshold."""
+    targets = materialized(source_targets(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeat))
+    return small_side(_thresholds(sized, targets).withColumnRenamed("source", "s"))
+
+
+def _repeats(position: Column, max_repeat: int) -> Column:
+    extra = (position < F.col("threshold")) & (F.col("copies") < max_repeat)
+    return F.col("copies") + extra.cast("long")
+
+
 def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeat: int = 3) -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, repeats``.
 
@@ -90,28 +112,24 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeat:
     size 0, a null source is a source of its own, and rows equal in ``doc_id`` are taken or left together.  An empty
     table gives an empty plan.
     """
-    position = F.expr("shiftrightunsigned(xxhash64(doc_id), 1)")
-    sized = materialized(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"),
-                                     position.alias("position")))
-    targets = materialized(source_targets(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeat))
-    limits = small_side(_thresholds(sized, targets).withColumnRenamed("source", "s"))
-    extra = (F.col("position") < F.col("threshold")) & (F.col("copies") < max_repeat)
+    sized = _sized(docs)
+    limits = _source_limits(sized, weights, max_repeat)
     return (sized.join(limits, sized["source"].eqNullSafe(limits["s"]))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("copies") + extra.cast("long")).alias("repeats")))
+                    _repeats(F.col("position"), max_repeat).alias("repeats")))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeat: int = 3) -> DataFrame:
     """The mixed corpus: each document as often as the plan says, with the columns of ``docs``.
 
-    A document without an id has no place in the plan and is left out.
+    Documents meet only the limits of their source, one row each, so that texts are not shuffled.  Rows without an id
+    are taken or left together, as rows equal in ``doc_id`` are.
     """
-    plan = mix_plan(docs, weights, max_repeat).where(F.col("repeats") > 0)
-    keyed = plan.groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeats").cast("int").alias("_repeats"))
-    return (docs.join(keyed, docs["doc_id"] == F.col("_id"))
-            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("_repeats"))).alias("_copy"))
-            .drop("_copy"))
+    limits = _source_limits(_sized(docs), weights, max_repeat)
+    times = _repeats(_position(F.col("row.doc_id")), max_repeat).cast("int")
+    # As one column, a document's fields clash with no name of the limits.
+    return (docs.select(F.struct(*docs.columns).alias("row")).join(limits, F.col("row.source").eqNullSafe(F.col("s")))
+            .select(F.explode(F.array_repeat("row", times)).alias("row")).select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
