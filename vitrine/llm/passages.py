@@ -219,11 +219,14 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                     # 48 bits of the key and 16 of the row number sort together and need 8 bytes an entry.
                     entries.append(anchors.key & ~np.uint64(0xFFFF) | rows[anchors.text].astype(np.uint64))
                 entries = np.unique(np.concatenate(entries))
-                ids = part_of.column(0).to_numpy().tobytes()
-                part = ((entries >> np.uint64(16)) % parts).astype(np.int64)
-                yield pa.RecordBatch.from_pylist(
-                    [{"part": p, "entries": entries[r].tobytes(), "ids": ids} for p, r in _by_part(part)],
-                    pa.schema({"part": pa.int64(), "entries": pa.binary(), "ids": pa.binary()}))
+                ids, about_parts = part_of.column(0).to_numpy(), []
+                for p, r in _by_part(((entries >> np.uint64(16)) % parts).astype(np.int64)):
+                    # A part gets the ids of its own entries only, so that what is sent does not grow with the parts.
+                    used, row = np.unique(entries[r] & np.uint64(0xFFFF), return_inverse=True)
+                    own = entries[r] & ~np.uint64(0xFFFF) | row.astype(np.uint64)
+                    about_parts.append({"part": p, "entries": own.tobytes(), "ids": ids[used.astype(int)].tobytes()})
+                yield pa.RecordBatch.from_pylist(about_parts, pa.schema(
+                    {"part": pa.int64(), "entries": pa.binary(), "ids": pa.binary()}))
 
     def shared(table: pa.Table) -> pa.Table:
         levels, runs = SuffixLevels(), []
