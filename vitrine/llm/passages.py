@@ -97,8 +97,9 @@ class SuffixLevels:
         self.batch, self.waiting, self.size = batch, [], 0
 
     @staticmethod
-    def _merged(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
+    def _merged(keys: np.ndarray, low: np.ndarray, high: np.ndarray,
+                kind: str = "quicksort") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(keys, kind=kind)
         keys, low, high = keys[order], low[order], high[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         return keys[first], np.minimum.reduceat(low, first), np.maximum.reduceat(high, first)
@@ -117,19 +118,23 @@ class SuffixLevels:
         self.waiting, self.size = [], 0
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
             a, b = self.levels.pop(), self.levels.pop()
-            self.levels.append(self._merged(*(np.concatenate(x) for x in zip(b, a, strict=True))))
+            # A stable sort finds the two sorted levels and merges them.
+            self.levels.append(self._merged(*(np.concatenate(x) for x in zip(b, a, strict=True)), kind="stable"))
 
     def bounds(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and last document over all levels for each of ``keys``."""
         self.settle()
-        top = np.iinfo(np.int64)
+        top, order = np.iinfo(np.int64), np.argsort(keys)
+        keys = keys[order]  # sorted keys walk through a level instead of jumping about in it
         low, high = np.full(len(keys), top.max), np.full(len(keys), top.min)
         for level, least, most in self.levels:
             at = np.minimum(np.searchsorted(level, keys), len(level) - 1)
             hit = level[at] == keys
             low = np.where(hit, np.minimum(low, least[at]), low)
             high = np.where(hit, np.maximum(high, most[at]), high)
-        return low, high
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return low[back], high[back]
 
 
 def _stretches(texts: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[pa.Buffer]]]:
@@ -229,14 +234,19 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                     {"part": pa.int64(), "entries": pa.binary(), "ids": pa.binary()}))
 
     def shared(table: pa.Table) -> pa.Table:
-        levels, runs = SuffixLevels(), []
-        for entries, ids in zip(table["entries"].to_pylist(), table["ids"].to_pylist(), strict=True):
-            entries = np.frombuffer(entries, np.uint64)
-            runs.append((entries >> np.uint64(16), np.frombuffer(ids, np.int64)[(entries & np.uint64(0xFFFF)).astype(int)]))
-            levels.add(*runs[-1])
-        keys, documents = (np.concatenate(x) for x in zip(*runs, strict=True))
-        low, high = levels.bounds(keys)
-        return _to_buckets(documents[low < high], keys[low < high].astype(np.uint32), parts)
+        def sampled() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for entries, ids in zip(table["entries"], table["ids"], strict=True):
+                entries = np.frombuffer(entries.as_buffer(), np.uint64)
+                rows = (entries & np.uint64(0xFFFF)).astype(int)
+                yield entries >> np.uint64(16), np.frombuffer(ids.as_buffer(), np.int64)[rows]
+
+        levels, found = SuffixLevels(), []
+        for keys, documents in sampled():
+            levels.add(keys, documents)
+        for keys, documents in sampled():
+            low, high = levels.bounds(keys)
+            found.append((documents[low < high], keys[low < high].astype(np.uint32)))
+        return _to_buckets(*(np.concatenate(x) for x in zip(*found, strict=True)), parts)
 
     anchors = known.mapInArrow(sample, "part long, entries binary, ids binary").groupBy("part").applyInArrow(
         shared, PACKED)
@@ -264,21 +274,24 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                     {"part": pa.int64(), "about": pa.binary(), "bytes": pa.binary()}))
 
     def repeats(table: pa.Table) -> pa.Table:
-        levels, runs = SuffixLevels(), []
-        for about, data in zip(table["about"].to_pylist(), table["bytes"].to_pylist(), strict=True):
-            about = zstandard.decompress(about)
-            n = len(about) // 14
-            ids, first, length = (np.frombuffer(about, kind, n, n * at).astype(np.int64)
-                                  for kind, at in zip(_ABOUT, (0, 8, 12), strict=True))
-            hashes = _run_hashes(np.frombuffer(zstandard.decompress(data), np.uint8), least)
-            count = length - least + 1
-            begin = np.cumsum(length) - length
-            step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            keys, documents = hashes[np.repeat(begin, count) + step], np.repeat(ids, count)
+        def all_runs() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            for about, data in zip(table["about"], table["bytes"], strict=True):
+                about = zstandard.decompress(about.as_buffer())
+                n = len(about) // 14
+                ids, first, length = (np.frombuffer(about, kind, n, n * at).astype(np.int64)
+                                      for kind, at in zip(_ABOUT, (0, 8, 12), strict=True))
+                hashes = _run_hashes(np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8), least)
+                count = length - least + 1
+                begin = np.cumsum(length) - length
+                step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                yield hashes[np.repeat(begin, count) + step], np.repeat(ids, count), np.repeat(first, count) + step
+
+        # Runs are hashed again for the second look.  Kept, those of a very common passage would fill the memory;
+        # so it costs a level entry for each distinct run, and its places stay compressed.
+        levels, found = SuffixLevels(), []
+        for keys, documents, _ in all_runs():
             levels.add(keys, documents)
-            runs.append((keys, documents, np.repeat(first, count) + step))
-        found = []
-        for keys, documents, starts in runs:
+        for keys, documents, starts in all_runs():
             gone = levels.bounds(keys)[0] < documents
             documents, starts = documents[gone], starts[gone]
             order = np.lexsort((starts, documents))
