@@ -13,8 +13,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -185,6 +187,29 @@ def test_repeated_passages_are_cut_exactly(docs, empty):
     assert passages.without_repeats(empty).count() == 0
 
 
+def test_passages_that_differ_in_a_number_stay(spark):
+    """Made-up texts: the same passage with one number or another, at each alignment."""
+    texts = [words(12, 40 + i)[: 30 + i % 4] + f" {n} " + words(12, 50 + i)[:30] for i in range(4) for n in (123, 211)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["text"] for r in passages.without_repeats(docs).orderBy("doc_id").collect()] == texts
+
+
+def test_runs_with_equal_hashes_are_compared(monkeypatch):
+    hashes, attempts = passages._run_hashes, []
+
+    def poor(data, length, attempt=0):
+        attempts.append(attempt)
+        return hashes(data, length, attempt) % np.uint64(7 if attempt < 2 else 1 << 63)
+
+    monkeypatch.setattr(passages, "_run_hashes", poor)
+    texts = [words(40, 60).encode()[:90], words(40, 61).encode()[:90], words(40, 60).encode()[5:80]]
+    columns = ([7, 8, 9], [0, 10, 20], [len(t) for t in texts])
+    about = b"".join(np.array(c, kind).tobytes() for c, kind in zip(columns, passages._ABOUT, strict=True))
+    table = pa.table({"about": [zstandard.compress(about)], "bytes": [zstandard.compress(b"".join(texts))]})
+    documents, spans = passages.repeated_runs(table, 50)
+    assert documents.tolist() == [9] and spans.tolist() == [(20, 95)] and max(attempts) == 2
+
+
 def test_long_texts_are_searched_in_stretches(spark, monkeypatch):
     monkeypatch.setattr(passages, "STRETCH", 500)
     text = words(2000, 8).encode()

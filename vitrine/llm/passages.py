@@ -8,7 +8,7 @@ have equal anchors, so whatever two documents share starts at a common anchor in
    about equal size are merged, so that each entry is merged a logarithmic number of times.  A level knows the first
    and last document of each key; where these differ, the anchor is shared.
 2. Around shared anchors alone, all runs of ``least`` bytes enter such a family in turn.  A run whose first document
-   comes before the one at hand is removed there.
+   comes before the one at hand is removed there.  Runs are found by hash and compared byte for byte.
 3. The removed runs are united per document and cut out of its bytes.
 
 Both families are split by key into parts of bounded size.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +38,23 @@ _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B
 PLACE_BITS = 22
 
 
-def _run_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each position, built from hashes of halves."""
+def _run_hashes(data: np.ndarray, length: int, attempt: int = 0) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each position, built from hashes of halves.
+
+    Each step has an odd factor that is independent of the others, so that changes of several bytes do not cancel out.
+    Every ``attempt`` has other factors.
+    """
+    factors = np.random.default_rng(attempt).integers(1 << 63, size=(2, 64), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     powers, size = {1: data.astype(np.uint64) + np.uint64(1)}, 1
     while size * 2 <= length:
         h = powers[size]
-        powers[size * 2] = h[:-size] * (_ODD[0] + np.uint64(2 * size)) + h[size:]
+        powers[size * 2] = h[:-size] * factors[0, size.bit_length()] + h[size:]
         size *= 2
     total, done = powers[size], size
     while done < length:
         size = max(s for s in powers if done + s <= length)
         n = len(data) - done - size + 1
-        total = total[:n] * (_ODD[1] + np.uint64(2 * size)) + powers[size][done: done + n]
+        total = total[:n] * factors[1, size.bit_length()] + powers[size][done: done + n]
         done += size
     total = (total ^ (total >> np.uint64(32))) * _ODD[2]
     return total ^ (total >> np.uint64(29))
@@ -117,9 +123,23 @@ class SuffixLevels:
             self.levels.append(self._merged(keys, documents, documents))
         self.waiting, self.size = [], 0
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
-            a, b = self.levels.pop(), self.levels.pop()
-            # A stable sort finds the two sorted levels and merges them.
-            self.levels.append(self._merged(*(np.concatenate(x) for x in zip(b, a, strict=True)), kind="stable"))
+            self._merge_last()
+
+    def _merge_last(self) -> None:
+        a, b = self.levels.pop(), self.levels.pop()
+        # A stable sort finds the two sorted levels and merges them.
+        self.levels.append(self._merged(*(np.concatenate(x) for x in zip(b, a, strict=True)), kind="stable"))
+
+    def keep_shared(self, shift: int) -> np.ndarray:
+        """Keep only keys whose first and last entry differ above the low ``shift`` bits; returns their first entries."""
+        self.settle()
+        while len(self.levels) > 1:
+            self._merge_last()
+        for keys, low, high in self.levels:
+            shared = low >> shift < high >> shift
+            self.levels = [(keys[shared], low[shared], high[shared])] if shared.any() else []
+            return low[shared]
+        return np.zeros(0, np.int64)
 
     def bounds(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and last document over all levels for each of ``keys``."""
@@ -183,6 +203,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
+PACKED = "bucket long, ids binary, values binary"
+#: What goes with the bytes around an anchor, column by column: document, place in its text, number of bytes.
+_ABOUT = ("<i8", "<u4", "<u2")
 
 
 def _to_buckets(documents: np.ndarray, values: np.ndarray, buckets: np.uint64) -> pa.Table:
@@ -202,6 +225,93 @@ def _from_buckets(packed: DataFrame, kind: np.dtype) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(gather, "doc_id long, found binary")
 
 
+def _surroundings(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bytes]]:
+    """Row by row, the stretches around shared anchors: document, place in its text, length, and all bytes end to end."""
+    for about, data in zip(table["about"], table["bytes"], strict=True):
+        about = zstandard.decompress(about.as_buffer())
+        n = len(about) // 14
+        yield (*(np.frombuffer(about, kind, n, n * at).astype(np.int64) for kind, at in zip(_ABOUT, (0, 8, 12), strict=True)),
+               zstandard.decompress(data.as_buffer()))
+
+
+def _positions(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``begin``, ``begin + 1``, ... for each stretch of ``length`` positions."""
+    return np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+def repeated_runs(table: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and spans of all runs in ``table`` that also stand in a document of smaller id there.
+
+    Where different runs share a hash, all are hashed again with other factors, until each run found equals its
+    first occurrence byte for byte.
+    """
+    return next(found for attempt in count() if (found := _runs_by_hash(table, least, attempt)) is not None)
+
+
+def _runs_by_hash(table: pa.Table, least: int, attempt: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """As ``repeated_runs``, or None if a run differs from the first one with its hash."""
+    seen, total = [np.zeros(0, np.int64)], 0
+    for ids, _, length, _ in _surroundings(table):
+        seen.append(np.unique(ids))
+        total += int(length.sum())
+    known = np.unique(np.concatenate(seen))
+    # A run's entry is its document's rank and, in the low bits, its place among all bytes of the table.
+    shift = total.bit_length()
+    place_mask = (1 << shift) - 1
+
+    # Runs are hashed again for the second look.  Kept, those of a very common passage would fill the memory;
+    # so it costs a level entry for each distinct run, and its places stay compressed.
+    def all_runs() -> Iterator[tuple[np.ndarray, ...]]:
+        base = 0
+        for ids, first, length, data in _surroundings(table):
+            hashes = _run_hashes(np.frombuffer(data, np.uint8), least, attempt)
+            runs, begin = length - least + 1, np.cumsum(length) - length
+            at = _positions(begin, runs)
+            entries = (np.repeat(np.searchsorted(known, ids), runs) << shift) + at + base
+            yield hashes[at], entries, at, np.repeat(first - begin, runs) + at, data
+            base += len(data)
+
+    levels = SuffixLevels()
+    for keys, entries, *_ in all_runs():
+        levels.add(keys, entries)
+    originals = np.sort(levels.keep_shared(shift) & place_mask)
+
+    # The bytes of first occurrences, by the place where each stretch of them begins.
+    begins, lengths, texts, base = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], 0
+    for _, _, length, data in _surroundings(table):
+        own = originals[slice(*np.searchsorted(originals, (base, base + len(data))))] - base
+        begin = np.cumsum(length) - length
+        used = np.unique(np.searchsorted(begin, own, "right") - 1)
+        begins.append(begin[used] + base)
+        lengths.append(length[used])
+        texts.append(np.frombuffer(data, np.uint8)[_positions(begin[used], length[used])].tobytes())
+        base += len(data)
+    begins, lengths, text = np.concatenate(begins), np.concatenate(lengths), b"".join(texts)
+    moved = np.cumsum(lengths) - lengths - begins
+
+    documents, spans = [np.zeros(0, np.int64)], [np.zeros(0, SPAN)]
+    for keys, entries, at, starts, data in all_runs() if len(originals) else ():
+        low = levels.bounds(keys)[0]
+        gone = low >> shift < entries >> shift
+        if not gone.any():
+            continue
+        original, at, starts, ranks = low[gone] & place_mask, at[gone], starts[gone], entries[gone] >> shift
+        original += moved[np.searchsorted(begins, original, "right") - 1]
+        # Neighbouring runs whose first occurrences are neighbours too are compared in one go.
+        head = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(original) != 1)]))
+        size = np.diff(np.append(head, len(at))) + least - 1
+        for a, b, n in zip(at[head].tolist(), original[head].tolist(), size.tolist(), strict=True):
+            if data[a: a + n] != text[b: b + n]:
+                return None
+        order = np.lexsort((starts, ranks))
+        ranks, starts = ranks[order], starts[order]
+        head = np.flatnonzero(np.concatenate([[True], (np.diff(ranks) != 0) | (np.diff(starts) > 1)]))
+        tail = np.append(head[1:], len(order)) - 1
+        documents.append(known[ranks[head]])
+        spans.append(np.rec.fromarrays([starts[head], starts[tail] + least], dtype=SPAN))
+    return np.concatenate(documents), np.concatenate(spans)
+
+
 def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
     """``doc_id, found``: for documents with repeated passages, their byte spans as packed (start, end) pairs.
 
@@ -274,46 +384,13 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                     {"part": pa.int64(), "about": pa.binary(), "bytes": pa.binary()}))
 
     def repeats(table: pa.Table) -> pa.Table:
-        def all_runs() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-            for about, data in zip(table["about"], table["bytes"], strict=True):
-                about = zstandard.decompress(about.as_buffer())
-                n = len(about) // 14
-                ids, first, length = (np.frombuffer(about, kind, n, n * at).astype(np.int64)
-                                      for kind, at in zip(_ABOUT, (0, 8, 12), strict=True))
-                hashes = _run_hashes(np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8), least)
-                count = length - least + 1
-                begin = np.cumsum(length) - length
-                step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                yield hashes[np.repeat(begin, count) + step], np.repeat(ids, count), np.repeat(first, count) + step
-
-        # Runs are hashed again for the second look.  Kept, those of a very common passage would fill the memory;
-        # so it costs a level entry for each distinct run, and its places stay compressed.
-        levels, found = SuffixLevels(), []
-        for keys, documents, _ in all_runs():
-            levels.add(keys, documents)
-        for keys, documents, starts in all_runs():
-            gone = levels.bounds(keys)[0] < documents
-            documents, starts = documents[gone], starts[gone]
-            order = np.lexsort((starts, documents))
-            documents, starts = documents[order], starts[order]
-            if len(order):
-                new = np.concatenate([[True], (np.diff(documents) != 0) | (np.diff(starts) > 1)])
-                head = np.flatnonzero(new)
-                tail = np.append(head[1:], len(order)) - 1
-                found.append((documents[head], np.rec.fromarrays([starts[head], starts[tail] + least], dtype=SPAN)))
-        documents, spans = zip(*found, strict=True) if found else ([np.zeros(0, np.int64)], [np.zeros(0, SPAN)])
-        return _to_buckets(np.concatenate(documents), np.concatenate(spans), parts)
+        return _to_buckets(*repeated_runs(table, least), parts)
 
     near = (texts.join(wanted, "doc_id").select("doc_id", "text", "found")
             .mapInArrow(surroundings, "part long, about binary, bytes binary"))
     return _from_buckets(near.groupBy("part").applyInArrow(repeats, PACKED), SPAN)
 
 
-PACKED = "bucket long, ids binary, values binary"
-#: What goes with the bytes around an anchor, column by column: document, place in its text, number of bytes.
-_ABOUT = ("<i8", "<u4", "<u2")
-
-
 def cut_out(data: bytes, found: bytes | None) -> tuple[bytes, int, int]:
     """The bytes outside all spans, the number of bytes removed and of unbroken stretches they formed."""
     spans = np.frombuffer(found or b"", SPAN)
