@@ -288,6 +288,18 @@ def test_packed_pieces_restore_every_document(spark, docs, empty):
     assert packing.pack(packing.pieces(empty, ranks)).count() == 0
 
 
+def test_very_long_white_space_is_packed(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = packing.read_ranks(spark, f"{folder}/byte_bpe_50k.tiktoken")
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    mixed = "".join(t for t in odd_texts() if t) + "it's 12<|endoftext|> \x00\x1f\xad ü"
+    texts = [mixed + " " * 1_500_000 + mixed, "\n" * 1_500_000]
+    got = packing.pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks, 1 << 22).collect()
+    ids = [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 0], "<u4") for t in texts]
+    assert {r["doc_id"]: (r["length"], r["ids_crc32"]) for r in got} == {
+        i: (len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
+
+
 def test_digest_of_removed_text_is_stable():
     kept, removed, spans = passages.cut_out(b"0123456789", np.array([(2, 4), (3, 5), (7, 8)], passages.SPAN).tobytes())
     assert (kept, removed, spans) == (b"015689", 4, 2) and len(hashlib.sha256(kept).hexdigest()) == 64

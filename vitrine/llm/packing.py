@@ -20,12 +20,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from vitrine.llm.common import materialized, read_table
 
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
+#: tiktoken fails on about a million white-space characters in a row; texts with more than this many go to tokenizers.
+LONGEST_BLANK = 100_000
 PIECES_PER_GROUP = 40_000
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -33,13 +36,44 @@ PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long
 @lru_cache(maxsize=1)
 def load_tokenizer(ranks: bytes) -> tiktoken.Encoding:
     """The byte-pair encoding of a rank file's content: base64 token and rank on each line."""
-    merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    merges = _tokens(ranks)
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
-def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+def _tokens(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+
+
+@lru_cache(maxsize=1)
+def load_patient_tokenizer(ranks: bytes) -> Tokenizer:
+    """The same encoding in tokenizers, which is slower but takes white space of any length."""
+    tokens = _tokens(ranks)
+    # Byte-level vocabularies spell printable bytes as themselves and the others by letters from U+0100 on.
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    letters = [chr(b if b in shown else next(others)) for b in range(256)]
+    spell = lambda token: "".join(letters[b] for b in token)
+
+    def halves(token: bytes) -> tuple[str, str]:
+        """The two tokens whose merge gives ``token``."""
+        parts = [token[i: i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            i = min(range(len(parts) - 1), key=lambda i: tokens.get(parts[i] + parts[i + 1], len(tokens)))
+            parts[i: i + 2] = [parts[i] + parts[i + 1]]
+        return spell(parts[0]), spell(parts[1])
+
+    merges = [halves(t) for t in sorted(tokens, key=tokens.get) if len(t) > 1]
+    tokenizer = Tokenizer(models.BPE({spell(t): rank for t, rank in tokens.items()} | {END_OF_TEXT: len(tokens)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens([AddedToken(END_OF_TEXT, normalized=False, special=True)])
+    return tokenizer
+
+
+def encode(tokenizer: tiktoken.Encoding, ranks: bytes, text: str) -> np.ndarray:
     """Token ids; the end-of-text marker inside a text is its own id, as the vocabulary's tokenizer reads it."""
     text = text.encode("utf-8", "replace").decode()
+    if len(text) > LONGEST_BLANK and any(m.end() - m.start() > LONGEST_BLANK for m in re.finditer(r"\s+", text)):
+        return np.array(load_patient_tokenizer(ranks).encode(text, add_special_tokens=False).ids, "<u4")
     ids = tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text)
     return np.array(ids, "<u4")
 
@@ -55,7 +89,7 @@ def pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.append(encode(tokenizer, text or ""), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encode(tokenizer, ranks, text or ""), np.uint32(end_id)).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(end - capacity, 0) if piece else 0
