@@ -121,6 +121,23 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[2]["headers"] == {"etag": 'W/"x"', "content-type": "t", "age": "7"}
 
 
+def test_revisits_with_missing_or_repeated_ids_give_one_row_each(spark):
+    """Made-up captures."""
+    rows = [(1, "http://a.org", 10, "response", {"ETag": "x"}, "a"), (1, "http://a.org", 10, "response", {"ETag": "x"}, "a"),
+            (1, "http://b.org", 10, "response", {"ETag": "y"}, "b"), (None, "http://c.org", 10, "response", {"ETag": "z"}, "c"),
+            (2, "http://a.org", 20, "revisit", {"ETag": "x"}, None), (2, "http://a.org", 20, "revisit", {"ETag": "x"}, None),
+            (2, "http://b.org", 20, "revisit", {"ETag": "y"}, None), (None, "http://a.org", 30, "revisit", {"ETag": "w"}, None),
+            (None, "http://c.org", 30, "revisit", {"ETag": "z"}, None), (None, "http://d.org", 30, "revisit", None, None),
+            (3, None, 10, "response", None, "no URL"), (4, None, 30, "revisit", None, None),
+            (5, "http://e.org", None, "response", None, "no time"), (6, "http://e.org", 30, "revisit", None, None)]
+    records = spark.createDataFrame(rows, "record_id long, url string, s long, kind string, headers map<string,string>, payload string")
+    got = revisits.resolve_revisits(records.withColumn("fetched", F.timestamp_seconds("s"))).collect()
+    assert Counter((r["record_id"], r["canonical_url"], r["refers_to"], r["outcome"], r["payload"]) for r in got) == {
+        (2, "a.org", 1, "resolved", "a"): 2, (2, "b.org", 1, "resolved", "b"): 1, (None, "a.org", 1, "changed", None): 1,
+        (None, "c.org", None, "resolved", "c"): 1, (None, "d.org", None, "no response", None): 1,
+        (4, None, None, "no response", None): 1, (6, "e.org", None, "no response", None): 1}
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark, docs, empty):
     def slow(text: str | None) -> int:
         w = plain(text).encode().lower().split()

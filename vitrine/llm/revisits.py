@@ -47,22 +47,24 @@ def _agree(old: Column, new: Column, name: str) -> Column:
 
 
 def latest_responses(records: DataFrame) -> DataFrame:
-    """``record_id, refers_to`` for every revisit: the latest response of its URL before it, or null.
+    """``record_id, page, new, last`` for every revisit: its id, canonical URL and headers, and the response before it.
 
+    ``last`` is the time and id of the latest earlier response of that URL, or null.
     A busy URL's records are split by day.  Within a day a window finds the latest response; from earlier days only
     each day's last response counts.  Of responses at the same time the one with the largest id is the latest.
     """
     rows = records.select("record_id", "kind", F.unix_micros("fetched").alias("at"),
-                          F.to_date("fetched").alias("day"), canonical_url(F.col("url")).alias("page"))
-    answer = F.when(F.col("kind") == "response", F.struct("at", "record_id"))
+                          F.to_date("fetched").alias("day"), canonical_url(F.col("url")).alias("page"),
+                          F.when(F.col("kind") == "revisit", lower_names(F.col("headers"))).alias("new"))
+    usable = (F.col("kind") == "response") & F.col("page").isNotNull() & F.col("at").isNotNull()
+    answer = F.when(usable, F.struct("at", "record_id"))
     days = rows.groupBy("page", "day").agg(F.max(answer).alias("last"))
     before = Window.partitionBy("page").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("carried", F.max("last").over(before)).select("page", "day", "carried")
     earlier = Window.partitionBy("page", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("same_day", F.max(answer).over(earlier)).where(F.col("kind") == "revisit")
             .join(days, ["page", "day"], "left")
-            .select("record_id", F.col("page").alias("canonical_url"),
-                    F.coalesce("same_day", "carried")["record_id"].alias("refers_to")))
+            .select("record_id", "page", "new", F.coalesce("same_day", "carried").alias("last")))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -72,16 +74,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     names to values) and ``payload``.  Returns ``record_id, canonical_url, refers_to, outcome, headers, payload``.  The
     outcome is ``resolved``, ``changed`` (the ETag or else the modification date differs) or ``no response`` (none is
     earlier, or the URL or time is missing).  Only resolved revisits have a payload and merged headers; the others
-    keep their own.  Other kinds of record are ignored.
+    keep their own.  Other kinds of record are ignored.  Ids may be missing or repeated: each revisit gives one row, and
+    of responses with the same URL, time and id the one with the greatest payload counts.
     """
-    found = latest_responses(records)
-    own = records.where(F.col("kind") == "revisit").select("record_id", lower_names(F.col("headers")).alias("new"))
-    stored = records.where(F.col("kind") == "response").select(
-        F.col("record_id").alias("refers_to"), lower_names(F.col("headers")).alias("old"), "payload")
-    joined = found.join(own, "record_id").join(stored, "refers_to", "left")
+    # A response is known by URL, time and id together; a missing id equals another one inside a struct.
+    stored = records.where(F.col("kind") == "response").groupBy(
+        canonical_url(F.col("url")).alias("page"),
+        F.struct(F.unix_micros("fetched").alias("at"), "record_id").alias("last"),
+    ).agg(F.max(F.struct("payload", F.map_entries(lower_names(F.col("headers"))).alias("old"))).alias("stored"))
+    joined = latest_responses(records).join(stored, ["page", "last"], "left").select(
+        "record_id", F.col("page").alias("canonical_url"), "last", F.col("last")["record_id"].alias("refers_to"), "new",
+        F.map_from_entries(F.col("stored")["old"]).alias("old"), F.col("stored")["payload"].alias("payload"))
     same = F.when(F.col("old")["etag"].isNotNull() & F.col("new")["etag"].isNotNull(), _agree(F.col("old"), F.col("new"), "etag")
                   ).otherwise(_agree(F.col("old"), F.col("new"), "last-modified"))
-    outcome = F.when(F.col("refers_to").isNull(), "no response").when(same, "resolved").otherwise("changed")
+    outcome = F.when(F.col("last").isNull(), "no response").when(same, "resolved").otherwise("changed")
     changed = F.map_filter("new", lambda k, _: ~k.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("old", lambda k, _: ~F.map_contains_key(changed, k)), changed)
     done = F.col("outcome") == "resolved"
