@@ -211,6 +211,17 @@ def test_passages_that_differ_in_a_number_stay(spark):
     assert [r["text"] for r in passages.without_repeats(docs).orderBy("doc_id").collect()] == texts
 
 
+def test_passages_of_documents_with_missing_or_shared_ids(spark, tmp_path):
+    a, b, c, d, shared = (words(30, 70 + i) for i in range(5))
+    rows = [(1, a), (1, b + "1" + shared), (2, shared + "2" + c), (None, shared + "3" + d), (None, shared + "3" + d), (None, a)]
+    left = [(1, a), (1, b + "1" + shared), (2, "2" + c), (None, "3" + d), (None, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert Counter((r["doc_id"], r["text"]) for r in passages.without_repeats(docs).collect()) == Counter(left)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert Counter((r["doc_id"], r["kept_sha256"]) for r in passages.document_passages(spark, str(tmp_path)).collect()) == Counter(
+        (i, hashlib.sha256(t.encode()).hexdigest()) for i, t in left)
+
+
 def test_runs_with_equal_hashes_are_compared(monkeypatch):
     hashes, attempts = passages._run_hashes, []
 

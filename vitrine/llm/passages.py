@@ -26,7 +26,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import read_table
+from vitrine.llm.common import materialized, read_table
+from vitrine.operators.ordering import number_rows
 
 ANCHOR = 20
 #: Each part of the key space serves about this many bytes of text.
@@ -405,23 +406,52 @@ def cut_out(data: bytes, found: bytes | None) -> tuple[bytes, int, int]:
     return kept, len(data) - len(kept), len(head)
 
 
+def ids_tell_rows_apart(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id`` of its own."""
+    return docs.groupBy("doc_id").count().where(F.col("doc_id").isNull() | (F.col("count") > 1)).isEmpty()
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: another number for each row, in order of ``doc_id``, and rows without an id last.
+
+    Rows that share an id are ordered by a hash of their text.
+    """
+    rows = materialized(docs.withColumn("_row", F.monotonically_increasing_id()))
+    ids = rows.select(F.col("doc_id").cast("long").alias("_id"), "_row", F.xxhash64("text").alias("_h1"),
+                      F.hash("text").alias("_h2"))
+    known = number_rows(ids.where(F.col("_id").isNotNull()), "_id", "_key").select("_row", "_key")
+    others = ids.where(F.col("_id").isNull()).select("_row", (F.col("_row") + F.lit(1 << 62)).alias("_key"))
+    return rows.join(materialized(known.unionByName(others)), "_row").drop("_row")
+
+
 def without_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; all rows and columns stay.
 
-    A cut inside a character drops the rest of it.  Null texts stay null.
+    A cut inside a character drops the rest of it.  Null texts stay null.  Ids may be missing or repeated.
     """
     @F.udf("string", useArrow=True)
     def rest(text: str | None, found: bytes | None) -> str | None:
         return None if text is None else cut_out(text.encode(), found)[0].decode("utf-8", "ignore")
 
-    spans = repeated_spans(docs, least).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
-    joined = docs.join(spans, docs["doc_id"] == F.col("_id"), "left")
-    return joined.select(*(rest(docs[c], "_found").alias(c) if c == "text" else docs[c] for c in docs.columns))
+    rows = docs.withColumn("_key", F.col("doc_id").cast("long")) if ids_tell_rows_apart(docs) else numbered(docs)
+    spans = repeated_spans(rows.select(F.col("_key").alias("doc_id"), "text"), least).select(
+        F.col("doc_id").alias("_key"), F.col("found").alias("_found"))
+    joined = rows.join(spans, "_key", "left")
+    return joined.select(*(rest(c, "_found").alias(c) if c == "text" else c for c in docs.columns))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes or more that an earlier one holds."""
-    docs = keyed_texts(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    if ids_tell_rows_apart(docs):
+        return _digests(docs)
+    rows = numbered(docs)
+    done = _digests(rows.select(F.col("_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key")
+    return rows.select("_key", F.col("doc_id").cast("long")).join(done, "_key").drop("_key")
+
+
+def _digests(docs: DataFrame) -> DataFrame:
+    docs = keyed_texts(docs)
     columns = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
                "kept_sha256": pa.string()}
 
