@@ -11,11 +11,12 @@ import random
 import re
 from itertools import permutations
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.test_corpus_operators import SCHEMA, odd_texts, plain, words
-from vitrine.llm import audit, encoding, infilling
+from vitrine.llm import audit, encoding, infilling, packing
 
 
 def sha(text: str) -> str:
@@ -73,14 +74,14 @@ def test_infilling_takes_long_texts_missing_and_repeated_ids(spark):
 
 
 def test_ids_and_decoded_texts_equal_the_tokenizers(spark, folder, texts, empty):
-    content = encoding.read_tokenizer(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    tokenizer = Tokenizer.from_str(content)
+    ranks = packing.read_ranks(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     expected = {}
     for i, text in enumerate(texts):
         ids = tokenizer.encode(plain(text), add_special_tokens=False).ids
         expected[i * 3 + 1] = (len(ids), sha(",".join(map(str, ids))), sha(tokenizer.decode(ids, skip_special_tokens=False)))
     assert {r["doc_id"]: tuple(r)[1:] for r in encoding.encoded_documents(spark, folder).collect()} == expected
-    assert encoding.decode(encoding.encode(empty, content), content).count() == 0
+    assert encoding.decode(encoding.encode(empty, ranks), ranks).count() == 0
 
 
 def test_shared_passages_are_cut_into_the_same_chunks_and_encoded_once(texts):
@@ -90,34 +91,24 @@ def test_shared_passages_are_cut_into_the_same_chunks_and_encoded_once(texts):
     assert len(set(one) & set(two)) >= len(one) - 3 > 5
     assert all(b"".join(cut(t.encode())) == t.encode() and all(c.decode() for c in cut(t.encode())) for t in texts if t)
 
-    class Counted:
-        """A tokenizer that notes what it is given."""
-        seen: list[str] = []
-        inner = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-
-        def encode_batch_fast(self, given, **options):
-            self.seen += given
-            return self.inner.encode_batch_fast(given, **options)
-
-    encoder = encoding.Encoder(Counted())
+    given = []
+    encoder = encoding.Encoder(lambda text: given.append(text) or np.zeros(0, np.uint32))
     encoder.encode(shared, encoding.chunk_ends(shared))
-    before = len("".join(Counted.seen))
+    before = len("".join(given))
     copy = words(50, 42).encode() + shared
     encoder.encode(copy, encoding.chunk_ends(copy))
-    assert len("".join(Counted.seen)) - before < len(copy) / 5
+    assert len("".join(given)) - before < len(copy) / 5
 
 
 def test_any_cuts_give_the_same_ids(texts):
     """Joins are repaired wherever a text is cut, and whatever the encoder has forgotten."""
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    encoder = encoding.Encoder(tokenizer)
-    encoder.words.most = encoder.words.free = 300
+    encoder = encoding.Encoder(lambda text: np.array(tokenizer.encode(text).ids, np.uint32), memory=300)
     r = random.Random(5)
     for text in filter(None, texts):
         text = text[:3000]
         ends = sorted({*(len(text[: r.randrange(1, len(text) + 1)].encode()) for _ in range(20)), len(text.encode())})
-        ids = encoder.encode(text.encode(), ends)
-        assert [int.from_bytes(ids[k: k + 4], "little") for k in range(0, len(ids), 4)] == tokenizer.encode(text).ids
+        assert encoder.encode(text.encode(), ends).tolist() == tokenizer.encode(text).ids
 
 
 def test_audit_equals_filters_applied_in_every_order(spark, folder, texts, empty):

@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from vitrine.llm import packing
 from vitrine.llm.common import read_table
 
 #: Random factors of the rolling hash, one for each byte value.
@@ -34,9 +35,10 @@ LEAST, CUT_BITS = 256, 10
 STRETCH = 1 << 20
 #: Between a visible character and a space or line feed, the tokenizer always starts a new word.  Some versions of
 #: Unicode count U+180E as white space.
-WORD_START = re.compile(r"(?<=[^\s\u180e])(?=[ \n])")
-#: Characters of words, and of chunks, whose ids a task remembers.
-WORD_MEMORY, CHUNK_MEMORY = 4_000_000, 16_000_000
+FIRST_WORD_START = re.compile(r"(?s).*?[^\s\u180e](?=[ \n])")
+LAST_WORD_START = re.compile(r"(?s).*[^\s\u180e](?=[ \n])")
+#: Chunks with this many characters together are remembered; then the memory starts anew.
+MEMORY = 16_000_000
 
 
 def rolling_hashes(data: np.ndarray) -> np.ndarray:
@@ -69,76 +71,49 @@ def hash_of(chunk: bytes) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(chunk), "little", signed=True)
 
 
-class Memory(dict):
-    """A dictionary by text that forgets all its entries when their texts exceed ``most`` characters."""
-
-    def __init__(self, most: int):
-        super().__init__()
-        self.most = self.free = most
-
-    def remember(self, text: str, value: object) -> None:
-        self.free -= len(text)
-        if self.free < 0:
-            self.clear()
-            self.free = self.most - len(text)
-        if self.free >= 0:
-            self[text] = value
+class Encoder:
+    """Token ids of whole texts, built from those of their chunks; ``tokenize`` gives the ids of any text."""
 
+    def __init__(self, tokenize: Callable[[str], np.ndarray], memory: int = MEMORY):
+        self.tokenize, self.memory, self.held = tokenize, memory, 0
+        self.known: dict[str, tuple[str, np.ndarray | None, str]] = {}
 
-class Encoder:
-    """Token ids of whole texts, as little-endian 32-bit numbers in bytes, built from remembered chunks and words."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.words, self.chunks = Memory(WORD_MEMORY), Memory(CHUNK_MEMORY)
-
-    def encode_words(self, words: list[str]) -> bytes:
-        """Ids of words that each begin at a word start or at the text's beginning."""
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        if not new:
-            return b"".join(map(self.words.__getitem__, words))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded, strict=True)}
-        result = b"".join([ids[w] if w in ids else self.words[w] for w in words])
-        for word, value in ids.items():
-            self.words.remember(word, value)
-        return result
-
-    def chunk(self, text: str) -> tuple[str, bytes | None, str]:
+    def chunk(self, text: str) -> tuple[str, np.ndarray | None, str]:
         """The text before a chunk's first word start, the ids from there to its last one, and the text from there on."""
-        if text not in self.chunks:
-            first, *inner = WORD_START.split(text)
-            self.chunks.remember(text, known := (first, self.encode_words(inner[:-1]), inner[-1]) if inner else (first, None, ""))
-            return known
-        return self.chunks[text]
-
-    def encode(self, data: bytes, ends: Iterable[int]) -> bytes:
-        """The ids of the whole text whose chunks end at ``ends``."""
+        if text not in self.known:
+            first, last = FIRST_WORD_START.match(text), LAST_WORD_START.match(text)
+            self.held += len(text)
+            if self.held > self.memory:
+                self.known.clear()
+                self.held = len(text)
+            self.known[text] = (text, None, "") if first is None else (
+                first[0], self.tokenize(text[first.end(): last.end()]), text[last.end():])
+        return self.known[text]
+
+    def encode(self, data: bytes, ends: Iterable[int]) -> np.ndarray:
+        """The ids of the whole UTF-8 text whose chunks end at ``ends``."""
         ids, join, start = [], [], 0
         for end in ends:
             before, inner, after = self.chunk(data[start:end].decode())
             join.append(before)
             if inner is not None:
-                ids += [self.encode_words(["".join(join)]), inner]
+                ids += [self.tokenize("".join(join)), inner]
                 join = [after]
             start = end
-        return b"".join([*ids, self.encode_words(["".join(join)]) if any(join) else b""])
+        return np.concatenate([*ids, self.tokenize("".join(join))])
 
 
-def load_tokenizer(content: str) -> Tokenizer:
-    """A tokenizer from its JSON file's content, on one thread, without truncation and padding."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+@lru_cache(maxsize=1)
+def shared_encoder(ranks: bytes) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that they share its chunks."""
+    return Encoder(partial(packing.encode, packing.load_tokenizer(ranks), ranks))
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id, ids``: every row's token ids, without special tokens around them; a null or empty text has none.
 
-    ``tokenizer`` is the JSON of a byte-level tokenizer.  Its special tokens inside a text get their own ids.  Rows may
-    repeat; other columns of ``docs`` are left out.
+    ``ranks`` is a rank file's content: base64 token and rank on each line.  The end-of-text marker inside a text gets its
+    own id.  Rows may repeat; other columns of ``docs`` are left out.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,12 +127,12 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
                 [*batch.columns, pa.array(ends, pa.list_(pa.int32())), pa.array(keys, pa.int64())], ["doc_id", "text", "ends", "key"])
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(load_tokenizer(tokenizer))
+        encoder = shared_encoder(ranks)
         for batch in batches:
             found = [encoder.encode(text.as_buffer().to_pybytes(), ends)
                      for text, ends in zip(batch.column("text"), batch.column("ends").to_pylist(), strict=True)]
-            offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            offsets = np.cumsum([0, *map(len, found)])
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([[], *found]).astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -166,33 +141,29 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     return chunked.select("doc_id", "text", "ends").mapInArrow(to_ids, f"doc_id {kind}, ids array<int>")
 
 
-def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """``encoded`` (``doc_id, ids``) with the column ``text``: what the ids stand for, special tokens included."""
+def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
+    """``encoded`` (``doc_id, ids``) with the column ``text``: what the ids stand for, the end-of-text marker included.
+
+    Bytes that are no UTF-8 become U+FFFD.
+    """
     def to_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = load_tokenizer(tokenizer)
+        tokenizer = packing.load_tokenizer(ranks)
         for batch in batches:
-            texts = [decoder.decode(ids.values.to_pylist(), skip_special_tokens=False) for ids in batch.column("ids")]
+            texts = [tokenizer.decode(ids.values.to_pylist()) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(to_text, f"doc_id {kind}, ids array<int>, text string")
 
 
-def read_tokenizer(spark: SparkSession, path: str) -> str:
-    """A tokenizer's JSON file, from the driver's disk or any store that Spark reads."""
-    if re.match(r"[a-z0-9]+://", path):
-        return bytes(spark.read.format("binaryFile").load(path).first()["content"]).decode()
-    with open(path, encoding="utf-8") as file:
-        return file.read()
-
-
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text decoded from them.
 
-    The tokenizer's folder defaults to TOKENIZER_DIR.
+    The vocabulary's folder defaults to TOKENIZER_DIR.
     """
-    tokenizer = read_tokenizer(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    found = decode(encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks = packing.read_ranks(spark, f"{folder}/byte_bpe_50k.tiktoken")
+    found = decode(encode(read_table(spark, data_dir, "documents"), ranks), ranks)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
