@@ -81,6 +81,8 @@ def test_ids_and_decoded_texts_equal_the_tokenizers(spark, folder, texts, empty)
         ids = tokenizer.encode(plain(text), add_special_tokens=False).ids
         expected[i * 3 + 1] = (len(ids), sha(",".join(map(str, ids))), sha(tokenizer.decode(ids, skip_special_tokens=False)))
     assert {r["doc_id"]: tuple(r)[1:] for r in encoding.encoded_documents(spark, folder).collect()} == expected
+    back = encoding.decode(encoding.encode(spark.read.parquet(f"{folder}/documents.parquet"), ranks), ranks).collect()
+    assert {r["doc_id"]: r["text"] for r in back} == {i * 3 + 1: plain(t) for i, t in enumerate(texts)}
     assert encoding.decode(encoding.encode(empty, ranks), ranks).count() == 0
 
 

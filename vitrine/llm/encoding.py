@@ -38,7 +38,7 @@ STRETCH = 1 << 20
 FIRST_WORD_START = re.compile(r"(?s).*?[^\s\u180e](?=[ \n])")
 LAST_WORD_START = re.compile(r"(?s).*[^\s\u180e](?=[ \n])")
 #: Chunks with this many characters together are remembered; then the memory starts anew.
-MEMORY = 16_000_000
+MEMORY = 6_000_000
 
 
 def rolling_hashes(data: np.ndarray) -> np.ndarray:
@@ -109,11 +109,18 @@ def shared_encoder(ranks: bytes) -> Encoder:
     return Encoder(partial(packing.encode, packing.load_tokenizer(ranks), ranks))
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+def texts_of(ids: Iterable[np.ndarray], ranks: bytes) -> pa.Array:
+    """What lists of ids stand for, the end-of-text marker included; bytes that are no UTF-8 become U+FFFD."""
+    tokenizer = packing.load_tokenizer(ranks)
+    return pa.array([tokenizer.decode(i.tolist()) for i in ids], pa.string())
+
+
+def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
     """``doc_id, ids``: every row's token ids, without special tokens around them; a null or empty text has none.
 
     ``ranks`` is a rank file's content: base64 token and rank on each line.  The end-of-text marker inside a text gets its
-    own id.  Rows may repeat; other columns of ``docs`` are left out.
+    own id.  Rows may repeat; other columns of ``docs`` are left out.  If ``decoded``, the column ``text`` follows: what the
+    ids stand for, found by the same Python worker, which a later ``decode`` would need a second one for.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,24 +140,22 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
                      for text, ends in zip(batch.column("text"), batch.column("ends").to_pylist(), strict=True)]
             offsets = np.cumsum([0, *map(len, found)])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([[], *found]).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": lists}
+            yield pa.RecordBatch.from_pydict(columns | ({"text": texts_of(found, ranks)} if decoded else {}))
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     chunked = texts.mapInArrow(cut, f"doc_id {kind}, text string, ends array<int>, key long").hint("rebalance", "key")
-    return chunked.select("doc_id", "text", "ends").mapInArrow(to_ids, f"doc_id {kind}, ids array<int>")
+    return chunked.select("doc_id", "text", "ends").mapInArrow(
+        to_ids, f"doc_id {kind}, ids array<int>{', text string' if decoded else ''}")
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """``encoded`` (``doc_id, ids``) with the column ``text``: what the ids stand for, the end-of-text marker included.
-
-    Bytes that are no UTF-8 become U+FFFD.
-    """
+    """``encoded`` (``doc_id, ids``) with the column ``text``: what the ids stand for."""
     def to_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = packing.load_tokenizer(ranks)
         for batch in batches:
-            texts = [tokenizer.decode(ids.values.to_pylist()) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            ids = (i.values.to_numpy() for i in batch.column("ids"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts_of(ids, ranks)], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(to_text, f"doc_id {kind}, ids array<int>, text string")
@@ -163,7 +168,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = packing.read_ranks(spark, f"{folder}/byte_bpe_50k.tiktoken")
-    found = decode(encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    found = encode(read_table(spark, data_dir, "documents"), ranks, decoded=True)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
