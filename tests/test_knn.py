@@ -71,7 +71,7 @@ def _brute_force(train_rows, points, k=3):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_grid_search_equals_brute_force(spark, data_root, folder):
+def test_search_equals_brute_force(spark, data_root, folder):
     path = data_dir(data_root, folder)
     train = read_weather(spark, path)
     queries = read_weather_queries(spark, path)
@@ -83,13 +83,13 @@ def test_grid_search_equals_brute_force(spark, data_root, folder):
     assert got == expected
 
 
-def test_sparse_points_need_several_rings(spark):
-    # Made-up far-apart training points force the search to widen its ring.
+def test_sparse_points_need_other_cells(spark):
+    # Made-up far-apart training points whose nearest rows lie in several cells.
     train = spark.createDataFrame([(1, 0, 0, 0), (2, 1000, 0, 1), (3, 0, 1000, 1), (4, 1000, 1000, 1),
                                    (5, 1, 1, 0), (6, 2, 2, 0)] + [(10 + i, 500 + i, 500, 1) for i in range(50)],
                                   SCHEMA)
     query = spark.createDataFrame([(1, 0, 990), (2, 3, 3)], "consulta_id long, temperatura long, umidade long")
-    near = knn.nearest_neighbours(train, query, k=3, cell_size=5.0)
+    near = knn.nearest_neighbours(train, query, k=3, cell_rows=3)
     got = {(r["_q0"], r["ordem"]): r["vizinho"] for r in near.collect()}
     assert got[(3.0, 1)] == 6 and got[(0.0, 1)] == 3
 
@@ -104,3 +104,22 @@ def test_approximate_mode_answers_every_point_and_mostly_agrees(spark, data_root
     assert set(rough) == set(exact) and set(rough.values()) <= {0, 1}
     agree = sum(rough[q] == exact[q] for q in exact) / len(exact)
     assert agree >= 0.8
+
+
+def test_crowded_area_is_cut_into_many_cells(spark, monkeypatch):
+    # Made-up measurements: nine of ten lie in one small area, and the cells are planned from a sample.
+    monkeypatch.setattr(knn, "SAMPLED_ROWS", 4000)
+    r = np.random.default_rng(3)
+    xy = np.concatenate([500 + r.random((9000, 2)), r.random((1000, 2)) * 1000]).round(3)
+    train = spark.createDataFrame([(i, float(x), float(y), i % 2) for i, (x, y) in enumerate(xy)], "medicao_id long, a double, b double, alvo int")
+    points = np.concatenate([500 + r.random((200, 2)), r.random((100, 2)) * 1200 - 100]).round(3)
+    queries = spark.createDataFrame([(float(x), float(y)) for x, y in points], "a double, b double")
+    near = knn.nearest_neighbours(train, queries, 5, ("a", "b")).orderBy("_q0", "_q1", "ordem").collect()
+    expected = []
+    for x, y in sorted(map(tuple, points)):
+        d2 = (xy[:, 0] - x) ** 2 + (xy[:, 1] - y) ** 2
+        expected += [(x, y, n + 1, int(i)) for n, i in enumerate(np.lexsort((np.arange(len(xy)), d2))[:5])]
+    assert [(n["_q0"], n["_q1"], n["ordem"], n["vizinho"]) for n in near] == expected
+    cells = knn.Cells(xy[::3], 32)
+    sizes = train.groupBy(cells.within([F.col("a"), F.col("b")], F.lit(0.0)).alias("cell")).count().toPandas()["count"]
+    assert len(sizes) > 50 and sizes.max() < 400

@@ -11,14 +11,13 @@ proportional to the data instead:
   the shuffle) keeps those.
 * **Query points.** Query rows at the same point get the same neighbours, so
   the search runs once per distinct query point and is joined back.
-* **Grid with growing rings.** Space is cut into square cells of a side
-  chosen so that a cell holds a few training points.  Each query point looks
-  at the cells within a ring radius R; its k best candidates are final when
-  the k-th is closer than the nearest edge of the searched square (nothing
-  outside can be closer) or the square covers all training points.  Points
-  not yet final go to the next round with R doubled.  Every round is
-  checkpointed to the shared checkpoint folder, so lineage stays short and a
-  lost executor only repeats the current round.
+* **Cells that follow the data.** A k-d tree cuts space at medians of a bounded
+  sample, so every cell holds about as many training rows as any other,
+  however crowded one area is.  Each query point is first compared with its
+  own cell.  The k-th distance found there limits the search: the second
+  step visits only the other cells that lie within it, which makes the result
+  exact.  Each step is checkpointed to the shared checkpoint folder, so a
+  lost executor repeats one step at most.
 
 Distances are Euclidean on the features cast to double, neighbours are
 ordered by squared distance then id, and the vote goes to the most frequent
@@ -27,10 +26,10 @@ label, a tie to the smaller label.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +38,9 @@ from vitrine.session import checkpoint_root
 
 FEATURES = ("temperatura", "umidade")
 
+# Training rows that the cells are planned from; larger tables are sampled.
+SAMPLED_ROWS = 250_000
+
 # Decision texts for the two beach labels.
 GOES_TO_BEACH = "Vai à praia 🏖️"
 STAYS_HOME = "Não vai à praia 🏠"
@@ -79,91 +81,98 @@ def _sum(columns: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a + b, columns)
 
 
-def _cell(value: Column, size: float) -> Column:
-    return F.floor(value / F.lit(size)).cast("bigint")
+class Cells:
+    """A k-d tree over a sample of points; its leaves are the cells, each with ``least`` or more points of the sample."""
+
+    def __init__(self, points: np.ndarray, least: int):
+        self.axis, self.split, self.low, self.high = [], [], [], []
+        self.depth = 0
+        self._add(points, max(least, 1), 0)
+
+    def _add(self, points: np.ndarray, least: int, depth: int) -> int:
+        node = len(self.axis)
+        for column, nothing in ((self.axis, None), (self.split, None), (self.low, node), (self.high, node)):
+            column.append(nothing)
+        self.depth = max(self.depth, depth)
+        # The widest axis is cut at its median; one on which too many points are equal gives way to the next.
+        for axis in np.argsort(-np.ptp(points, axis=0), kind="stable"):
+            split = float(np.partition(points[:, axis], (len(points) - 1) // 2)[(len(points) - 1) // 2])
+            below = points[:, axis] <= split
+            if min(below.sum(), (~below).sum()) >= least:
+                self.axis[node], self.split[node] = int(axis), split
+                self.low[node] = self._add(points[below], least, depth + 1)
+                self.high[node] = self._add(points[~below], least, depth + 1)
+                break
+        return node
+
+    def _at(self, values: list, kind: str, node: Column) -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), node)
+
+    def within(self, point: Sequence[Column], radius: Column) -> Column:
+        """Every cell that may hold a point within ``radius``, in an array; radius 0 gives the point's own cell."""
+        def next_nodes(node: Column) -> Column:
+            value = F.get(F.array(*point), self._at(self.axis, "int", node))
+            split = self._at(self.split, "double", node)
+            low, high = self._at(self.low, "int", node), self._at(self.high, "int", node)
+            return F.when(split.isNull(), F.array(node)).otherwise(F.concat(
+                F.when(value - radius <= split, F.array(low)).otherwise(F.array().cast("array<int>")),
+                F.when(value + radius > split, F.array(high)).otherwise(F.array().cast("array<int>"))))
+
+        root = F.array(F.lit(0))
+        if not self.depth:
+            return root
+        return F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), root,
+                           lambda nodes, _: F.flatten(F.transform(nodes, next_nodes)))
 
 
 def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int = 3,
                        features: Sequence[str] = FEATURES, id_col: str = "medicao_id",
-                       label_col: str = "alvo", cell_size: float | None = None,
-                       exact: bool = True, max_rounds: int = 64) -> DataFrame:
+                       label_col: str = "alvo", exact: bool = True, cell_rows: int = 32) -> DataFrame:
     """The k nearest training rows of every distinct query point.
 
     Returns one row per (query point, neighbour): the point's features as
     ``_q0.._q{d-1}``, ``ordem`` (1..k), ``vizinho`` (training id),
-    ``distancia`` and the neighbour's label.  With ``exact=False`` a point
-    stops at the first ring that yields k candidates (an approximate search
-    for inputs where exact search costs too much).
+    ``distancia`` and the neighbour's label.  A cell holds ``cell_rows`` or
+    more training rows, up to twice as many as long as the sample holds all
+    of them.  With ``exact=False`` a point is only compared with its own cell
+    (an approximate search for inputs where exact search costs too much).
     """
-    spark = train.sparkSession
     dims = len(features)
     tcols, qcols = _point_cols("_t", dims), _point_cols("_q", dims)
-    ccols, ncols = _point_cols("_c", dims), _point_cols("_n", dims)
-
     per_point = Window.partitionBy(*tcols).orderBy(F.col(id_col))
     kept = (train.select(*[F.col(f).cast("double").alias(t) for f, t in zip(features, tcols, strict=True)],
                          F.col(id_col), F.col(label_col))
-            .withColumn("_rn", F.row_number().over(per_point)).where(F.col("_rn") <= k))
-    stats = kept.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_rn") == 1).alias("points"),
-                     *[F.min(t).alias(f"lo{i}") for i, t in enumerate(tcols)],
-                     *[F.max(t).alias(f"hi{i}") for i, t in enumerate(tcols)]).first()
-    if stats["rows"] < k:
-        raise ValueError(f"need at least {k} training rows, found {stats['rows']}")
-    lows = [stats[f"lo{i}"] for i in range(dims)]
-    highs = [stats[f"hi{i}"] for i in range(dims)]
-    if cell_size is None:
-        volume = math.prod(max(h - lo, 1.0) for lo, h in zip(lows, highs, strict=True))
-        cell_size = max(1e-9, (volume * 2 * k / max(stats["points"], 1)) ** (1.0 / dims))
-    size = float(cell_size)
-
-    cells = kept.select(*tcols, *[_cell(F.col(t), size).alias(n) for t, n in zip(tcols, ncols, strict=True)],
-                        F.col(id_col).alias("vizinho"), F.col(label_col).alias("_label"))
-    pending = (queries.select(*[F.col(f).cast("double").alias(q) for f, q in zip(features, qcols, strict=True)])
-               .distinct()
-               .select(*qcols, *[_cell(F.col(q), size).alias(c) for q, c in zip(qcols, ccols, strict=True)]))
-    # Only cells between the lowest and highest training cell are probed, and a point outside them starts with a
-    # square that reaches them, so a far point costs about as much as a near one.
-    first, last = ([math.floor(x / size) for x in ends] for ends in (lows, highs))
-    outside = F.greatest(F.lit(0).cast("bigint"), *[F.greatest(F.lit(a) - F.col(c), F.col(c) - F.lit(b))
-                                                    for c, a, b in zip(ccols, first, last, strict=True)])
-
-    checkpoint_root(spark)
-    found = []
-    radius = 1
-    for _ in range(max_rounds):
-        probes = pending
-        reach = outside + F.lit(radius)
-        for c, n, a, b in zip(ccols, ncols, first, last, strict=True):
-            low, high = F.greatest(F.col(c) - reach, F.lit(a)), F.least(F.col(c) + reach, F.lit(b))
-            probes = probes.withColumn(n, F.explode(F.sequence(low, high)))
-        d2 = _sum([(F.col(q) - F.col(t)) ** 2 for q, t in zip(qcols, tcols, strict=True)])
-        candidates = probes.join(cells, ncols).select(*qcols, *ccols, "vizinho", "_label", d2.alias("_d2"))
-        by_point = Window.partitionBy(*qcols)
-        best = (candidates
-                .withColumn("ordem", F.row_number().over(by_point.orderBy("_d2", "vizinho")))
-                .where(F.col("ordem") <= k)
-                .withColumn("_found", F.count(F.lit(1)).over(by_point))
-                .withColumn("_d2k", F.max("_d2").over(by_point)))
-        # Distance from the point to the nearest edge of the searched square.
-        edge = F.least(*[F.least(F.col(q) - (F.col(c) - reach) * size,
-                                 (F.col(c) + reach + 1) * size - F.col(q))
-                         for q, c in zip(qcols, ccols, strict=True)])
-        covers_all = reduce(lambda a, b: a & b, [
-            ((F.col(c) - reach) * size <= F.lit(lo)) & ((F.col(c) + reach + 1) * size > F.lit(hi))
-            for c, lo, hi in zip(ccols, lows, highs, strict=True)])
-        complete = F.col("_found") >= k
-        final = complete & (F.lit(not exact) | covers_all | (F.col("_d2k") < edge * edge))
-        best = best.withColumn("_final", final).checkpoint(eager=True)
-        found.append(best.where("_final").select(*qcols, "ordem", "vizinho", "_d2", "_label"))
-        settled = best.where("_final").select(*qcols).distinct()
-        pending = pending.join(settled, qcols, "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        radius *= 2
-    else:
-        raise RuntimeError("nearest-neighbour search did not converge")
-    union = reduce(DataFrame.unionByName, found)
-    return union.select(*qcols, F.col("ordem").cast("int").alias("ordem"), "vizinho",
+            .withColumn("_rn", F.row_number().over(per_point)).where(F.col("_rn") <= k).drop("_rn"))
+    rows = kept.count()
+    if rows < k:
+        raise ValueError(f"need at least {k} training rows, found {rows}")
+    sample = kept.select(*tcols)
+    if rows > SAMPLED_ROWS:
+        sample = sample.sample(SAMPLED_ROWS / rows, seed=1)
+    cells = Cells(sample.toPandas().to_numpy(float), max(cell_rows, k))
+
+    checkpoint_root(train.sparkSession)
+    stored = kept.select(*tcols, cells.within([F.col(t) for t in tcols], F.lit(0.0))[0].alias("_cell"),
+                         F.col(id_col).alias("vizinho"), F.col(label_col).alias("_label"))
+    points = [F.col(q) for q in qcols]
+    home = (queries.select(*[F.col(f).cast("double").alias(q) for f, q in zip(features, qcols, strict=True)]).distinct()
+            .withColumn("_cell", cells.within(points, F.lit(0.0))[0]))
+    d2 = _sum([(F.col(q) - F.col(t)) ** 2 for q, t in zip(qcols, tcols, strict=True)])
+    nearest = Window.partitionBy(*qcols).orderBy("_d2", "vizinho")
+
+    def compared(probes: DataFrame) -> DataFrame:
+        return probes.join(stored, "_cell").select(*qcols, "_cell", "vizinho", "_label", d2.alias("_d2"))
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return candidates.withColumn("ordem", F.row_number().over(nearest)).where(F.col("ordem") <= k)
+
+    found = best(compared(home)).checkpoint(eager=True)
+    if exact:
+        # A little more than the k-th distance, so that rounding leaves no equally near row out.
+        reach = found.where(F.col("ordem") == k).withColumn("_near", cells.within(points, F.sqrt("_d2") * (1 + 1e-9)))
+        others = reach.select(*qcols, F.explode(F.array_remove("_near", F.col("_cell"))).alias("_cell"))
+        found = best(found.drop("ordem").unionByName(compared(others))).checkpoint(eager=True)
+    return found.select(*qcols, F.col("ordem").cast("int").alias("ordem"), "vizinho",
                         F.sqrt("_d2").alias("distancia"), F.col("_label").alias(label_col))
 
 

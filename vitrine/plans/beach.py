@@ -77,8 +77,12 @@ def beach_knn_job(spark: SparkSession, data_dir: str, folder: str | None = None)
     """
     folder = folder or fresh_folder(spark, "beach")
     train, test = _parts(spark, data_dir)
-    predicted = test.select("medicao_id", "alvo").join(knn.predict(train, test, "medicao_id", K), "medicao_id")
-    write_page({"predictions": predicted, "new_points": knn_score_new(spark, data_dir)}, folder)
+    new = read_weather_queries(spark, data_dir)
+    # One search serves the test rows and the new points.
+    points = test.select(*knn.FEATURES).unionByName(new.select(*knn.FEATURES))
+    votes = knn.vote(knn.nearest_neighbours(train, points, K)).checkpoint()
+    predicted = test.select("medicao_id", "alvo").join(knn.neighbours_of_rows(test, votes, "medicao_id"), "medicao_id")
+    write_page({"predictions": predicted, "new_points": _named(knn.neighbours_of_rows(new, votes, "consulta_id"))}, folder)
     predicted = spark.read.parquet(f"{folder}/predictions")
     train_size = train.select(F.count(F.lit(1))).scalar()
     return accuracy_of(predicted).select(
@@ -86,11 +90,14 @@ def beach_knn_job(spark: SparkSession, data_dir: str, folder: str | None = None)
         percent_text(F.col("acuracia") * 100, 2).alias("acuracia_fmt"))
 
 
+def _named(predicted: DataFrame) -> DataFrame:
+    return predicted.select("consulta_id", "previsao", knn.decision_text().alias("decisao"))
+
+
 def _score(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
     train, _ = _parts(spark, data_dir)
     queries = read_weather_queries(spark, data_dir)
-    predicted = knn.predict(train, queries, "consulta_id", K, exact=exact)
-    return predicted.select("consulta_id", "previsao", knn.decision_text().alias("decisao"))
+    return _named(knn.predict(train, queries, "consulta_id", K, exact=exact))
 
 
 def knn_score_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +106,7 @@ def knn_score_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As knn_score_new, but each point stops at the first grid ring with k candidates."""
+    """As knn_score_new, but each point is only compared with the cell it lies in."""
     return _score(spark, data_dir, exact=False)
 
 
