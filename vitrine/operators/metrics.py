@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import money_sum, safe_ratio
+from vitrine.operators.customers import named_customer
 from vitrine.operators.ordering import rank_groups, rank_many, rank_within, running_totals
 
 GROSS = "total_venda"
@@ -420,3 +421,34 @@ def state_map(rows: DataFrame) -> DataFrame:
                  money_sum("lucro").alias("lucro"))
             .select("estado", "faturamento", "lucro", _share_of_all("faturamento").alias("percentual"),
                     _pct(F.col("lucro"), F.col("faturamento")).alias("margem_pct"), "loja_lider"))
+
+
+def sales_totals_cube(rows: DataFrame) -> DataFrame:
+    """Sales by region, store and category at every level of detail; NULL in one of these columns means all.
+
+    Rows are first summed per customer and finest group, so the eight ways of grouping work on that smaller table.
+    """
+    levels = ["regiao", "loja", "categoria"]
+    sums = {"faturamento": GROSS, "lucro": PROFIT}
+    finest = rows.groupBy(*levels, named_customer().alias("cliente")).agg(
+        F.count(F.lit(1)).alias("vendas"), *[money_sum(c).alias(name) for name, c in sums.items()])
+    totals = finest.cube(*levels).agg(F.sum("vendas").alias("vendas"), *[money_sum(name).alias(name) for name in sums],
+                                      F.count_distinct("cliente").alias("clientes"))
+    return totals.select(*levels, "vendas", *sums, _pct(F.col("lucro"), F.col("faturamento")).alias("margem_pct"), "clientes")
+
+
+def product_discounts(rows: DataFrame) -> DataFrame:
+    """Per product: its usual (most frequent) price, the sales below and above it, and the revenue given away below it.
+
+    Of equally frequent prices the higher one is usual.  Rows are first counted by product and price.
+    """
+    prices = (rows.where(F.col("produto") != "nan").groupBy("produto", "preco_unitario")
+              .agg(F.count("preco_unitario").alias("n"), F.sum("quantidade").alias("quantidade")))
+    usual = prices.groupBy(F.col("produto").alias("_produto")).agg(
+        F.max(F.when(F.col("preco_unitario").isNotNull(), F.struct("n", "preco_unitario")))["preco_unitario"].alias("preco_usual"))
+    below, above = F.col("preco_unitario") < F.col("preco_usual"), F.col("preco_unitario") > F.col("preco_usual")
+    count = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0).cast("bigint"))
+    given = F.when(below, (F.col("preco_usual") - F.col("preco_unitario")) * F.col("quantidade"))
+    return (prices.join(usual, F.col("produto") == F.col("_produto")).groupBy("produto", "preco_usual")
+            .agg(F.sum("n").alias("vendas"), count(below).alias("abaixo"), count(above).alias("acima"),
+                 money_sum(given, scale=1_000_000).alias("desconto")))

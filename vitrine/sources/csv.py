@@ -16,7 +16,7 @@ file funnelled through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,63 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     return markers_to_null(read_csv(spark, path, RAW_SALES_SCHEMA, multi_line), RAW_SALES_SCHEMA)
 
 
+def read_text_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV files of unknown columns, all read as text under their header names, missing-value markers as NULL."""
+    header = (spark.read.format("csv").options(**_DIALECT).option("multiLine", str(multi_line).lower()).load(path)).schema
+    # Names may hold any character, so columns go by position until the end.
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+    return markers_to_null(read_csv(spark, path, schema, multi_line), schema).toDF(*header.names)
+
+
+# The layouts of typed texts.  A whole number is also a decimal one.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\z"
+DATE_AND_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?\z"
+
+# The types a column can have besides text, from narrow to wide; type i is bit i of a value's mask.
+INFERRED_TYPES = ["bigint", "double", "timestamp_ntz"]
+
+
+def _fitting_types(text: Column) -> Column:
+    """A bit mask of the types that fit a text; NULL fits all."""
+    typed = F.instr(F.lit("+-.0123456789iI"), F.substring(text, 1, 1)) > 0  # spares most words the patterns
+    return (F.when(text.isNull(), 7).when(~typed, 0)
+            .when(text.rlike(WHOLE_NUMBER), F.when(text.try_cast("bigint").isNotNull(), 3).otherwise(2))
+            .when(text.rlike(DECIMAL_NUMBER), 2)
+            .when(text.rlike(DATE_AND_TIME) & text.try_cast("timestamp_ntz").isNotNull(), 4).otherwise(0))
+
+
+def infer_types(texts: DataFrame) -> DataFrame:
+    """``posicao, coluna, tipo, nao_nulos``: the narrowest type that fits every value of each text column.
+
+    Each task keeps the types that fitted so far; what the tasks have in common gives the type, so neither the order of rows
+    nor their split into files matters.  White space is part of a value.  What fits no other type, or has no value at
+    all, is ``string``.
+    """
+    rows = texts.toDF(*[f"c{i}" for i in range(len(texts.columns))])
+
+    facts = rows.agg(*[F.count(c).alias(f"{c}n") for c in rows.columns],
+                     *[F.bit_and(_fitting_types(F.col(c))).alias(c) for c in rows.columns])
+
+    def kind_of(c: str) -> Column:
+        choices = [F.when(F.col(c).bitwiseAND(1 << i) > 0, kind) for i, kind in enumerate(INFERRED_TYPES)]
+        return F.when(F.col(f"{c}n") > 0, F.coalesce(*choices, F.lit("string"))).otherwise("string")
+
+    columns = [F.struct(F.lit(i + 1).alias("posicao"), F.lit(name).alias("coluna"), kind_of(c).alias("tipo"),
+                        F.col(f"{c}n").alias("nao_nulos"))
+               for i, (name, c) in enumerate(zip(texts.columns, rows.columns, strict=True))]
+    return facts.select(F.explode(F.array(*columns)).alias("_c")).select("_c.*")
+
+
+def ingest_inferred_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+    """Find the column types of CSV files, write their rows to the new Parquet table ``table``, and return the types."""
+    texts = read_text_csv(spark, path, multi_line)
+    types = infer_types(texts).orderBy("posicao").collect()  # one row per column
+    typed = texts.toDF(*[f"c{i}" for i in range(len(types))])
+    typed.select([F.col(f"c{i}").cast(t["tipo"]).alias(t["coluna"]) for i, t in enumerate(types)]).write.parquet(table)
+    return spark.createDataFrame(types, "posicao int, coluna string, tipo string, nao_nulos long")
+
+
 def write_treated_csv(treated: DataFrame, path: str) -> None:
     """The treated table as CSV led by its 0-based index ``row_id``; sale dates as text."""
     out = treated.withColumn("data_venda", F.col("data_venda").cast("string"))
