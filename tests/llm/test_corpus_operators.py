@@ -91,6 +91,51 @@ def test_license_notices_match_by_containment(spark):
     assert {(r["doc_id"], r["label"]) for r in texts.join(matches, "row").collect()} == {(1, "bsd")}
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Released under the Apache license", set()), ("Licensed under CC BY SA 4.0", {"cc-by-sa"}), ("Released under the MIT license.", {"mit"}),
+    ("Licensed under the Apache License, Version 2.0 (the License)", {"apache-2"}), ("Licensed under CC BY 4.0.", {"cc-by"}),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", {"cc-by-nc"}),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"cc-by"}),
+    ("This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", {"cc-by-nc-sa"}),
+    ("Redistribution of bread and wine in source or forms is not permitted", set()),
+    ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", {"lgpl"}),
+    ("it under the terms of the GNU General Public License as published; you can redistribute it and/or modify", {"gpl"})])
+def test_license_relatives_are_told_apart(spark, text, labels):
+    assert {r["label"] for r in licenses.license_matches(spark.createDataFrame([(1, text)], "doc_id long, text string"))[1].collect()} == labels
+
+
+def test_license_join_equals_comparing_every_block(spark, monkeypatch):
+    """Made-up notices over few words; the texts are longer than a stretch."""
+    monkeypatch.setattr(licenses, "STRETCH", 25)
+    r = random.Random(8)
+    pool = "a b c d e f g h i j".split()
+    notices = [licenses.Notice(" ".join(r.sample(pool, n)), str(n)) for n in (3, 5, 6, 8)] + [licenses.Notice("a c e g i", "x", "c", "b")]
+    texts = [" ".join(r.choices([*pool, "u", "v", "w", "x", "y", "z"], k=k)) for k in range(0, 130, 3)]
+    expected = set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        for n in notices:
+            t = n.text.split()
+            for k in range(len(words)):
+                block = set(words[k: k + len(t)])
+                if len(block & set(t)) >= 0.8 * len(t) and set(n.needs.split()) <= block and not set(n.without.split()) & block:
+                    expected.add((i, n.label, len(block & set(t)) / len(t)))
+    found, matches = licenses.license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {}, notices)
+    assert {(r["doc_id"], r["label"], r["containment"]) for r in found.join(matches, "row").collect()} == expected
+
+
+def test_places_of_a_shared_token_limit_the_overlap(spark):
+    # The shared token comes first in one list and last in the other, so they can share no other.
+    row = spark.range(1).select(*[licenses.most_shared(*map(F.lit, p)) for p in ((0, 5, 4, 5), (0, 5, 0, 5), (2, 5, 1, 4))]).first()
+    assert tuple(row) == (1, 5, 4)
+
+
+def test_long_repetitive_notice_is_searched(spark):
+    docs = spark.createDataFrame([(1, "all rights reserved ")], "doc_id long, text string").select("doc_id", F.repeat("text", 600_000).alias("text"))
+    texts, matches = licenses.license_matches(docs)
+    assert texts.first()["n_words"] == 1_800_000 and matches.select("label").distinct().count() == 1
+
+
 def test_language_model_tells_held_out_texts_apart():
     text = lambda alphabet, seed: " ".join("".join(random.Random(seed * 99 + i).choices(alphabet, k=5)) for i in range(30))
     alphabets = {"one": "abcdefgh", "two": "defghijk", "three": "éèüabcij"}
@@ -121,6 +166,18 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[2]["headers"] == {"etag": 'W/"x"', "content-type": "t", "age": "7"}
 
 
+def test_revisits_keep_pages_apart_and_need_a_validator(spark):
+    """Made-up captures: two branches of one file, and answers that share no validator."""
+    day = "Mon, 01 Jan 2024 00:00:00 GMT"
+    rows = [(1, "http://a.org/f?ref=main", 10, "response", {"ETag": "m"}, "main"), (2, "http://a.org/f?ref=dev", 20, "revisit", {"ETag": "m"}, None),
+            (3, "http://b.org", 10, "response", {"ETag": "x", "Last-Modified": day}, "b"), (4, "http://b.org", 20, "revisit", {}, None),
+            (5, "http://b.org", 20, "revisit", {"last-modified": day}, None), (6, "http://b.org", 20, "revisit", {"etag": "y", "last-modified": day}, None)]
+    records = spark.createDataFrame(rows, "record_id long, url string, s long, kind string, headers map<string,string>, payload string")
+    got = revisits.resolve_revisits(records.withColumn("fetched", F.timestamp_seconds("s"))).collect()
+    assert {(r["record_id"], r["refers_to"], r["outcome"], r["payload"]) for r in got} == {
+        (2, None, "no response", None), (4, 3, "unconfirmed", None), (5, 3, "resolved", "b"), (6, 3, "changed", None)}
+
+
 def test_revisits_with_missing_or_repeated_ids_give_one_row_each(spark):
     """Made-up captures."""
     rows = [(1, "http://a.org", 10, "response", {"ETag": "x"}, "a"), (1, "http://a.org", 10, "response", {"ETag": "x"}, "a"),

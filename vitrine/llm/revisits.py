@@ -1,7 +1,7 @@
 """Resolution of not-modified revisit records in web captures.
 
 A crawler that is told "not modified" stores a revisit record without content.  It is resolved with the latest
-earlier full response of the same canonical URL: if the validators agree, the revisit has that response's content and
+earlier full response of the same canonical URL: if their validators agree, the revisit has that response's content and
 its headers, updated by those that a not-modified answer may change.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
                 "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade")
 #: Query parameters that name where a visitor came from, not what the page shows.
-TRACKING = r"^(utm_[^=]*|gclid|fbclid|ref)(=.*)?$"
+TRACKING = r"^(utm_[^=]*|gclid|fbclid)(=.*)?$"
 
 
 def canonical_url(url: Column) -> Column:
@@ -40,10 +40,13 @@ def lower_names(headers: Column) -> Column:
     return F.coalesce(F.map_from_arrays(names, F.transform(names, value)), F.create_map().cast("map<string,string>"))
 
 
-def _agree(old: Column, new: Column, name: str) -> Column:
-    """Whether a validator is absent on either side or equal; a weak ETag equals its strong form."""
-    plain = lambda h: F.regexp_replace(h[name], "^W/", "")
-    return F.coalesce(plain(old) == plain(new), F.lit(True))
+def _agree(old: Column, new: Column) -> Column:
+    """Whether two header maps name the same content: by ETag, else by modification date; NULL if they share neither.
+
+    A weak ETag equals its strong form.
+    """
+    plain = lambda h: F.regexp_replace(h["etag"], "^W/", "")
+    return F.coalesce(plain(old) == plain(new), old["last-modified"] == new["last-modified"])
 
 
 def latest_responses(records: DataFrame) -> DataFrame:
@@ -72,9 +75,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     ``records`` has ``record_id``, ``url``, ``fetched`` (timestamp), ``kind`` (response or revisit), ``headers`` (map of
     names to values) and ``payload``.  Returns ``record_id, canonical_url, refers_to, outcome, headers, payload``.  The
-    outcome is ``resolved``, ``changed`` (the ETag or else the modification date differs) or ``no response`` (none is
-    earlier, or the URL or time is missing).  Only resolved revisits have a payload and merged headers; the others
-    keep their own.  Other kinds of record are ignored.  Ids may be missing or repeated: each revisit gives one row, and
+    outcome is ``resolved``, ``changed`` (the ETag or else the modification date differs), ``unconfirmed`` (the two records
+    share neither, so nothing shows that the content is the same) or ``no response`` (none is earlier, or the URL or time
+    is missing).  Only resolved revisits have a payload and merged headers; the others keep their own.  Other kinds of record are ignored.  Ids may be missing or repeated: each revisit gives one row, and
     of responses with the same URL, time and id the one with the greatest payload counts.
     """
     # A response is known by URL, time and id together; a missing id equals another one inside a struct.
@@ -85,9 +88,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     joined = latest_responses(records).join(stored, ["page", "last"], "left").select(
         "record_id", F.col("page").alias("canonical_url"), "last", F.col("last")["record_id"].alias("refers_to"), "new",
         F.map_from_entries(F.col("stored")["old"]).alias("old"), F.col("stored")["payload"].alias("payload"))
-    same = F.when(F.col("old")["etag"].isNotNull() & F.col("new")["etag"].isNotNull(), _agree(F.col("old"), F.col("new"), "etag")
-                  ).otherwise(_agree(F.col("old"), F.col("new"), "last-modified"))
-    outcome = F.when(F.col("last").isNull(), "no response").when(same, "resolved").otherwise("changed")
+    same = _agree(F.col("old"), F.col("new"))
+    outcome = (F.when(F.col("last").isNull(), "no response").when(same.isNull(), "unconfirmed")
+               .when(same, "resolved").otherwise("changed"))
     changed = F.map_filter("new", lambda k, _: ~k.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("old", lambda k, _: ~F.map_contains_key(changed, k)), changed)
     done = F.col("outcome") == "resolved"
