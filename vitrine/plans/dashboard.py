@@ -10,7 +10,7 @@ functions take any choice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import filters, metrics, reports
@@ -265,16 +265,9 @@ def dashboard_stores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.store_table(store_scorecard(spark, data_dir))
 
 
-def filters_page(rows: DataFrame, selection: dict = SELECTION) -> dict[str, DataFrame]:
-    """Headline cards, the rows to export and, when ``rows`` carry ``row_id``, the detail table."""
-    selected = selected_rows(rows, selection)
-    page = {
-        "cards": reports.selection_cards(rows, filters.selection_predicate(**selection)),
-        "export": selected.drop("row_id"),
-    }
-    if "row_id" in rows.columns:
-        page["detail"] = reports.detail_table(selected)
-    return page
+def filters_page(selected: DataFrame, total: Column) -> dict[str, DataFrame]:
+    """Headline cards and detail table of the selected rows (with ``row_id``); ``total`` counts all rows."""
+    return {"cards": reports.selection_cards(selected, F.lit(True), total), "detail": reports.detail_table(selected)}
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over views

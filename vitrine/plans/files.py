@@ -8,12 +8,14 @@ back, so the result shows what a downstream reader of the export sees.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.plans.dashboard import SELECTION, SELECTION_WHERE_SQL, filters_page, report_detail, selected_rows
-from vitrine.plans.sales import DASHBOARD_SQL, dashboard_rows, treated_sales
+from vitrine.operators.filters import selection_predicate
+from vitrine.plans.dashboard import SELECTION, SELECTION_WHERE_SQL, filters_page, selected_rows
+from vitrine.plans.sales import DASHBOARD_SQL, dashboard_rows, selected_dashboard_rows, treated_sales
 from vitrine.session import fresh_folder
 from vitrine.sources import csv
-from vitrine.sources.tables import write_page
+from vitrine.sources.tables import read_raw_sales, write_page
 
 
 def treated_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,12 @@ def dashboard_filters_job(spark: SparkSession, data_dir: str, folder: str | None
     By default the folder is a new one under the checkpoint directory.
     """
     folder = folder or fresh_folder(spark, "filters")
-    page = filters_page(dashboard_rows(spark, data_dir))
-    csv.write_selection_csv(page["export"], f"{folder}/export")
-    write_page({"cards": page["cards"], "detail": report_detail(spark, data_dir)}, folder)
+    # The selected rows are found and numbered once, for the cards, the table and the export.
+    chosen = selected_dashboard_rows(spark, data_dir, selection_predicate(**SELECTION))
+    write_page({"selected": chosen}, folder)
+    selected = spark.read.parquet(f"{folder}/selected")
+    csv.write_selection_csv(selected, f"{folder}/export")
+    write_page(filters_page(selected, read_raw_sales(spark, data_dir).select(F.count(F.lit(1))).scalar()), folder)
     return spark.read.parquet(f"{folder}/cards")
 
 

@@ -36,25 +36,19 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.load_issues(read_raw_sales(spark, data_dir))
 
 
-def sales_profile(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Everything the load diagnosis shows: column profile, copies, statistics, preview."""
-    raw = read_raw_sales(spark, data_dir)
-    return {
-        "columns": profile.column_profile(raw),
-        "duplicates": profile.duplicate_row_count(raw),
-        "statistics": profile.describe_exact(treated_sales(spark, data_dir)),
-        "preview": profile.preview_head(raw),
-        "issues": profile.load_issues(raw),
-    }
-
-
 def sales_profile_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per column of the raw table: type and non-null count, with the row count.
 
-    All tables of the diagnosis are written to ``folder``, by default a new one under the checkpoint directory.
+    The duplicate count, the statistics and the preview are written to ``folder`` too, by default a new one under the
+    checkpoint directory.
     """
     folder = folder or fresh_folder(spark, "sales-profile")
-    write_page(sales_profile(spark, data_dir), folder)
+    raw = read_raw_sales(spark, data_dir)
+    # The statistics take several passes, so the treated amounts are stored for them.
+    write_page({"amounts": treated_sales(spark, data_dir).select(*DESCRIBED_MEASURES)}, folder)
+    write_page({"columns": profile.column_profile(raw), "duplicates": profile.duplicate_row_count(raw),
+                "statistics": profile.describe_exact(spark.read.parquet(f"{folder}/amounts")),
+                "preview": profile.preview_head(raw)}, folder)
     return spark.read.parquet(f"{folder}/columns")
 
 
