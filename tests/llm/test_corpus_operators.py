@@ -356,6 +356,20 @@ def test_repetition_equals_counted_windows(docs, empty):
     assert empty.select(repetition.repetition(F.col("text"))).count() == 0
 
 
+def test_longest_repeats_equal_comparing_all_positions():
+    """Made-up texts over few words, with periods and short ends."""
+    r = np.random.default_rng(6)
+    texts = [r.integers(0, 3, n) for n in (0, 1, 7, 60, 90)] + [np.tile([1, 2, 1], 30), np.zeros(50, int), np.tile([0] * 9 + [1], 6)]
+    for least in (1, 5, 8):
+        expected = []
+        for t in texts:
+            for i in range(len(t)):
+                shared = [next((k for k in range(len(t) - max(i, j)) if t[i + k] != t[j + k]), len(t) - max(i, j)) for j in range(len(t)) if j != i]
+                expected.append(max([n for n in shared if n >= least], default=0))
+        flat, number = np.concatenate(texts).astype(np.int64), np.repeat(np.arange(len(texts)), list(map(len, texts)))
+        assert repetition.longest_repeats(flat, number, least).tolist() == expected
+
+
 def test_packed_pieces_restore_every_document(spark, docs, empty):
     folder = os.environ["TOKENIZER_DIR"]
     ranks = packing.read_ranks(spark, f"{folder}/byte_bpe_50k.tiktoken")

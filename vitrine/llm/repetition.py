@@ -32,6 +32,22 @@ class RepeatLimits:
     longest: int = 100
 
 
+def shared_words(words: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray, sure: int) -> np.ndarray:
+    """How many words agree from each ``a`` and ``b`` on, at least ``sure`` and at most ``most``.
+
+    ``a`` comes right before ``b`` in the order of suffixes, and ``b`` rises.  One word further on, at most one word fewer
+    agrees, so each comparison goes on where the last one ended and all of them together read the text about once.
+    """
+    common, word = np.empty(len(a), np.int64), memoryview(words)
+    length, last = 0, -2
+    for k, (i, j, limit) in enumerate(zip(memoryview(a), memoryview(b), memoryview(most), strict=True)):
+        length = max(length - 1, sure) if j == last + 1 else sure
+        while length < limit and word[i + length] == word[j + length]:
+            length += 1
+        common[k], last = length, j
+    return common
+
+
 def longest_repeats(words: np.ndarray, text: np.ndarray, least: int) -> np.ndarray:
     """For each position, the words of the longest passage from there that also starts elsewhere in its text.
 
@@ -51,7 +67,9 @@ def longest_repeats(words: np.ndarray, text: np.ndarray, least: int) -> np.ndarr
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, index, 0))
     group = np.cumsum(new) - 1
-    tied, levels, span = order[np.bincount(group)[group] > 1], [rank], 1
+    tied, span = order[np.bincount(group)[group] > 1], 1
+    # Equal ranks here mean that the next `sure` words agree: as many as doubling can reach without passing `least`.
+    known, sure = rank, 1
     while len(tied):
         nxt = tied + span
         after = np.where(nxt < end[tied], rank[np.minimum(nxt, n - 1)] + 1, 0)
@@ -63,21 +81,18 @@ def longest_repeats(words: np.ndarray, text: np.ndarray, least: int) -> np.ndarr
         heads = np.maximum.accumulate(np.where(new, place, 0)) - np.maximum.accumulate(np.where(other, place, 0))
         rank = rank.copy()
         rank[tied] = old + heads
-        levels.append(rank)
         group = np.cumsum(new) - 1
         tied, span = tied[np.bincount(group)[group] > 1], span * 2
+        if span <= least:
+            known, sure = rank, span
     suffixes = np.empty(n, np.int64)
     suffixes[rank] = index
-    known = levels[min(least.bit_length() - 1, len(levels) - 1)]
     a, b = suffixes[:-1], suffixes[1:]
     pairs = known[a] == known[b]
     a, b = a[pairs], b[pairs]
-    common = np.zeros(len(a), np.int64)
-    for k in reversed(range(len(levels))):
-        x, y = a + common, b + common
-        inside = (x < end[a]) & (y < end[b])
-        level = levels[k]
-        common += np.where(inside & (level[np.minimum(x, n - 1)] == level[np.minimum(y, n - 1)]), 1 << k, 0)
+    by = np.argsort(b)
+    a, b = a[by], b[by]
+    common = shared_words(words, a, b, np.minimum(end[a] - a, end[b] - b), sure)
     common[common < least] = 0
     longest[b] = common
     longest[a] = np.maximum(longest[a], common)
