@@ -144,6 +144,13 @@ def test_language_model_tells_held_out_texts_apart():
     assert [model.predict(t)[0] for t in (None, "", "12 %")] == ["und"] * 3
 
 
+def test_long_texts_count_each_ngram_once(monkeypatch):
+    text = words(300, 12)
+    whole = Counter(np.concatenate(list(language.ngram_buckets(text))).tolist())
+    monkeypatch.setattr(language, "STRETCH", 50)
+    assert Counter(np.concatenate(list(language.ngram_buckets(text))).tolist()) == whole
+
+
 def test_language_column_covers_odd_texts(docs, empty):
     model = language.train([("aaa bbb", "x"), ("ccc ddd", "y")] * 12)
     got = {r["doc_id"]: r["language"]["lang_pred"] for r in language.identify(docs, model).collect()}

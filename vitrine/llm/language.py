@@ -40,7 +40,8 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
             if len(part) < n:
                 break
             rolled = rolled[: len(part) - n + 1] * np.uint32(0x01000193) + part[n - 1:] + np.uint32(n)
-            found.append((rolled * np.uint32(0x9E3779B1)) >> np.uint32(16))
+            # Those that start behind the stretch belong to the next one.
+            found.append((rolled[:STRETCH] * np.uint32(0x9E3779B1)) >> np.uint32(16))
         yield np.concatenate(found)
 
 
