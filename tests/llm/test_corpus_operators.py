@@ -349,6 +349,24 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert topk.top_k(table.limit(0), table).count() == 0
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(1, [1, 2]), (2, [3, 4]), (3, [5, 6, 7]), (4, [1, 1, 1]), (5, None), (None, [9, 9]), (6, []), (7, [])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = topk.top_k(table, table).orderBy("query_id").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 2, 11), (2, 1, 1, 11), (3, 1, 4, 18), (4, 1, 3, 18), (6, 1, 7, 0), (7, 1, 6, 0)]
+
+
+def test_bounds_end_the_reading_of_sorted_lists():
+    """Directions without any order, the hardest case, in several lists."""
+    r = np.random.default_rng(3)
+    vectors, ids = np.floor(r.standard_normal((9000, 48)) * 40).astype(np.int64), np.arange(9000)[::-1]
+    found = topk.best_in_block(ids[:50], vectors[:50], ids, vectors, 3)
+    scores = vectors[:50] @ vectors.T
+    expected = [(ids[q], ids[i], scores[q, i]) for q in range(50) for i in [i for i in np.lexsort((ids, -scores[q])) if i != q][:3]]
+    assert [*found[["query_id", "vec_id", "score"]].itertuples(index=False, name=None)] == expected
+    assert found["read"].max() < 0.9 and found["read"].mean() < 0.8
+
+
 def test_repetition_equals_counted_windows(docs, empty):
     got = {r["doc_id"]: r["r"] for r in docs.select("doc_id", repetition.repetition(F.col("text")).alias("r")).collect()}
     for i, text in enumerate(odd_texts()):
