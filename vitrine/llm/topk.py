@@ -17,8 +17,8 @@ from pyspark.sql.window import Window
 
 from vitrine.llm.common import materialized, read_table
 
-#: Rows of both sides that meet in one task.
-QUERIES_PER_TASK, CANDIDATES_PER_TASK = 16384, 65536
+#: Rows of each side that meet in one task.
+ROWS_PER_TASK = 16384
 #: Length of the sorted lists, and the queries that read them at once.
 LIST_LENGTH, QUERIES_AT_ONCE = 4096, 256
 #: Shares of the lists after which the bounds are looked at.
@@ -106,11 +106,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers.  Rows without an id or a vector take no part,
     and a query meets only vectors of its own length.  Every block of queries meets every block of candidates in one
     task of bounded size, and a query's best rows of all blocks are merged.  A candidate is copied once for every
-    ``QUERIES_PER_TASK`` queries.
+    ``ROWS_PER_TASK`` queries.
     """
     queries, candidates = (materialized(x.select("vec_id", "vector", F.size("vector").alias("n")).dropna()) for x in (queries, candidates))
     n_q, n_c = (max(1, -(-x.count() // size)) for x, size in (
-        (queries, QUERIES_PER_TASK), (candidates, CANDIDATES_PER_TASK)))
+        (queries, ROWS_PER_TASK), (candidates, ROWS_PER_TASK)))
     # Rows are dealt by id and content, so that repeated ids spread over the blocks too.
     dealt = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
