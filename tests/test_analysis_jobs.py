@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections import Counter, defaultdict
 
@@ -106,6 +107,16 @@ def test_short_history_is_forecast_by_its_mean(spark):
         (2, 20.0, 10.0), (3, 30.0, 10.0), (4, 60.0, 10.0), (5, None, 30.0), (6, None, 30.0), (7, None, 30.0)]
 
 
+def test_forecast_follows_a_steady_trend_and_no_chance_one(spark):
+    months = [dt.date(2023 + m // 12, m % 12 + 1, calendar.monthrange(2023 + m // 12, m % 12 + 1)[1]) for m in range(24)]
+    season = [100.0 + 30 * (m % 12) for m in range(24)]
+    rows = [("up", d, s + 5 * m) for m, (d, s) in enumerate(zip(months, season, strict=True))]
+    rows += [("flat", d, s + (m >= 12) * (9 if m % 2 else -9)) for m, (d, s) in enumerate(zip(months, season, strict=True))]
+    got = forecast.forecast_months(spark.createDataFrame(rows, "loja string, mes date, faturamento double")).orderBy("mes").collect()
+    assert [r["previsao"] for r in got if r["loja"] == "up"] == pytest.approx([season[m % 12] + 5 * m for m in range(21, 27)])
+    assert [r["previsao"] for r in got if r["loja"] == "flat"][:3] == season[9:12]
+
+
 def test_tuning_equals_brute_force(spark, data_root, tmp_path):
     path = data_dir(data_root, "sf0.001")
     got = beach.knn_tuning_job(spark, path, str(tmp_path / "k")).orderBy("k").collect()

@@ -20,6 +20,7 @@ from vitrine.plans.sales import dashboard_rows
     (customers.rolling_customers, customers.ROLLING_CUSTOMERS_SQL),
     (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
     (customers.customer_analysis_job, customers.CUSTOMER_ANALYSIS_JOB_SQL),
+    (customers.similar_customer_names, customers.SIMILAR_CUSTOMER_NAMES_SQL),
     (pages.sales_totals_cube, pages.SALES_TOTALS_CUBE_SQL),
     (pages.product_discounts, pages.PRODUCT_DISCOUNTS_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
@@ -67,7 +68,7 @@ def test_customers_leave_after_the_last_day(spark):
 
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SALES + ", venda_id long, total_venda double, lucro_venda double, regiao string, categoria string")
-    for job in (c.rolling_customers, c.customer_retention, c.customer_scores, c.product_associations, metrics.product_discounts):
+    for job in (c.rolling_customers, c.customer_retention, c.customer_scores, c.product_associations, c.similar_names, metrics.product_discounts):
         assert job(empty).count() == 0, job.__name__
 
 
@@ -76,3 +77,13 @@ def test_usual_price_is_the_higher_of_equally_frequent_ones(spark):
     rows = [("a", "L", "p", None, price, q) for price, q in [(5.0, 1), (5.0, 2), (7.0, 1), (7.0, 1), (4.0, None), (9.0, 1), (None, 1)]]
     got = metrics.product_discounts(spark.createDataFrame([*rows, ("a", "L", "z", None, None, 1)], SALES)).orderBy("produto").collect()
     assert [tuple(r) for r in got] == [("p", 7.0, 6, 3, 1, 6.0), ("z", None, 0, 0, 0, 0.0)]
+
+
+def test_rare_names_one_letter_away_are_misspelt(spark):
+    # Made-up names: one letter missing, added, replaced or accented, two swapped (not found), empty ones, and a tie.
+    counts = {"Ana Lima": 20, "Ana Lma": 1, "Anna Lima": 2, "Ana Lina": 3, "aná lima ": 1, "Ana Liam": 1, "": 10, "x": 1, "y": 10,
+              "Rui": 10, "Rua": 10, "Ru": 1, "Eva": 10, "Ева": 1}
+    rows = [(name,) for name, n in counts.items() for _ in range(n)] + [(None,), (c.ANONYMOUS,)]
+    got = c.similar_names(spark.createDataFrame(rows, "cliente string")).collect()
+    assert {tuple(r) for r in got} == {("Ana Lma", 1, "Ana Lima", 20), ("Anna Lima", 2, "Ana Lima", 20), ("aná lima ", 1, "Ana Lima", 20),
+                                       ("x", 1, "", 10), ("Ru", 1, "Rua", 10)}
