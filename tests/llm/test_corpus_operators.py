@@ -268,6 +268,35 @@ def test_repeated_passages_are_cut_exactly(docs, empty):
     assert passages.without_repeats(empty).count() == 0
 
 
+def test_a_passage_that_many_documents_share_travels_once():
+    """Made-up stretches of 10 bytes: copies, one that differs inside, one of another length, and two of one document."""
+    texts = [b"abcdefghij", b"abcdefghij", b"abcdXfghij", b"abcdefghij", b"abcdefghi", b"abcdefghij", b"abcdXfghij"]
+    documents = np.array([4, 2, 9, 7, 8, 2, 1])
+    length = np.array([len(t) for t in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    got = passages.settled_here(data, documents, np.zeros(7, np.uint64), np.cumsum(length) - length, length)
+    # The fifth byte is no outer one here, so all are compared with document 1's, which none but document 9's equals.
+    assert got.tolist() == [False, False, True, False, False, False, False]
+    got = passages.settled_here(data, documents, np.arange(7, dtype=np.uint64) // 6, np.cumsum(length) - length, length)
+    assert got.tolist() == [True, False, False, True, False, False, False]
+    none = np.zeros(0, np.int64)
+    assert len(passages.settled_here(data, none, none.astype(np.uint64), none, none)) == 0
+
+
+def test_passage_in_a_third_of_all_documents_is_cut(spark):
+    """Made-up documents around one passage, whole copies among them."""
+    shared = words(40, 77)
+    texts = [words(12, i) + (shared if i % 3 == 0 else "") + words(9, i % 50) for i in range(1500)]
+    got = passages.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    kept, earlier = {r["doc_id"]: r["text"] for r in got.collect()}, set()
+    for i, text in enumerate(texts):
+        data = text.encode()
+        runs = [data[k: k + 50] for k in range(len(data) - 49)]
+        gone = {k + j for k, run in enumerate(runs) if run in earlier for j in range(50)}
+        assert kept[i] == bytes(b for k, b in enumerate(data) if k not in gone).decode("utf-8", "ignore")
+        earlier.update(runs)
+
+
 def test_passages_that_differ_in_a_number_stay(spark):
     """Made-up texts: the same passage with one number or another, at each alignment."""
     texts = [words(12, 40 + i)[: 30 + i % 4] + f" {n} " + words(12, 50 + i)[:30] for i in range(4) for n in (123, 211)]

@@ -8,7 +8,8 @@ have equal anchors, so whatever two documents share starts at a common anchor in
    about equal size are merged, so that each entry is merged a logarithmic number of times.  A level knows the first
    and last document of each key; where these differ, the anchor is shared.
 2. Around shared anchors alone, all runs of ``least`` bytes enter such a family in turn.  A run whose first document
-   comes before the one at hand is removed there.  Runs are found by hash and compared byte for byte.
+   comes before the one at hand is removed there.  Runs are found by hash and compared byte for byte.  Where documents
+   read together share such a stretch whole, only the first one's is sent; the others are settled on the spot.
 3. The removed runs are united per document and cut out of its bytes.
 
 Both families are split by key into parts of bounded size.
@@ -22,6 +23,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -313,6 +315,26 @@ def _runs_by_hash(table: pa.Table, least: int, attempt: int) -> tuple[np.ndarray
     return np.concatenate(documents), np.concatenate(spans)
 
 
+def settled_here(data: np.ndarray, documents: np.ndarray, keys: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Which stretches of ``data`` equal one of a smaller document among them, byte for byte.
+
+    All their runs stand in an earlier document, and no other document needs them to know that of its own.  ``keys``
+    only tells which stretches are worth comparing: those of equal key, length and outer bytes, with the first document's.
+    """
+    edges = np.zeros(len(keys), np.uint64)
+    for i in range(4):
+        edges = edges << np.uint64(16) | data[begin + i].astype(np.uint64) << np.uint64(8) | data[begin + length - 1 - i]
+    order = np.lexsort((documents, edges, length, keys))
+    new = np.concatenate([[True], np.any([np.diff(x[order]) != 0 for x in (keys, length, edges)], axis=0)])[: len(order)]
+    leader = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    later = documents[order] > documents[leader]
+    copy, leader, settled = order[later], leader[later], np.zeros(len(keys), bool)
+    if len(copy):
+        equal = data[_positions(begin[copy], length[copy])] == data[_positions(begin[leader], length[copy])]
+        settled[copy] = np.logical_and.reduceat(equal, np.cumsum(length[copy]) - length[copy])
+    return settled
+
+
 def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
     """``doc_id, found``: for documents with repeated passages, their byte spans as packed (start, end) pairs.
 
@@ -373,18 +395,27 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                 asked |= np.concatenate(keys)
                 short = (a.key >> np.uint64(16)).astype(np.uint32)
                 hit = np.isin(a.text.astype(np.uint64) << np.uint64(32) | short, asked)
-                key, text, first, last = a.key[hit] >> np.uint64(16), a.text[hit], a.first[hit], a.last[hit]
-                about_parts = []
-                for p, r in _by_part((key % parts).astype(np.int64)):
-                    length = last[r] - first[r] + least
-                    at = np.repeat(first[r] - np.cumsum(length) + length, length) + np.arange(length.sum())
-                    about = (ids[rows[text[r]]], first[r] - a.begins[text[r]] + places[text[r]], length)
+                key, text, first = a.key[hit] >> np.uint64(16), a.text[hit], a.first[hit]
+                lengths, documents = a.last[hit] - first + least, ids[rows[text]]
+                starts = first - a.begins[text] + places[text]
+                # Of a common passage, only the first copy of each stretch of texts travels on.
+                done = settled_here(a.data, documents, key, first, lengths)
+                spans = np.rec.fromarrays([starts[done], (starts + lengths)[done]], dtype=SPAN)
+                about_parts = [{"part": ~row["bucket"], "about": row["ids"], "bytes": row["values"]}
+                               for row in _to_buckets(documents[done], spans, parts).to_pylist()]
+                left = np.flatnonzero(~done)
+                for p, r in _by_part((key[left] % parts).astype(np.int64)):
+                    r = left[r]
+                    length, at = lengths[r], _positions(first[r], lengths[r])
+                    about = (documents[r], starts[r], length)
                     about_parts.append({"part": p, "bytes": pack.compress(a.data[at]), "about": pack.compress(
                         b"".join(x.astype(kind).tobytes() for x, kind in zip(about, _ABOUT, strict=True)))})
                 yield pa.RecordBatch.from_pylist(about_parts, pa.schema(
                     {"part": pa.int64(), "about": pa.binary(), "bytes": pa.binary()}))
 
     def repeats(table: pa.Table) -> pa.Table:
+        if table["part"][0].as_py() < 0:  # spans that are known already
+            return pa.table({"bucket": pc.bit_wise_not(table["part"]), "ids": table["about"], "values": table["bytes"]})
         return _to_buckets(*repeated_runs(table, least), parts)
 
     near = (texts.join(wanted, "doc_id").select("doc_id", "text", "found")
