@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.operators.ordering import with_start_positions
+from vitrine.operators.ordering import null_positions, with_start_positions
 from vitrine.schema import DESCRIBED_MEASURES
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -37,10 +37,13 @@ def column_profile(df: DataFrame) -> DataFrame:
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """Rows that repeat an earlier row in every column (NULL = NULL, NaN = NaN), and all rows.
 
-    One aggregate by the whole row; map-side combining collapses copies before
-    the shuffle.
+    Rows are compared by 128 bits of hash, so 16 bytes of each travel instead of the row: among ten billion different
+    rows the odds that any two agree are below one in 10^18.  The second hash reads the columns in reverse.
     """
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    nulls = null_positions(columns)
+    hashes = df.select(F.xxhash64(*columns, nulls).alias("_h1"), F.xxhash64(nulls, *reversed(columns)).alias("_h2"))
+    groups = hashes.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg((F.sum("_n") - F.count(F.lit(1))).alias("duplicadas"),
                       F.sum("_n").alias("linhas")).select(
         F.coalesce("duplicadas", F.lit(0)).cast("bigint").alias("duplicadas"),
