@@ -29,3 +29,12 @@ def test_copies_are_counted_without_moving_text(spark):
     got = profile.duplicate_row_count(spark.createDataFrame(rows, "`x.y` string, z string, n double"))
     assert tuple(got.first()) == (2, 6)
     assert all("_h1" in line for line in plan_of(got).splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_sets_are_counted_like_brute_force(spark):
+    baskets = [[i for i in range(12) if (b * 7 + i * i) % (i + 2) < 2] for b in range(300)]
+    frame = spark.createDataFrame([(b,) for b in baskets], "codes array<int>").repartition(3)
+    for size in (2, 3):
+        sets = list(combinations(range(11), size))
+        assert customers.count_sets(frame, sets) == [sum(set(s) <= set(b) for b in baskets) for s in sets]
+    assert customers.candidate_sets([(0, 1), (0, 2), (1, 2), (1, 3)]) == [(0, 1, 2)]
