@@ -38,3 +38,13 @@ def test_sets_are_counted_like_brute_force(spark):
         sets = list(combinations(range(11), size))
         assert customers.count_sets(frame, sets) == [sum(set(s) <= set(b) for b in baskets) for s in sets]
     assert customers.candidate_sets([(0, 1), (0, 2), (1, 2), (1, 3)]) == [(0, 1, 2)]
+
+
+def test_cube_tells_missing_values_from_all(spark):
+    # Made-up sales of two customers, one of them in two stores.
+    rows = spark.createDataFrame([(None, "L", "c", "Ana"), (None, "M", "c", "Ana"), ("S", "L", "c", "Bia"), ("S", "L", "c", None)],
+                                 "regiao string, loja string, categoria string, cliente string")
+    got = metrics.sales_totals_cube(rows.withColumns({"total_venda": F.lit(2.0), "lucro_venda": F.lit(1.0)}))
+    by_region = [tuple(r)[3:] for r in got.where("regiao is null and loja is null and categoria is null").orderBy("vendas").collect()]
+    assert by_region == [(2, 4.0, 2.0, 50.0, 1), (4, 8.0, 4.0, 50.0, 2)]
+    assert "hashpartitioning(cliente" in plan_of(got)
