@@ -31,6 +31,14 @@ def test_copies_are_counted_without_moving_text(spark):
     assert all("_h1" in line for line in plan_of(got).splitlines() if "Exchange hashpartitioning" in line)
 
 
+def test_text_is_folded_once_for_all_spellings(spark):
+    names = ["Boleto", "Pix", "Crédito", "Débito"]
+    rows = spark.createDataFrame([("PIX",), ("Boleto",), ("credito",), ("x",), (None,)], "t string").coalesce(1)
+    got = rows.select(known_spelling("t", names).alias("t"))
+    assert [r[0] for r in got.collect()] == ["Pix", "Boleto", "Crédito", "x", None]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("translate(") <= 1
+
+
 def test_sets_are_counted_like_brute_force(spark):
     baskets = [[i for i in range(12) if (b * 7 + i * i) % (i + 2) < 2] for b in range(300)]
     frame = spark.createDataFrame([(b,) for b in baskets], "codes array<int>").repartition(3)
