@@ -48,6 +48,12 @@ def test_sets_are_counted_like_brute_force(spark):
     assert customers.candidate_sets([(0, 1), (0, 2), (1, 2), (1, 3)]) == [(0, 1, 2)]
 
 
+def test_facts_get_their_keys_from_their_values(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", "a"), (None, None), ("", None)], "x string, y string")
+    assert rows.select(star.combination_key(["x", "y"], 0)).distinct().count() == 5
+    assert star.free_salt(rows, ["x", "y"]) == 0
+
+
 def test_cube_tells_missing_values_from_all(spark):
     # Made-up sales of two customers, one of them in two stores.
     rows = spark.createDataFrame([(None, "L", "c", "Ana"), (None, "M", "c", "Ana"), ("S", "L", "c", "Bia"), ("S", "L", "c", None)],

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.ordering import null_positions
 from vitrine.plans.sales import dashboard_rows
-from vitrine.session import fresh_folder
+from vitrine.session import checkpoint_root, fresh_folder
 
 # Dimension name, its key and the columns it describes.
 DIMENSIONS = {
@@ -21,14 +22,16 @@ FACT_COLUMNS = ["row_id", "dia", "cliente", *[key for key, _ in DIMENSIONS.value
                 "quantidade", "total_venda", "custo_venda", "lucro_venda"]
 
 
-def with_key(rows: DataFrame, dimension: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Replace ``columns`` by the key of their combination; NULL matches NULL.
+def combination_key(columns: list[str], salt: int) -> Column:
+    """A number that stands for the values of ``columns``; NULL counts as a value."""
+    values = [F.col(c) for c in columns]
+    return F.xxhash64(F.lit(salt), *values, null_positions(values))
 
-    Spark broadcasts the dimension only while it is small, and splits frequent combinations otherwise.
-    """
-    other = dimension.select(key, *[F.col(c).alias(f"_{c}") for c in columns])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
-    return rows.join(other, same, "left").drop(*columns, *[f"_{c}" for c in columns])
+
+def free_salt(combinations: DataFrame, columns: list[str]) -> int:
+    """The first salt that gives every combination a key of its own; nearly always 0."""
+    return next(salt for salt in count() if combinations.groupBy(combination_key(columns, salt)).count()
+                .where("count > 1").isEmpty())
 
 
 def calendar(facts: DataFrame) -> DataFrame:
@@ -49,23 +52,19 @@ def check_keys(facts: DataFrame, dimensions: dict[str, DataFrame]) -> None:
 def star_schema_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The fact table; ``folder`` gets it as ``facts``, beside its dimensions and the calendar.
 
-    Every distinct combination of a dimension's columns has one key.  Keys are numbered when the dimension is
-    written and read from there, so they hold for all facts.  By default the folder is a new one under the
-    checkpoint directory.
+    Every distinct combination of a dimension's columns has one key, made from the values themselves, so that facts get
+    their keys without looking them up.  By default the folder is a new one under the checkpoint directory.
     """
+    checkpoint_root(spark)
     folder = folder or fresh_folder(spark, "star")
-    (dashboard_rows(spark, data_dir, with_row_id=True).withColumn("dia", F.to_date("data_venda"))
-     .select("row_id", "dia", "cliente", *[c for _, columns in DIMENSIONS.values() for c in columns],
-             "quantidade", "total_venda", "custo_venda", "lucro_venda")
-     .write.parquet(f"{folder}/rows"))
-    rows = facts = spark.read.parquet(f"{folder}/rows")
-    dimensions = {}
+    rows, keys, dimensions = dashboard_rows(spark, data_dir), {}, {}
     for name, (key, columns) in DIMENSIONS.items():
-        (rows.select(*columns).distinct().select(F.monotonically_increasing_id().alias(key), *columns)
-         .write.parquet(f"{folder}/{name}"))
+        combinations = rows.select(*columns).distinct().checkpoint()
+        keys[key] = combination_key(columns, free_salt(combinations, columns))
+        combinations.select(keys[key].alias(key), *columns).write.parquet(f"{folder}/{name}")
         dimensions[name] = spark.read.parquet(f"{folder}/{name}")
-        facts = with_key(facts, dimensions[name], key, columns)
-    facts.select(*FACT_COLUMNS).write.parquet(f"{folder}/facts")
+    (dashboard_rows(spark, data_dir, with_row_id=True).withColumns({"dia": F.to_date("data_venda"), **keys})
+     .select(*FACT_COLUMNS).write.parquet(f"{folder}/facts"))
     facts = spark.read.parquet(f"{folder}/facts")
     check_keys(facts, dimensions)
     calendar(facts).write.parquet(f"{folder}/calendar")
