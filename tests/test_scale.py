@@ -62,3 +62,12 @@ def test_cube_tells_missing_values_from_all(spark):
     by_region = [tuple(r)[3:] for r in got.where("regiao is null and loja is null and categoria is null").orderBy("vendas").collect()]
     assert by_region == [(2, 4.0, 2.0, 50.0, 1), (4, 8.0, 4.0, 50.0, 2)]
     assert "hashpartitioning(cliente" in plan_of(got)
+
+
+def test_rows_in_order_are_written_where_they_are(spark, tmp_path):
+    day = dt.date(2024, 1, 5).isoformat()
+    treated = treat_sales(raw_sales(spark, [(i, day, 1) for i in range(40)]), with_row_id=False).repartition(4)
+    tables.write_treated(treated, str(tmp_path / "t"), in_order=True)
+    monthly.create_monthly(treated, str(tmp_path / "m"), in_order=True)
+    assert len(files_of(tmp_path, "t/mes_venda=2024-01-01/*.parquet")) == 4
+    assert monthly.read_monthly(spark, str(tmp_path / "m")).count() == 40

@@ -36,19 +36,19 @@ def read_monthly(spark: SparkSession, path: str, months: list | None = None) ->
     return spark.read.schema(f"{schema}, version int").option("basePath", f"{path}/rows").parquet(*folders).drop("version")
 
 
-def _write_version(rows: DataFrame, path: str, version: int, replaced: list) -> None:
+def _write_version(rows: DataFrame, path: str, version: int, replaced: list, in_order: bool = False) -> None:
     """Store ``rows`` as the new content of the ``replaced`` months and of all months that they have themselves."""
     spark, folder = rows.sparkSession, f"{path}/rows/version={version}"
-    write_treated(rows, folder)
+    write_treated(rows, folder, in_order=in_order)
     filled = {r[0] for r in spark.read.schema(f"{_SCHEMA}, {SALE_MONTH} date").parquet(folder).select(SALE_MONTH).distinct().collect()}
     listed = [(month, month in filled) for month in filled | set(replaced)]
     (spark.createDataFrame(listed, f"{SALE_MONTH} date, filled boolean").coalesce(1)
      .write.parquet(f"{path}/months/version={version}"))
 
 
-def create_monthly(treated: DataFrame, path: str) -> None:
-    """Store a treated table (without ``row_id``) in the new folder ``path``."""
-    _write_version(treated, path, 0, [None])  # so that an empty table has a listed month too
+def create_monthly(treated: DataFrame, path: str, in_order: bool = False) -> None:
+    """Store a treated table (without ``row_id``) in the new folder ``path``; ``in_order`` as in :func:`write_treated`."""
+    _write_version(treated, path, 0, [None], in_order)  # so that an empty table has a listed month too
 
 
 def merge_sales(spark: SparkSession, path: str, delivery: DataFrame) -> None:
