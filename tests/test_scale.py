@@ -31,6 +31,13 @@ def test_copies_are_counted_without_moving_text(spark):
     assert all("_h1" in line for line in plan_of(got).splitlines() if "Exchange hashpartitioning" in line)
 
 
+def test_csv_files_have_a_bounded_number_of_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    csv.csv_writer(spark.range(35).coalesce(1)).save(str(tmp_path / "c"))
+    assert len(files_of(tmp_path, "c/*.csv")) == 4
+    assert csv.read_csv(spark, str(tmp_path / "c"), spark.range(1).schema).distinct().count() == 35
+
+
 def test_text_is_folded_once_for_all_spellings(spark):
     names = ["Boleto", "Pix", "Crédito", "Débito"]
     rows = spark.createDataFrame([("PIX",), ("Boleto",), ("credito",), ("x",), (None,)], "t string").coalesce(1)

@@ -6,12 +6,11 @@ either side, so padded store names survive a round trip.  An empty text is
 written as a quoted empty field, which tells it from a missing value.
 
 Values may hold line breaks, so files are read in multi-line mode by default;
-parallelism then comes from the number of part files, one per partition
-written.  Files known to hold no line break inside a value can be read with
+parallelism then comes from the number of part files.  Files known to hold no line break inside a value can be read with
 ``multi_line=False``, which lets Spark split one large file among many tasks.
 
-Writers produce a folder of part files (one per partition), never a single
-file funnelled through one task.
+Writers produce a folder of part files of at most ``ROWS_PER_FILE`` records, never a single
+file funnelled through one task, so that no reader has to take a large file whole.
 """
 
 from __future__ import annotations
@@ -31,6 +30,9 @@ MISSING_MARKERS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"]
 # Timestamps keep their microseconds in the files.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# The most records of a part file: a file is read by one task, because values may hold line breaks.
+ROWS_PER_FILE = 250_000
+
 # Stands for a quoted empty field while a file is read.
 EMPTY_TEXT = "\u0001empty\u0001"
 
@@ -49,7 +51,7 @@ _DIALECT = {
 
 def csv_writer(df: DataFrame):
     """Writer of the dialect; NULL is an empty field, an empty string a quoted empty field."""
-    return df.write.format("csv").options(**_DIALECT).option("emptyValue", '""')
+    return df.write.format("csv").options(**_DIALECT).option("emptyValue", '""').option("maxRecordsPerFile", ROWS_PER_FILE)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
