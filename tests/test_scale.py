@@ -78,3 +78,9 @@ def test_rows_in_order_are_written_where_they_are(spark, tmp_path):
     monthly.create_monthly(treated, str(tmp_path / "m"), in_order=True)
     assert len(files_of(tmp_path, "t/mes_venda=2024-01-01/*.parquet")) == 4
     assert monthly.read_monthly(spark, str(tmp_path / "m")).count() == 40
+
+
+def test_treated_csv_is_packed(spark, tmp_path):
+    treated = treat_sales(raw_sales(spark, [(1, "2024-01-05", 1)]), with_row_id=True)
+    csv.write_treated_csv(treated, str(tmp_path / "c"))
+    assert files_of(tmp_path, "c/*.csv.gz") and csv.read_treated_csv(spark, str(tmp_path / "c")).first()["venda_id"] == 1

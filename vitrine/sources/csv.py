@@ -136,9 +136,13 @@ def ingest_inferred_csv(spark: SparkSession, path: str, table: str, multi_line:
 
 
 def write_treated_csv(treated: DataFrame, path: str) -> None:
-    """The treated table as CSV led by its 0-based index ``row_id``; sale dates as text."""
+    """The treated table as gzipped CSV led by its 0-based index ``row_id``; sale dates as text.
+
+    The text is about five times as large as the table, and packing it lightly saves most of that on disk.
+    """
     out = treated.withColumn("data_venda", F.col("data_venda").cast("string"))
-    csv_writer(out.select(*TREATED_SALES_SCHEMA.fieldNames())).mode("errorifexists").save(path)
+    (csv_writer(out.select(*TREATED_SALES_SCHEMA.fieldNames())).options(**{"compression": "gzip", "zlib.compress.level": "BEST_SPEED"})
+     .mode("errorifexists").save(path))
 
 
 def _as_text(schema: T.StructType, column: str) -> T.StructType:
