@@ -13,6 +13,7 @@ from vitrine.operators import customers, metrics, profile
 from vitrine.operators.enrich import treat_sales
 from vitrine.plans import star
 from vitrine.sources import csv, monthly, tables
+from vitrine.streaming.store_days import read_store_days, start_store_days_stream
 
 
 def plan_of(df) -> str:
@@ -84,3 +85,15 @@ def test_treated_csv_is_packed(spark, tmp_path):
     treated = treat_sales(raw_sales(spark, [(1, "2024-01-05", 1)]), with_row_id=True)
     csv.write_treated_csv(treated, str(tmp_path / "c"))
     assert files_of(tmp_path, "c/*.csv.gz") and csv.read_treated_csv(spark, str(tmp_path / "c")).first()["venda_id"] == 1
+
+
+def test_stream_keeps_counted_sales_out_of_memory(spark, tmp_path):
+    # Made-up sales; the second file sends half of them again, and one without an id in both.
+    folders = [str(tmp_path / name) for name in ("in", "out", "check")]
+    for first in (0, 10):
+        rows = [(i, "2024-01-05", 1) for i in [None, *range(first, first + 20)]]
+        raw_sales(spark, rows).write.mode("append").parquet(folders[0])
+        stream = start_store_days_stream(spark, *folders)
+        stream.awaitTermination()
+        assert not any(p.stateOperators for p in stream.recentProgress)
+    assert [r["vendas"] for r in read_store_days(spark, folders[1]).collect()] == [31]
