@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tests.test_ingest import raw_sales
-from vitrine.functions.text import known_spelling
+from vitrine.functions.text import known_spelling, title_case_words
 from vitrine.operators import customers, metrics, profile
 from vitrine.operators.enrich import treat_sales
 from vitrine.plans import star
@@ -97,3 +97,12 @@ def test_stream_keeps_counted_sales_out_of_memory(spark, tmp_path):
         stream.awaitTermination()
         assert not any(p.stateOperators for p in stream.recentProgress)
     assert [r["vendas"] for r in read_store_days(spark, folders[1]).collect()] == [31]
+
+
+def test_text_in_title_case_is_not_split(spark):
+    texts = ["Sul", "Centro-Oeste", "CENTRO-OESTE", "sul", "Sul\n", "São Paulo", "SulA", "Rio De Janeiro", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    got = rows.select(title_case_words("t").alias("t"))
+    assert [r[0] for r in got.collect()] == ["Sul", "Centro-Oeste", "Centro-Oeste", "Sul", "Sul\n", "São Paulo", "Sula",
+                                             "Rio De Janeiro", "", None]
+    assert "CASE WHEN RLIKE(" in got._jdf.queryExecution().optimizedPlan().toString()
