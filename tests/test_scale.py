@@ -99,6 +99,16 @@ def test_stream_keeps_counted_sales_out_of_memory(spark, tmp_path):
     assert [r["vendas"] for r in read_store_days(spark, folders[1]).collect()] == [31]
 
 
+def test_quartiles_move_few_values(spark, tmp_path, monkeypatch):
+    spark.range(5000).selectExpr("double(id * 7 % 5000) as v").write.parquet(str(tmp_path / "v"))
+    moved = []
+    place = profile.with_start_positions
+    monkeypatch.setattr(profile, "with_start_positions", lambda df, *a, **k: moved.append(df.count()) or place(df, *a, **k))
+    got = profile.describe_exact(spark.read.parquet(str(tmp_path / "v")), ["v"]).first()
+    assert (got["q25"], got["q50"], got["q75"]) == (1249.75, 2499.5, 3749.25)
+    assert 0 < moved[0] < 500
+
+
 def test_text_in_title_case_is_not_split(spark):
     texts = ["Sul", "Centro-Oeste", "CENTRO-OESTE", "sul", "Sul\n", "São Paulo", "SulA", "Rio De Janeiro", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)

@@ -108,10 +108,11 @@ def describe_exact(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASU
 
     Exact order statistics without sorting all values in one task: the values
     of each measure are range-bucketed by a quantile grid read from a bounded
-    sample (a binary search, Spark ML's ``Bucketizer``), reduced to distinct
-    values with counts (a very common value, such as a zero fee, becomes one
-    row), and each distinct value gets its cumulative count from bucket
-    offsets plus a running sum inside its bucket.  The rows holding the
+    sample (a binary search, Spark ML's ``Bucketizer``) and counted by bucket,
+    which tells the few buckets that hold the wanted ranks.  Only their values
+    travel, reduced to distinct values with counts (a very common value, such
+    as a zero fee, becomes one row), and each gets its cumulative count from
+    bucket offsets plus a running sum inside its bucket.  The rows holding the
     wanted ranks are then picked by a join with a table of at most
     3 x 2 ranks per measure.
     """
@@ -153,10 +154,20 @@ def describe_exact(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASU
     bucketed = Bucketizer(splitsArray=splits, inputCols=list(measures),
                           outputCols=[f"_b_{m}" for m in measures], handleInvalid="keep").transform(wide)
     pairs = ", ".join(f"'{m}', `{m}`, `_b_{m}`" for m in measures)
-    distinct_values = (bucketed.selectExpr(f"stack({len(measures)}, {pairs}) as (medida, v, _b)")
-                       .where(F.col("v").isNotNull())
-                       .groupBy("medida", "_b", "v").agg(F.count(F.lit(1)).alias("_w")))
+    valued = (bucketed.selectExpr(f"stack({len(measures)}, {pairs}) as (medida, v, _b)")
+              .where(F.col("v").isNotNull()))
+    totals = sorted(tuple(r) for r in valued.groupBy("medida", "_b").agg(F.count(F.lit(1)).alias("_t")).collect())
+    holds_rank = F.lit(False)
+    for m in plan:
+        inside, start = [], 0
+        for _, bucket, n in (t for t in totals if t[0] == m):
+            if any(start <= r < start + n for medida, _, lo, hi, _ in ranks if medida == m for r in (lo, hi)):
+                inside.append(bucket)
+            start += n
+        holds_rank = holds_rank | ((F.col("medida") == m) & F.col("_b").isin(inside))
+    distinct_values = valued.where(holds_rank).groupBy("medida", "_b", "v").agg(F.count(F.lit(1)).alias("_w"))
     positioned = with_start_positions(distinct_values, ["medida", "_b"], [F.col("v")], "_w",
+                                      totals=spark.createDataFrame(totals, "medida string, _b double, _t long"),
                                       group_cols=["medida"])
     wanted = spark.createDataFrame(ranks, T.StructType([
         T.StructField("medida", T.StringType()), T.StructField("p", T.DoubleType()),
@@ -168,6 +179,7 @@ def describe_exact(treated: DataFrame, measures: Sequence[str] = DESCRIBED_MEASU
                             & (targets["r"] >= positioned["_start"])
                             & (targets["r"] < positioned["_start"] + positioned["_w"]))
             .select(targets["medida"], targets["r"], positioned["v"]))
+    hits = spark.createDataFrame(hits.collect(), "medida string, r long, v double")  # a row per rank, read twice below
     lo_hits = hits.select("medida", F.col("r").alias("r_lo"), F.col("v").alias("v_lo"))
     hi_hits = hits.select("medida", F.col("r").alias("r_hi"), F.col("v").alias("v_hi"))
     diff = F.col("v_hi") - F.col("v_lo")
